@@ -10,7 +10,7 @@ cause heavy backtracking.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Separator placed between captured fields and a marker for a matched line.
@@ -53,28 +53,51 @@ _AUTH_NO_UID_OUT = _HIT + "$1" + _SEP + "$2" + _SEP + "0" + _SEP + "$3" + _SEP +
 _DOTTED_IPV4 = r"^\d{1,3}(\.\d{1,3}){3}$"
 
 
-def _fields(line: Column, patterns: list[tuple[str, str]]) -> Column:
-    """Array of captured fields of the first matching layout, else NULL."""
-    out = F.lit(None).cast("array<string>")
-    for pattern, replacement in reversed(patterns):
-        rewritten = F.regexp_replace(line, F.lit(pattern), F.lit(replacement))
-        out = F.when(rewritten.startswith(_HIT),
-                     F.split(F.substring(rewritten, 2, 1 << 30), _SEP)).otherwise(out)
-    return out
+def _rewrite(line: Column, pattern: str, replacement: str) -> Column:
+    return F.split(F.regexp_replace(line, F.lit(pattern), F.lit(replacement)), _SEP)
 
 
-def access_fields(line: Column) -> Column:
-    """Captured access-log fields, trying the 23-field layout first.
+def _matched(parts: Column) -> Column:
+    return F.coalesce(F.try_element_at(parts, F.lit(1)).startswith(_HIT), F.lit(False))
+
+
+def _strip_marker(parts: Column) -> Column:
+    return F.transform(parts, lambda x, i: F.when(i == 0, F.substring(x, 2, 1 << 30)).otherwise(x))
+
+
+def with_fields(df: DataFrame, line_col: str, layouts: list[tuple[str, str]],
+                out: str = "_f") -> DataFrame:
+    """Add ``out``: the captured fields of the first matching layout, else NULL.
+
+    Each regex pass sits behind a one-element ``explode``.  Filters on the
+    parsed fields cannot be pushed below a generator, so the optimizer never
+    copies the regex into pushed-down predicates: every line is matched once
+    per layout tried, and the second layout only runs for lines the first
+    rejects.
+    """
+    cols = [c for c in df.columns]
+    (p1, r1), (p2, r2) = layouts
+    first = df.select(*cols, F.explode(F.array(_rewrite(F.col(line_col), p1, r1))).alias("_a"))
+    second = F.when(_matched(F.col("_a")), F.col("_a")).otherwise(
+        _rewrite(F.col(line_col), p2, r2))
+    both = first.select(*cols, F.explode(F.array(second)).alias("_b"))
+    return both.select(*cols, F.when(_matched(F.col("_b")), _strip_marker(F.col("_b")))
+                       .alias(out))
+
+
+def access_fields(df: DataFrame, line_col: str = "line", out: str = "_f") -> DataFrame:
+    """Add the captured access-log fields, trying the 23-field layout first.
 
     Elements: date, hour, min:sec, user, request, status, bytes, ip,
     referrer, agent, uid (or "-").
     """
-    return _fields(line, [(ACCESS_23, _ACCESS_23_OUT), (ACCESS_14, _ACCESS_14_OUT)])
+    return with_fields(df, line_col, [(ACCESS_23, _ACCESS_23_OUT), (ACCESS_14, _ACCESS_14_OUT)], out)
 
 
-def auth_fields(line: Column) -> Column:
-    """Captured auth-log fields: date, time, uid, user, ip, action."""
-    return _fields(line, [(AUTH_WITH_UID, _AUTH_WITH_UID_OUT), (AUTH_NO_UID, _AUTH_NO_UID_OUT)])
+def auth_fields(df: DataFrame, line_col: str = "line", out: str = "_f") -> DataFrame:
+    """Add the captured auth-log fields: date, time, uid, user, ip, action."""
+    return with_fields(df, line_col, [(AUTH_WITH_UID, _AUTH_WITH_UID_OUT),
+                                      (AUTH_NO_UID, _AUTH_NO_UID_OUT)], out)
 
 
 def wall_clock(date: Column, hour: Column, min_sec: Column) -> Column:

@@ -61,8 +61,19 @@ def dedupe_log_deliveries(lines: DataFrame) -> DataFrame:
             .select("kind", "source_file", "line_no", "file_day", "line"))
 
 
+def _typed(df: DataFrame, keep: list[str], fields: list) -> DataFrame:
+    """Typed fields built once per line behind a generator.
+
+    Later filters then test plain columns instead of having the field
+    expressions copied into each pushed-down predicate.
+    """
+    row = F.struct(F.col("_f").isNotNull().alias("_fits"), *fields)
+    return (df.select(*keep, F.explode(F.array(row)).alias("_r"))
+            .select(*keep, "_r.*"))
+
+
 def _parse_access(lines: DataFrame) -> DataFrame:
-    with_fields = lines.withColumn("_f", access_fields(F.col("line")))
+    with_fields = access_fields(lines)
     f = F.col("_f")
     request = F.split(f[4], " +")
     tok1 = F.try_element_at(request, F.lit(1))
@@ -70,8 +81,7 @@ def _parse_access(lines: DataFrame) -> DataFrame:
     tok3 = F.try_element_at(request, F.lit(3))
     lone = F.coalesce(tok2 == "", F.lit(True))
     uid_text = f[10]
-    return with_fields.select(
-        "source_file", "line_no", "line", "_f",
+    return _typed(with_fields, lines.columns, [
         wall_clock(f[0], f[1], f[2]).alias("ts"),
         f[7].alias("ip"),
         f[3].alias("user"),
@@ -85,11 +95,11 @@ def _parse_access(lines: DataFrame) -> DataFrame:
         f[6].try_cast("long").alias("bytes"),
         f[8].alias("referrer"),
         f[9].alias("agent"),
-    )
+    ])
 
 
 def _access_ok():
-    return F.col("_f").isNotNull() & F.col("ts").isNotNull()
+    return F.col("_fits") & F.col("ts").isNotNull()
 
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
@@ -98,21 +108,20 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse_auth(lines: DataFrame) -> DataFrame:
-    with_fields = lines.withColumn("_f", auth_fields(F.col("line")))
+    with_fields = auth_fields(lines)
     f = F.col("_f")
     user = F.regexp_replace(F.regexp_replace(F.trim(f[3]), r"^\[+", ""), r"\]+$", "")
-    return with_fields.select(
-        "source_file", "line_no", "line", "_f",
+    return _typed(with_fields, lines.columns, [
         F.try_to_timestamp(F.concat_ws(" ", f[0], f[1]), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
         F.coalesce(f[2].try_cast("long"), F.lit(0).cast("long")).alias("uid"),
         F.when(user == "", F.lit("-")).otherwise(user).alias("user"),
         F.trim(f[4]).alias("ip"),
         F.trim(f[5]).alias("action"),
-    )
+    ])
 
 
 def _auth_ok():
-    return (F.col("_f").isNotNull() & F.col("ts").isNotNull()
+    return (F.col("_fits") & F.col("ts").isNotNull()
             & F.col("ip").rlike(r"^\d{1,3}(\.\d{1,3}){3}$"))
 
 

@@ -97,6 +97,7 @@ def simulation_cpu(tool_sessions: DataFrame, jobs: DataFrame, metered_names: Dat
                .where(~is_test_account(F.col("username")))
                .select("sessnum", "start"))
     job_cpu = (jobs.where((F.col("job") > 0) & (F.col("event") != "[waiting]"))
+               .select("sessnum", "cputime")
                .join(metered, "sessnum", "inner").select("start", "cputime"))
     cpu = windowed_sums(ordinary.unionByName(job_cpu), windows, "start",
                         {"cpu": F.sum("cputime")})

@@ -153,3 +153,131 @@ def tool_stats(tool_sessions: DataFrame, jobs: DataFrame, aliases: DataFrame,
         avg("tot_view").alias("avg_view"), avg("tot_wait").alias("avg_wait"),
         F.when(sims > 0, round_half_up(F.col("tot_cpus") / sims)).otherwise(F.lit(0))
         .cast("long").alias("avg_cpus"))
+
+
+# -- ranked lists ------------------------------------------------------------------------
+
+TOP_N = 10
+# Rank-zero row labels of the leaderboards, by measure code.
+LEADERBOARD_MEASURES = {
+    2: ("users", "Total Simulation Users"),
+    5: ("jobs", "Total Simulation Runs"),
+    6: ("tot_wall", "Total Simulation Wall Time"),
+    7: ("tot_cpu", "Total Simulation CPU Time"),
+    8: ("tot_view", "Total Simulation Interaction Time"),
+}
+
+
+def standalone_tools(resources: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Aliases (tool, name) of tools whose catalog resource is standalone."""
+    standalone = (resources.where((F.col("type") == TOOL_TYPE) & (F.col("standalone") == 1))
+                  .select(F.lower("alias").alias("tool")).distinct())
+    return aliases.join(standalone, "tool", "left_semi")
+
+
+def ranked_values(sessions: DataFrame, windows: DataFrame, value_col: str, limit: int | None,
+                  unknown_when_empty: bool, totals: DataFrame) -> DataFrame:
+    """Rank a session attribute by distinct users per (tool, window), after a 'Total' row.
+
+    ``sessions`` has tool, username, start and ``value_col``.  Ties rank by
+    the value ascending.  Blank labels read 'Unknown' after ranking.
+    """
+    users = (windowed_distinct(sessions, windows, "start", ["tool", value_col, "username"])
+             .groupBy("tool", "anchor", "period", value_col)
+             .agg(F.count(F.lit(1)).alias("users")))
+    w = Window.partitionBy("tool", "anchor", "period").orderBy(
+        F.col("users").desc(), F.col(value_col).asc())
+    ranked = users.withColumn("rank", F.row_number().over(w))
+    if limit is not None:
+        ranked = ranked.where(F.col("rank") <= limit)
+    label = F.when(F.coalesce(F.trim(F.col("label")), F.lit("")) == "", F.lit("Unknown")) \
+        .otherwise(F.col("label"))
+    body = ranked.select("tool", "anchor", "period", "rank",
+                         F.col(value_col).alias("label"), "users").withColumn("label", label)
+    head = totals.select("tool", "anchor", "period", F.lit(0).alias("rank"),
+                         F.lit("Total").alias("label"), "users")
+    out = head.unionByName(body)
+    if unknown_when_empty:
+        empty = totals.join(body.select("tool", "anchor", "period").distinct(),
+                            ["tool", "anchor", "period"], "left_anti")
+        out = out.unionByName(empty.select("tool", "anchor", "period", F.lit(1).alias("rank"),
+                                           F.lit("Unknown").alias("label"), "users"))
+    return out.select("tool", "anchor", "period", F.col("rank").cast("int"), "label",
+                      F.col("users").cast("long"))
+
+
+def tool_top_countries(synced: DataFrame, countries: DataFrame, tools: DataFrame,
+                       windows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Top ten residence countries (by IP) per tool and window, shown by name."""
+    sess = tool_sessions_of(synced.withColumnRenamed("user", "username"), tools)
+    ranked = ranked_values(sess.withColumn("_code", F.upper(F.trim("ipcountry"))), windows,
+                           "_code", TOP_N, True, totals)
+    names = F.broadcast(countries.select(F.col("code").alias("_cc"), "name")
+                        .dropDuplicates(["_cc"]))
+    named = ranked.join(names, ranked["label"] == F.col("_cc"), "left")
+    label = F.when(F.col("rank") == 0, F.col("label")).otherwise(
+        F.when(F.coalesce(F.trim("name"), F.lit("")) == "", F.lit("Unknown")).otherwise(F.col("name")))
+    return named.select("tool", "anchor", "period", "rank", label.alias("label"), "users")
+
+
+def tool_top_domains(synced: DataFrame, tools: DataFrame, windows: DataFrame,
+                     totals: DataFrame) -> DataFrame:
+    """Top ten domains per tool and window."""
+    sess = tool_sessions_of(synced.withColumnRenamed("user", "username"), tools)
+    return ranked_values(sess, windows, "domain", TOP_N, False, totals)
+
+
+def tool_top_orgtypes(synced: DataFrame, profiles: DataFrame, tools: DataFrame,
+                      windows: DataFrame, totals: DataFrame) -> DataFrame:
+    """All org types of users with a profile, ranked per tool and window."""
+    sess = tool_sessions_of(synced.withColumnRenamed("user", "username"), tools).join(
+        profiles.select("username", "orgtype"), "username", "inner")
+    return ranked_values(sess, windows, "orgtype", None, True, totals)
+
+
+def tool_leaderboards(stats: DataFrame, resources: DataFrame, tool_sessions: DataFrame,
+                      windows: DataFrame) -> DataFrame:
+    """Published tools ranked per window and measure, after a site-wide rank-zero row."""
+    published = resources.where((F.col("type") == TOOL_TYPE) & (F.col("published") == 1)).select(
+        "id", "title", F.lower("alias").alias("tool"))
+    measures = F.array(*[F.struct(F.lit(code).alias("code"), F.col(col).cast("double").alias("value"))
+                         for code, (col, _) in LEADERBOARD_MEASURES.items()])
+    long = stats.select("tool", "anchor", "period", F.explode(measures).alias("_m")).select(
+        "tool", "anchor", "period", "_m.code", "_m.value")
+    totals = long.groupBy("anchor", "period", "code").agg(F.sum("value").alias("value"))
+    site_users = (windowed_distinct(tool_sessions, windows, "start", ["username"])
+                  .groupBy("anchor", "period").agg(F.count(F.lit(1)).alias("_u")))
+    totals = (totals.join(site_users, ["anchor", "period"], "left")
+              .withColumn("value", F.when(F.col("code") == 2, F.coalesce("_u", F.lit(0)))
+                          .otherwise(F.col("value"))).drop("_u"))
+    labels = F.create_map(*[x for code, (_, text) in LEADERBOARD_MEASURES.items()
+                            for x in (F.lit(code), F.lit(text))])
+    head = totals.select("anchor", "period", "code", F.lit(0).alias("rank"),
+                         labels[F.col("code")].alias("label"), "value")
+    body = long.join(published, "tool", "inner")
+    w = Window.partitionBy("anchor", "period", "code").orderBy(F.col("value").desc(), F.col("id"))
+    body = body.select("anchor", "period", "code", F.row_number().over(w).alias("rank"),
+                       F.concat_ws(" ~ ", F.col("id").cast("string"), F.col("title")).alias("label"),
+                       "value")
+    return head.unionByName(body).select(
+        "anchor", "period", F.col("code").cast("int"), F.col("rank").cast("int"), "label",
+        round_half_up(F.col("value")).alias("value"))
+
+
+# -- copies from the application database --------------------------------------------------
+
+def sync_tool_sessions(existing: DataFrame, source: DataFrame, enrich_fn) -> DataFrame:
+    """Append source tool sessions whose sessnum is not stored yet; stored rows stay.
+
+    ``enrich_fn`` adds host, domain and ipcountry to rows with an ``ip``.
+    """
+    new = source.join(existing.select("sessnum"), "sessnum", "left_anti")
+    copied = enrich_fn(new.select("sessnum", F.col("username").alias("user"),
+                                  F.col("remoteip").alias("ip"), "start", "appname"))
+    cols = ["sessnum", "user", "ip", "start", "appname", "host", "domain", "ipcountry"]
+    return existing.select(*cols).unionByName(copied.select(*cols))
+
+
+def snapshot_confirmed_profiles(profiles: DataFrame) -> DataFrame:
+    """Accounts whose e-mail is confirmed (emailConfirmed > 0)."""
+    return profiles.where(F.col("emailConfirmed") > 0)
