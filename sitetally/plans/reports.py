@@ -27,9 +27,15 @@ JOB_METERED_TOOLS = ["workspace"]
 class ReportInputs:
     """Lazily built, shared inputs of the reports over one set of raw tables."""
 
-    def __init__(self, t: SourceTables, persist: bool = True):
+    def __init__(self, t: SourceTables, persist: bool = True,
+                 hits: DataFrame | None = None, windows: DataFrame | None = None):
         self.t = t
         self.persist = persist
+        # Optional overrides: restatement passes its own hits or a subset of windows.
+        if hits is not None:
+            self.__dict__["hits"] = self._keep(hits)
+        if windows is not None:
+            self.__dict__["windows"] = self._keep(windows)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist() if self.persist else df

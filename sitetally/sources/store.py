@@ -40,6 +40,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def _write_slices(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the ``keys`` partitions present in ``df`` under ``path``.
+
+    Rows are rebalanced on the partition keys first, so each partition is
+    written by few tasks (few files per folder) while adaptive execution
+    still splits an oversized partition across tasks.
+    """
+    (df.hint("rebalance", *keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+
+
 class Store:
     """Tables and ledger under one root folder."""
 
@@ -101,8 +112,7 @@ class Store:
         else:
             combined = new_rows
         combined = combined.checkpoint(eager=True)
-        (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_day").parquet(self.path(name)))
+        _write_slices(combined, self.path(name), ["file_day"])
 
     def ingest(self, target: str, table: str, files: DataFrame, rows: DataFrame,
                counted: DataFrame | None = None, extra: dict[str, DataFrame] | None = None) -> int:
@@ -148,9 +158,8 @@ class Store:
                 remaining = (self.live_rows(name, target).join(days, "file_day", "left_semi")
                              .join(f, "source_file", "left_anti"))
                 if remaining.limit(1).count() > 0:
-                    (remaining.checkpoint(eager=True).write.mode("overwrite")
-                     .option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("file_day").parquet(self.path(name)))
+                    _write_slices(remaining.checkpoint(eager=True), self.path(name),
+                                  ["file_day"])
         self._append_ledger(loaded.select("source_file", "target", "row_count"), "retracted")
 
     # -- whole-table replacement ---------------------------------------------------------
@@ -163,6 +172,8 @@ class Store:
         """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         target = self.path(f"{name}/v={version}")
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -188,6 +199,5 @@ class Store:
         (``report`` then carries the slice key with no value rows: pass
         ``slices`` through ``publish_report_slices`` to clear it).
         """
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*keys).parquet(self.path(name)))
+        _write_slices(report, self.path(name), list(keys))
         return self.spark.read.parquet(self.path(name))
