@@ -28,7 +28,11 @@ def resource_closure(resources: DataFrame, edges: DataFrame, checkpoint: bool =
                          F.col("child_id").alias("child")).distinct()
     reached = roots.distinct()
     frontier = reached
-    for _ in range(MAX_DEPTH):
+    depth = 0
+    while True:
+        depth += 1
+        if depth > MAX_DEPTH:
+            raise RuntimeError(f"resource links deeper than {MAX_DEPTH} levels")
         step = (frontier.join(links, "member_id", "inner")
                 .select("root_id", F.col("child").alias("member_id")).distinct()
                 .join(reached, ["root_id", "member_id"], "left_anti"))

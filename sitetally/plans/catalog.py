@@ -15,6 +15,17 @@ from sitetally.sources.tables import SourceTables
 RESOURCE_PERIODS = (1, 12, 14)
 
 
+# Reference SQL (DuckDB) for the resource closure; UNION makes the recursion stop on cycles.
+RESOURCE_CLOSURE_SQL = """
+WITH RECURSIVE reach(root_id, member_id) AS (
+  SELECT id, id FROM resources WHERE published = 1 AND standalone = 1 AND type <> 7
+  UNION
+  SELECT r.root_id, e.child_id FROM reach r JOIN resource_edges e ON e.parent_id = r.member_id
+)
+SELECT root_id, member_id FROM reach
+"""
+
+
 def resource_closure_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SourceTables(spark, data_dir)
     return RS.resource_closure(t.resources(), t.resource_edges())

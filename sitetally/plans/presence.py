@@ -9,6 +9,20 @@ from sitetally.operators import presence as PR
 from sitetally.sources.tables import SourceTables
 
 
+# Reference SQL (DuckDB) for the active live sessions at 2025-07-01 00:00 UTC.
+ACTIVE_PRESENCE_SQL = """
+WITH beats AS (
+  SELECT *, CAST(time AS BIGINT) AS t FROM live_sessions
+  WHERE regexp_full_match(time, '-?[0-9]+')
+), fresh AS (
+  SELECT *, row_number() OVER (PARTITION BY ip, username ORDER BY t DESC, session_id) AS rn
+  FROM beats WHERE epoch(TIMESTAMP '2025-07-01 00:00:00') - t < 3600
+)
+SELECT ip, username, session_id, guest, userid, make_timestamp(t * 1000000) AS seen
+FROM fresh WHERE rn = 1
+"""
+
+
 def active_presence_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.active_presence(SourceTables(spark, data_dir).live_sessions())
 
