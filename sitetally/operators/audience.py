@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.common import bounded_broadcast
-from sitetally.operators.windows import windowed_distinct, with_keys
+from sitetally.operators.windows import windowed_distinct, windowed_distinct_counts, with_keys
 
 COLIDS = list(range(1, 12))
 # Org types counted as education (column 8).
@@ -126,6 +126,11 @@ def _cells(counts: DataFrame, grid: DataFrame, value_cols: dict[int, Column]) ->
             .select("anchor", "period", "colid", "value"))
 
 
+def account_cells_from_counts(counts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Cells from per-window counts (n and c2-c11) of ``windowed_distinct_counts``."""
+    return _cells(counts, windows, {1: F.col("n"), **{int(f[1:]): F.col(f) for f in FLAGS}})
+
+
 def account_cells(ids_in_windows: DataFrame, windows: DataFrame) -> DataFrame:
     """Cells from distinct (anchor, period, identity) rows carrying flags c2-c11."""
     sums = {f: F.sum(F.col(f).cast("int")) for f in FLAGS}
@@ -166,19 +171,19 @@ def add_cells(*parts: DataFrame) -> DataFrame:
 def registered_users(logins: DataFrame, profiles: DataFrame, continents: DataFrame,
                      windows: DataFrame) -> DataFrame:
     """Row 6: distinct logged-in users per window, split by profile buckets."""
-    users = windowed_distinct(logins, windows, "ts", ["user"])
     prof = account_flags(profiles.select(F.col("username").alias("user"), "countryresident",
                                          "orgtype"), continents).dropDuplicates(["user"])
-    joined = _coalesce_flags(users.join(prof.select("user", *FLAGS), "user", "left"))
-    return account_cells(joined, windows)
+    counts = windowed_distinct_counts(logins.select("user", "ts"), windows, "ts", ["user"],
+                                      FLAGS, static=prof.select("user", *FLAGS))
+    return account_cells_from_counts(counts, windows)
 
 
 def simulation_users(launches: DataFrame, continents: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 2: distinct users with a successful launch, split by the launch's own details."""
     ok = launches.where((F.col("success") == 1) & (F.coalesce(F.col("user"), F.lit("")) != ""))
     flagged = account_flags(ok.select("user", "datetime", "countryresident", "orgtype"), continents)
-    users = windowed_distinct(flagged, windows, "datetime", ["user"], FLAGS)
-    return account_cells(users, windows)
+    counts = windowed_distinct_counts(flagged, windows, "datetime", ["user"], FLAGS)
+    return account_cells_from_counts(counts, windows)
 
 
 def guest_sessions(sessions: DataFrame, logins: DataFrame, windows: DataFrame,

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.windows import window_months, windowed_distinct, with_keys
+from sitetally.operators.windows import (window_months, windowed_distinct,
+                                         windowed_distinct_counts, with_keys)
 
 TEST_ACCOUNT = "gridstat"
 TEST_ACCOUNT_PREFIX = "hctest"
@@ -62,8 +63,8 @@ def successful_launches(launches: DataFrame) -> DataFrame:
 
 def simulation_users_per_window(launches: DataFrame, windows: DataFrame) -> DataFrame:
     """(anchor, period, users) for every window, 0 when none."""
-    users = windowed_distinct(successful_launches(launches), windows, "datetime", ["user"])
-    counts = users.groupBy("anchor", "period").agg(F.count(F.lit(1)).alias("users"))
+    counts = windowed_distinct_counts(successful_launches(launches), windows, "datetime",
+                                      ["user"]).select("anchor", "period", F.col("n").alias("users"))
     return (windows.select("anchor", "period").join(counts, ["anchor", "period"], "left")
             .withColumn("users", F.coalesce("users", F.lit(0)).cast("long")))
 
@@ -164,11 +165,11 @@ def _misc(rows: DataFrame) -> DataFrame:
 
 def visit_counts(sessions: DataFrame, windows: DataFrame) -> DataFrame:
     """Rows 1, 4, 5: distinct domains, distinct (ip, host) and visits per window."""
-    domains = windowed_distinct(sessions, windows, "start", ["domain"]).groupBy(
-        "anchor", "period").agg(F.count(F.lit(1)).alias("r1"))
+    domains = windowed_distinct_counts(sessions, windows, "start", ["domain"]).select(
+        "anchor", "period", F.col("n").alias("r1"))
     counted = sessions.where((F.col("duration") >= 0) | (F.col("jobs") > 0))
-    visitors = windowed_distinct(counted, windows, "start", ["ip", "host"]).groupBy(
-        "anchor", "period").agg(F.count(F.lit(1)).alias("r4"))
+    visitors = windowed_distinct_counts(counted, windows, "start", ["ip", "host"]).select(
+        "anchor", "period", F.col("n").alias("r4"))
     visits = windowed_sums(counted, windows, "start", {"r5": F.count(F.lit(1))})
     full = (windows.select("anchor", "period").join(domains, ["anchor", "period"], "left")
             .join(visitors, ["anchor", "period"], "left").join(visits, ["anchor", "period"], "left"))
@@ -187,8 +188,8 @@ def engaged_sessions(sessions: DataFrame, windows: DataFrame) -> DataFrame:
 
 def new_accounts(confirmed_profiles: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 6: distinct confirmed accounts registered in each window."""
-    ids = windowed_distinct(confirmed_profiles, windows, "registerDate", ["uidNumber"])
-    counts = ids.groupBy("anchor", "period").agg(F.count(F.lit(1)).alias("r6"))
+    counts = windowed_distinct_counts(confirmed_profiles, windows, "registerDate",
+                                      ["uidNumber"]).select("anchor", "period", F.col("n").alias("r6"))
     full = windows.select("anchor", "period").join(counts, ["anchor", "period"], "left")
     return _misc(_rows(full, {6: F.coalesce("r6", F.lit(0))}))
 
