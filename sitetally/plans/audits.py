@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sitetally.config import fresh_store
 from sitetally.operators import audit as Q
-from sitetally.operators.audience import add_cells
 from sitetally.operators import reports as R
 from sitetally.operators.windows import PERIODS
 from sitetally.plans import imports, usage
@@ -106,12 +105,27 @@ def audit_report_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame
     return Q.audit_report_coverage(cells, anchors, launches, PERIODS)
 
 
-def audit_invariants(inputs: ReportInputs) -> DataFrame:
-    """One row per invariant: how many rows or cells violate it."""
-    total = inputs.total_users()
-    parts = _parts_sum(inputs)
-    row_sum = (total.join(parts, ["anchor", "period", "colid"], "full")
-               .where(~F.coalesce(F.col("value").eqNullSafe(F.col("_parts")), F.lit(False)))
+def user_cells(inputs: ReportInputs) -> DataFrame:
+    """User report rows 1, 6, 7 and 8 as long cells (rowid, colid, anchor, period, value)."""
+    parts = [(1, inputs.total_users()), (6, inputs.registered_users()),
+             (7, inputs.guest_interactive_users()), (8, inputs.guest_download_users())]
+    out = None
+    for rowid, df in parts:
+        row = df.select(F.lit(rowid).alias("rowid"), "colid", "anchor", "period", "value")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def audit_invariants(cells: DataFrame, inputs: ReportInputs) -> DataFrame:
+    """One row per invariant: how many rows or cells violate it.
+
+    ``cells`` are stored user-report cells (rowid, colid, anchor, period,
+    value); row 1 must equal the sum of rows 6, 7 and 8 in every cell.
+    """
+    by_row = cells.groupBy("anchor", "period", "colid").agg(
+        F.sum(F.when(F.col("rowid") == 1, F.col("value"))).alias("total"),
+        F.sum(F.when(F.col("rowid").isin(6, 7, 8), F.col("value"))).alias("parts"))
+    row_sum = (by_row.where(~F.coalesce(F.col("total").eqNullSafe(F.col("parts")), F.lit(False)))
                .agg(F.count(F.lit(1)).alias("n")))
     flag_null = inputs.hits.where(F.col("dnload").isNull()).agg(F.count(F.lit(1)).alias("n"))
     negative = inputs.sessions.where(F.col("duration") < 0).agg(F.count(F.lit(1)).alias("n"))
@@ -129,10 +143,9 @@ def audit_invariants(inputs: ReportInputs) -> DataFrame:
     return out.withColumn("ok", F.col("violations") == 0)
 
 
-def _parts_sum(inputs: ReportInputs) -> DataFrame:
-    return add_cells(inputs.registered_users(), inputs.guest_interactive_users(),
-                     inputs.guest_download_users()).withColumnRenamed("value", "_parts")
-
-
 def audit_invariants_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_invariants(ReportInputs(SourceTables(spark, data_dir)))
+    """Publish the user rows to a fresh store, then check them and the base tables."""
+    inputs = ReportInputs(SourceTables(spark, data_dir))
+    store = Store(spark, fresh_store(spark, "invariants"))
+    stored = store.publish_slices("user_cells", user_cells(inputs))
+    return audit_invariants(stored, inputs)

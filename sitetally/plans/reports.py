@@ -2,7 +2,7 @@
 
 All anchors and periods are computed in one plan per report.  Shared inputs
 (windows, logins, sessions, enriched hits, launches) are built once per
-``ReportInputs`` and reused by every report; the summary job persists them
+``ReportInputs`` and reused by every report; the summary job checkpoints them
 so each is computed once per run.
 """
 
@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.config import fresh_store
+from sitetally.config import fresh_store, shared_dir
 from sitetally.operators import audience as A
 from sitetally.operators import enrich, reports as R, tools as T
 from sitetally.operators.windows import anchors_between, reporting_windows
@@ -31,6 +31,7 @@ class ReportInputs:
                  hits: DataFrame | None = None, windows: DataFrame | None = None):
         self.t = t
         self.persist = persist
+        shared_dir(t.spark)
         # Optional overrides: restatement passes its own hits or a subset of windows.
         if hits is not None:
             self.__dict__["hits"] = self._keep(hits)
@@ -38,7 +39,14 @@ class ReportInputs:
             self.__dict__["windows"] = self._keep(windows)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist() if self.persist else df
+        """Materialize a shared input once per run.
+
+        A reliable checkpoint (under the shared checkpoint folder) keeps the
+        rows for every report and cuts their lineage, so the report plans
+        built on top stay small for the optimizer and a lost executor does
+        not send the whole input chain back to the raw logs.
+        """
+        return df.checkpoint(eager=True) if self.persist else df
 
     @cached_property
     def hits(self) -> DataFrame:
