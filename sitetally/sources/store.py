@@ -108,10 +108,11 @@ class Store:
                     .join(new_rows.select("source_file").distinct(), "source_file", "left_anti"))
             if drop_files is not None:
                 kept = kept.join(drop_files, "source_file", "left_anti")
-            combined = kept.select(*cols).unionByName(new_rows)
+            # The plan reads the table it overwrites, so its rows are first
+            # materialized under the checkpoint folder.
+            combined = kept.select(*cols).unionByName(new_rows).checkpoint(eager=True)
         else:
             combined = new_rows
-        combined = combined.checkpoint(eager=True)
         _write_slices(combined, self.path(name), ["file_day"])
 
     def ingest(self, target: str, table: str, files: DataFrame, rows: DataFrame,
