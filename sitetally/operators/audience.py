@@ -186,44 +186,80 @@ def simulation_users(launches: DataFrame, continents: DataFrame, windows: DataFr
     return account_cells_from_counts(counts, windows)
 
 
-def guest_sessions(sessions: DataFrame, logins: DataFrame, windows: DataFrame,
-                   continents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Sessions per window whose address is not loopback and had no login in that window.
+def address_sessions(sessions: DataFrame, hits: DataFrame, continents: DataFrame,
+                     classes: DataFrame) -> DataFrame:
+    """Sessions with their address buckets and the time of their first download.
+
+    ``first_download`` is NULL for sessions without a download request.
+    Since every request of a session comes at or after its start, a session
+    counted in a window has a download inside that window exactly when its
+    first download falls before the window's stop.
+    """
+    first = (hits.where(F.col("dnload") & F.col("session_id").isNotNull())
+             .groupBy("session_id").agg(F.min("ts").alias("first_download")))
+    flagged = address_flags(sessions, continents, classes)
+    return flagged.join(first, "session_id", "left")
+
+
+def login_ips_in_windows(logins: DataFrame, windows: DataFrame) -> DataFrame:
+    """(anchor, period, ip) of addresses used for a login inside each window."""
+    return windowed_distinct(logins, windows, "ts", ["ip"])
+
 
-    Returns (anchor, period, session_id, ip, host, duration, jobs, _class, flags).
+def _visitors_in_windows(sessions: DataFrame, windows: DataFrame,
+                         download_inside: bool = False) -> DataFrame:
+    """Distinct (anchor, period, ip, host, _class) of sessions starting in each window.
+
+    Sessions are reduced to their visitor, class and buckets before being
+    repeated per window, so the fan-out runs on visitors per month rather
+    than on sessions.  With ``download_inside`` only sessions whose first
+    download comes before the window's stop count.
     """
-    login_ips = windowed_distinct(logins, windows, "ts", ["ip"])
-    flagged = address_flags(sessions.where(F.col("ip") != LOOPBACK), continents, classes)
-    tagged = windowed_distinct(flagged, windows, "start",
-                               ["session_id", "ip", "host", "duration", "jobs", "_class"],
-                               RESIDENCE_FLAGS + ORG_FLAGS[1:])
-    return tagged.join(login_ips, ["anchor", "period", "ip"], "left_anti")
+    ids = ["ip", "host", "_class"]
+    if download_inside:
+        sessions = sessions.withColumn("_dl_month", F.trunc("first_download", "month"))
+        ids.append("_dl_month")
+    rows = windowed_distinct(sessions, windows, "start", ids, RESIDENCE_FLAGS + ORG_FLAGS[1:])
+    if download_inside:
+        rows = rows.where(F.col("_dl_month") <= F.col("anchor")).drop("_dl_month")
+    return rows
 
 
-def guest_interactive_users(guests: DataFrame, windows: DataFrame) -> DataFrame:
-    """Row 7: distinct (ip, host) of guest sessions of 900 s or more with no jobs."""
-    long_ = guests.where((F.col("duration") >= 900) & (F.col("jobs") == 0))
-    return address_cells(long_, windows)
+def _guests(rows: DataFrame, login_ips: DataFrame) -> DataFrame:
+    """Rows whose address had no login in the same window."""
+    return rows.join(login_ips, ["anchor", "period", "ip"], "left_anti")
+
+
+def _not_loopback(sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.col("ip") != LOOPBACK)
 
 
-def download_sessions_in_windows(hits: DataFrame, windows: DataFrame) -> DataFrame:
-    """(anchor, period, session_id) for sessions with a download request inside the window."""
-    downloads = hits.where(F.col("dnload") & F.col("session_id").isNotNull())
-    return windowed_distinct(downloads, windows, "ts", ["session_id"])
+def _long_job_free(sessions: DataFrame) -> DataFrame:
+    return sessions.where((F.col("duration") >= 900) & (F.col("jobs") == 0))
 
 
-def guest_download_users(guests: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFrame:
+def _short_job_free_downloads(sessions: DataFrame) -> DataFrame:
+    return sessions.where((F.col("duration") >= 0) & (F.col("duration") <= 899)
+                          & (F.col("jobs") == 0) & F.col("first_download").isNotNull())
+
+
+def guest_interactive_users(sessions: DataFrame, login_ips: DataFrame,
+                            windows: DataFrame) -> DataFrame:
+    """Row 7: distinct (ip, host) of guest sessions of 900 s or more with no jobs."""
+    rows = _visitors_in_windows(_long_job_free(_not_loopback(sessions)), windows)
+    return address_cells(_guests(rows, login_ips), windows)
+
+
+def guest_download_users(sessions: DataFrame, login_ips: DataFrame,
+                         windows: DataFrame) -> DataFrame:
     """Row 8: distinct (ip, host) of short job-free guest sessions with a download.
 
     Columns 1-6 need the session to hold a download; columns 7-11 need the
     download itself inside the window.
     """
-    short = guests.where((F.col("duration") >= 0) & (F.col("duration") <= 899)
-                         & (F.col("jobs") == 0))
-    has_download = hits.where(F.col("dnload")).select("session_id").distinct()
-    any_dl = short.join(has_download, "session_id", "left_semi")
-    in_window = short.join(download_sessions_in_windows(hits, windows),
-                           ["anchor", "period", "session_id"], "left_semi")
+    short = _short_job_free_downloads(_not_loopback(sessions))
+    any_dl = _guests(_visitors_in_windows(short, windows), login_ips)
+    in_window = _guests(_visitors_in_windows(short, windows, download_inside=True), login_ips)
     res = address_cells(any_dl, windows).where(F.col("colid") <= 6)
     org = address_cells(in_window, windows).where(F.col("colid") >= 7)
     return res.unionByName(org)
@@ -250,45 +286,32 @@ def _linked_users(sessions_in_windows: DataFrame, logins: DataFrame, windows: Da
                                     **{int(f[1:]): F.col(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]}})
 
 
-def _sessions_in_windows(sessions: DataFrame, windows: DataFrame, continents: DataFrame,
-                         classes: DataFrame) -> DataFrame:
-    flagged = address_flags(sessions, continents, classes)
-    return windowed_distinct(flagged, windows, "start",
-                             ["session_id", "ip", "host", "duration", "jobs", "_class"],
-                             RESIDENCE_FLAGS + ORG_FLAGS[1:])
-
-
-def interactive_users(sessions: DataFrame, logins: DataFrame, guests: DataFrame,
-                      windows: DataFrame, continents: DataFrame, classes: DataFrame) -> DataFrame:
+def interactive_users(sessions: DataFrame, logins: DataFrame, login_ips: DataFrame,
+                      windows: DataFrame) -> DataFrame:
     """Row 3: row 7 plus registered users who logged in from a long job-free session's address.
 
     Columns 1-6 add those users to the interactive guests; columns 7-11 count
     only the users matched through such sessions, by domain class.
     """
-    tagged = _sessions_in_windows(sessions, windows, continents, classes)
-    long_ = tagged.where((F.col("duration") >= 900) & (F.col("jobs") == 0))
-    linked = _linked_users(long_, logins, windows)
-    guests_row = guest_interactive_users(guests, windows).where(F.col("colid") <= 6)
+    linked = _linked_users(_visitors_in_windows(_long_job_free(sessions), windows), logins, windows)
+    guests_row = guest_interactive_users(sessions, login_ips, windows).where(F.col("colid") <= 6)
     return add_cells(guests_row, linked.where(F.col("colid") <= 6)).unionByName(
         linked.where(F.col("colid") >= 7))
 
 
-def download_users(sessions: DataFrame, hits: DataFrame, logins: DataFrame, guests: DataFrame,
-                   windows: DataFrame, continents: DataFrame, classes: DataFrame) -> DataFrame:
+def download_users(sessions: DataFrame, logins: DataFrame, login_ips: DataFrame,
+                   windows: DataFrame) -> DataFrame:
     """Row 4: row 8 plus registered users linked through job-free download sessions of any length.
 
     Columns 7-11 need the download inside the window.
     """
-    tagged = _sessions_in_windows(sessions, windows, continents, classes)
-    free = tagged.where(F.col("jobs") == 0)
-    has_download = hits.where(F.col("dnload")).select("session_id").distinct()
-    any_dl = free.join(has_download, "session_id", "left_semi")
-    in_window = free.join(download_sessions_in_windows(hits, windows),
-                          ["anchor", "period", "session_id"], "left_semi")
+    free = sessions.where((F.col("jobs") == 0) & F.col("first_download").isNotNull())
     linked = add_cells(
-        _linked_users(any_dl, logins, windows).where(F.col("colid") <= 6),
-        _linked_users(in_window, logins, windows).where(F.col("colid") >= 7))
-    return add_cells(guest_download_users(guests, hits, windows), linked)
+        _linked_users(_visitors_in_windows(free, windows), logins, windows)
+        .where(F.col("colid") <= 6),
+        _linked_users(_visitors_in_windows(free, windows, download_inside=True), logins, windows)
+        .where(F.col("colid") >= 7))
+    return add_cells(guest_download_users(sessions, login_ips, windows), linked)
 
 
 def total_users(registered: DataFrame, guest_interactive: DataFrame,

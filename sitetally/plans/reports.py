@@ -84,9 +84,14 @@ class ReportInputs:
                                                 self.t.profile_attrs()))
 
     @cached_property
-    def guests(self) -> DataFrame:
-        return self._keep(A.guest_sessions(self.sessions, self.logins, self.windows,
-                                           self.t.continents(), self.t.domain_classes()))
+    def address_sessions(self) -> DataFrame:
+        """Sessions with address buckets and first download time."""
+        return self._keep(A.address_sessions(self.sessions, self.web_hits, self.t.continents(),
+                                             self.t.domain_classes()))
+
+    @cached_property
+    def login_ips(self) -> DataFrame:
+        return self._keep(A.login_ips_in_windows(self.logins, self.windows))
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -104,18 +109,18 @@ class ReportInputs:
         return A.simulation_users(self.launches, self.t.continents(), self.windows)
 
     def guest_interactive_users(self) -> DataFrame:
-        return A.guest_interactive_users(self.guests, self.windows)
+        return A.guest_interactive_users(self.address_sessions, self.login_ips, self.windows)
 
     def guest_download_users(self) -> DataFrame:
-        return A.guest_download_users(self.guests, self.web_hits, self.windows)
+        return A.guest_download_users(self.address_sessions, self.login_ips, self.windows)
 
     def interactive_users(self) -> DataFrame:
-        return A.interactive_users(self.sessions, self.logins, self.guests, self.windows,
-                                   self.t.continents(), self.t.domain_classes())
+        return A.interactive_users(self.address_sessions, self.logins, self.login_ips,
+                                   self.windows)
 
     def download_users(self) -> DataFrame:
-        return A.download_users(self.sessions, self.web_hits, self.logins, self.guests,
-                                self.windows, self.t.continents(), self.t.domain_classes())
+        return A.download_users(self.address_sessions, self.logins, self.login_ips,
+                                self.windows)
 
     def total_users(self) -> DataFrame:
         return A.total_users(self.registered_users(), self.guest_interactive_users(),
