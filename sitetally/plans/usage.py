@@ -36,12 +36,22 @@ class UsageResult:
     launch_sessions: DataFrame  # (id, sessionid) for attributed launches
 
 
-def usage_sessions(t: SourceTables, hits: DataFrame | None = None) -> UsageResult:
-    """Sessions of the enriched hits, with attributed launches and bot hosts removed."""
+def usage_sessions(t: SourceTables, hits: DataFrame | None = None,
+                   materialize: bool = False) -> UsageResult:
+    """Sessions of the enriched hits, with attributed launches and bot hosts removed.
+
+    With ``materialize`` the visits and the flagged sessions are written once
+    under the checkpoint folder, so the hits, sessions and launch outputs
+    that all derive from them do not each redo the sessionizing.
+    """
     visits = S.sessionize(enriched_hits(t, hits))
+    if materialize:
+        visits = visits.checkpoint(eager=True)
     built = S.build_sessions(visits)
     counted, launch_sessions = S.attribute_jobs(built, t.launches())
     flagged = S.flag_bot_sessions(counted, t.exclude_rules())
+    if materialize:
+        flagged = flagged.checkpoint(eager=True)
     kept = flagged.where(~F.col("_bot")).drop("_bot")
     purged_ids = flagged.where(F.col("_bot")).select("session_id")
     kept_hits = visits.join(purged_ids, "session_id", "left_anti")
@@ -60,7 +70,7 @@ def write_usage(t: SourceTables, store: Store) -> UsageResult:
     Each table is replaced as a new version, so a rerun replaces rather than
     adds rows.
     """
-    r = usage_sessions(t)
+    r = usage_sessions(t, materialize=True)
     sessions = store.replace(
         "sessions", r.sessions.withColumn("start_month", F.trunc("start", "month")),
         partition_by=["start_month"]).drop("start_month")
