@@ -126,7 +126,8 @@ def audit_hit_totals(period_cells: DataFrame, daily: DataFrame, hits: DataFrame,
     ratio = F.col("recomputed") / F.col("hit_rows")
     return both.select(
         "month", "stored", "recomputed", "hit_rows", ratio.cast("double").alias("ratio"),
-        ~F.coalesce(F.col("stored").eqNullSafe(F.col("recomputed")), F.lit(False)).alias("mismatch"),
+        (~F.coalesce(F.col("stored").eqNullSafe(F.col("recomputed")), F.lit(False)))
+        .alias("mismatch"),
         F.coalesce((ratio < low) | (ratio > high), F.lit(True)).alias("implausible"))
 
 
