@@ -201,4 +201,8 @@ class Store:
         ``slices`` through ``publish_report_slices`` to clear it).
         """
         _write_slices(report, self.path(name), list(keys))
-        return self.spark.read.parquet(self.path(name))
+        # Read with the report's own schema (slice keys last, as Parquet partitions
+        # come back), so a store that has never received a row reads as empty.
+        schema = T.StructType([f for f in report.schema if f.name not in keys]
+                              + [report.schema[k] for k in keys])
+        return self.spark.read.schema(schema).parquet(self.path(name))
