@@ -216,6 +216,36 @@ def reporting_windows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs(spark, data_dir).windows
 
 
+# Reference SQL (DuckDB) for the account-based breakdown columns of every profile.
+CLASSIFY_AUDIENCE_SQL = """
+WITH cont AS (
+  SELECT upper(trim(code)) AS country, min(upper(trim(value))) AS continent
+  FROM ref_codes WHERE list = 'continent' GROUP BY 1
+), f AS (
+  SELECT p.uidNumber, upper(trim(coalesce(p.countryresident, ''))) AS c,
+         lower(trim(coalesce(p.orgtype, ''))) AS o, cont.continent
+  FROM profiles p LEFT JOIN cont ON upper(trim(coalesce(p.countryresident, ''))) = cont.country
+), edu(o) AS (
+  VALUES ('university'), ('universityundergraduate'), ('universitygraduate'),
+         ('universityfaculty'), ('universitystaff'), ('precollege'), ('precollegestudent'),
+         ('precollegefacultystaff'), ('educational')
+)
+SELECT uidNumber, 1 AS colid FROM f
+UNION ALL SELECT uidNumber, 2 FROM f WHERE c <> ''
+UNION ALL SELECT uidNumber, 3 FROM f WHERE c = 'US'
+UNION ALL SELECT uidNumber, 4 FROM f WHERE c <> '' AND continent = 'AS'
+UNION ALL SELECT uidNumber, 5 FROM f WHERE c <> '' AND continent = 'EU'
+UNION ALL SELECT uidNumber, 6 FROM f
+  WHERE c <> '' AND continent IS NOT NULL AND c <> 'US' AND continent NOT IN ('AS', 'EU')
+UNION ALL SELECT uidNumber, 7 FROM f WHERE o <> ''
+UNION ALL SELECT uidNumber, 8 FROM f WHERE o IN (SELECT o FROM edu)
+UNION ALL SELECT uidNumber, 9 FROM f WHERE o = 'industry'
+UNION ALL SELECT uidNumber, 10 FROM f WHERE o = 'government'
+UNION ALL SELECT uidNumber, 11 FROM f
+  WHERE o <> '' AND o NOT IN (SELECT o FROM edu) AND o NOT IN ('industry', 'government')
+"""
+
+
 def classify_audience_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SourceTables(spark, data_dir)
     return A.classify_accounts(t.profiles(), t.continents())
