@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.reports import is_test_account, round_half_up, windowed_sums
-from sitetally.operators.windows import for_every_window, windowed_distinct
+from sitetally.operators.windows import for_every_window, windowed_distinct_counts
 
 TOOL_TYPE = 7
 WAITING = "[waiting]"
@@ -129,8 +129,8 @@ def tool_stats(tool_sessions: DataFrame, jobs: DataFrame, aliases: DataFrame,
         "tot_wait": F.sum(F.coalesce("wait", F.lit(0.0))),
         "simulations": F.sum(F.coalesce("sims", F.lit(0))),
         "tot_cpus": F.sum(F.coalesce("cpus", F.lit(0)))}, ["tool"])
-    users = windowed_distinct(sess, windows, "start", ["tool", "username"]).groupBy(
-        "anchor", "period", "tool").agg(F.count(F.lit(1)).alias("users"))
+    users = windowed_distinct_counts(sess, windows, "start", ["username"], keys=["tool"]).select(
+        "anchor", "period", "tool", F.col("n").alias("users"))
     grid = for_every_window(aliases.select("tool").distinct(), windows)
     full = (grid.join(sums, ["tool", "anchor", "period"], "left")
             .join(users, ["tool", "anchor", "period"], "left"))
@@ -182,9 +182,9 @@ def ranked_values(sessions: DataFrame, windows: DataFrame, value_col: str, limit
     ``sessions`` has tool, username, start and ``value_col``.  Ties rank by
     the value ascending.  Blank labels read 'Unknown' after ranking.
     """
-    users = (windowed_distinct(sessions, windows, "start", ["tool", value_col, "username"])
-             .groupBy("tool", "anchor", "period", value_col)
-             .agg(F.count(F.lit(1)).alias("users")))
+    users = windowed_distinct_counts(sessions, windows, "start", ["username"],
+                                     keys=["tool", value_col]).select(
+        "tool", "anchor", "period", value_col, F.col("n").alias("users"))
     w = Window.partitionBy("tool", "anchor", "period").orderBy(
         F.col("users").desc(), F.col(value_col).asc())
     ranked = users.withColumn("rank", F.row_number().over(w))
@@ -245,8 +245,8 @@ def tool_leaderboards(stats: DataFrame, resources: DataFrame, tool_sessions: Dat
     long = stats.select("tool", "anchor", "period", F.explode(measures).alias("_m")).select(
         "tool", "anchor", "period", "_m.code", "_m.value")
     totals = long.groupBy("anchor", "period", "code").agg(F.sum("value").alias("value"))
-    site_users = (windowed_distinct(tool_sessions, windows, "start", ["username"])
-                  .groupBy("anchor", "period").agg(F.count(F.lit(1)).alias("_u")))
+    site_users = windowed_distinct_counts(tool_sessions, windows, "start", ["username"]).select(
+        "anchor", "period", F.col("n").alias("_u"))
     totals = (totals.join(site_users, ["anchor", "period"], "left")
               .withColumn("value", F.when(F.col("code") == 2, F.coalesce("_u", F.lit(0)))
                           .otherwise(F.col("value"))).drop("_u"))

@@ -143,7 +143,7 @@ ROLLING_PERIODS = (12,)
 
 def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str, ids: list[str],
                              flags: list[str] = (), static: DataFrame | None = None,
-                             open_start: bool = True) -> DataFrame:
+                             open_start: bool = True, keys: list[str] = ()) -> DataFrame:
     """Per (anchor, period): distinct ``ids`` inside the window, and per flag the
     distinct ``ids`` with that flag set on any of their facts inside it.
 
@@ -154,11 +154,13 @@ def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str,
     first month in A's group is at most A.  Only rolling windows repeat the
     reduced facts, once per month they cover.  ``static`` optionally adds
     per-identity flags (keyed by ``ids``) after the facts are reduced.
-    Returns columns anchor, period, n and one count per flag (NULL when 0).
+    ``keys`` are grouping columns counted separately (such as the tool).
+    Returns anchor, period, the keys, n and one count per flag (NULL when 0).
     """
+    keys = list(keys)
     month = F.trunc(F.col(ts_col), "month")
     reduced = facts.select(
-        *ids, *[F.coalesce(F.col(f).cast("boolean"), F.lit(False)).alias(f) for f in flags
+        *keys, *ids, *[F.coalesce(F.col(f).cast("boolean"), F.lit(False)).alias(f) for f in flags
                 if static is None or f not in static.columns],
         month.alias("_month"),
         (F.col(ts_col).cast("timestamp") == month.cast("timestamp")).alias("_at_start")
@@ -174,30 +176,30 @@ def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str,
                                 window_start(F.col("_month"), p).alias("_gs"))
                        for p in FIXED_START_PERIODS])
     per_group = reduced.select("*", F.explode(groups).alias("_g")).select(
-        *ids, *flags, "_month", "_at_start", "_g.period", "_g._gs")
+        *keys, *ids, *flags, "_month", "_at_start", "_g.period", "_g._gs")
     if open_start:
         per_group = per_group.where(~(F.col("_at_start") & (F.col("_month") == F.col("_gs"))))
-    firsts = per_group.groupBy("period", "_gs", *ids).agg(
+    firsts = per_group.groupBy("period", "_gs", *keys, *ids).agg(
         F.min("_month").alias("n"), *[F.min(F.when(F.col(f), F.col("_month"))).alias(f)
                                       for f in flags])
-    firsts_long = firsts.select("period", "_gs", F.explode(F.array(*[
+    firsts_long = firsts.select("period", "_gs", *keys, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("_m")) for m in measures]))
-        .alias("_x")).select("period", "_gs", "_x.*").where(F.col("_m").isNotNull())
-    new_per_month = firsts_long.groupBy("period", "_gs", "_m", "measure").agg(
+        .alias("_x")).select("period", "_gs", *keys, "_x.*").where(F.col("_m").isNotNull())
+    new_per_month = firsts_long.groupBy("period", "_gs", *keys, "_m", "measure").agg(
         F.count(F.lit(1)).alias("k"))
     fixed_windows = F.broadcast(windows.where(F.col("period").isin(*FIXED_START_PERIODS))
                                 .select("anchor", F.col("period").alias("_wp"), "start"))
     fixed = (new_per_month.join(
         fixed_windows, (F.col("period") == F.col("_wp"))
         & (F.col("_gs") == F.col("start")) & (F.col("_m") <= F.col("anchor")), "inner")
-        .groupBy("anchor", "period").pivot("measure", measures).agg(F.sum("k")))
+        .groupBy("anchor", "period", *keys).pivot("measure", measures).agg(F.sum("k")))
 
     rolling_rows = windowed_distinct(
         reduced.withColumn("_ts", F.when(F.col("_at_start"), F.col("_month").cast("timestamp"))
                            .otherwise(F.col("_month").cast("timestamp") + F.expr("INTERVAL 1 SECOND"))),
-        windows.where(F.col("period").isin(*ROLLING_PERIODS)), "_ts", list(ids), list(flags),
-        open_start)
-    rolling = rolling_rows.groupBy("anchor", "period").agg(
+        windows.where(F.col("period").isin(*ROLLING_PERIODS)), "_ts", keys + list(ids),
+        list(flags), open_start)
+    rolling = rolling_rows.groupBy("anchor", "period", *keys).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.col(f).cast("long")).alias(f) for f in flags])
-    cols = ["anchor", "period", *[F.col(m).cast("long").alias(m) for m in measures]]
+    cols = ["anchor", "period", *keys, *[F.col(m).cast("long").alias(m) for m in measures]]
     return fixed.select(*cols).unionByName(rolling.select(*cols))
