@@ -203,10 +203,24 @@ def period_hits(daily_hits: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def peak_login_day(logins: DataFrame, windows: DataFrame) -> DataFrame:
-    """Row 7: the day with the most distinct logged-in users (earliest on ties), and a sentence."""
-    days = windowed_distinct(logins.withColumn("day", F.to_date("ts")), windows, "ts",
-                             ["day", "user"])
-    per_day = days.groupBy("anchor", "period", "day").agg(F.count(F.lit(1)).alias("n"))
+    """Row 7: the day with the most distinct logged-in users (earliest on ties), and a sentence.
+
+    Distinct users per day do not depend on the window, so they are counted
+    once per day (also leaving out logins at the day's first instant, which
+    an open window start excludes) and only the day totals meet the windows.
+    """
+    day = F.to_date("ts")
+    user_days = logins.select(day.alias("day"), "user",
+                              (F.col("ts") > day.cast("timestamp")).alias("_after")).groupBy(
+        "day", "user").agg(F.max("_after").alias("_after"))
+    daily = user_days.groupBy("day").agg(F.count(F.lit(1)).alias("_all"),
+                                         F.count_if("_after").alias("_later"))
+    wm = F.broadcast(window_months(windows).select("anchor", "period", "start", "month"))
+    tagged = daily.join(wm, F.trunc("day", "month") == wm["month"], "inner").where(
+        F.col("day") >= F.col("start"))
+    per_day = tagged.select("anchor", "period", "day", F.when(
+        F.col("day") == F.col("start"), F.col("_later")).otherwise(F.col("_all")).alias("n")
+    ).where(F.col("n") > 0)
     best = per_day.groupBy("anchor", "period").agg(
         F.min_by(F.struct("n", "day"), F.struct((-F.col("n")).alias("k"), F.col("day"))).alias("b"))
     full = windows.select("anchor", "period").join(best, ["anchor", "period"], "left")

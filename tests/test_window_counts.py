@@ -64,3 +64,30 @@ def test_a_subset_of_windows(spark):
     windows = reporting_windows(_anchors(spark)).where(F.col("anchor") >= F.lit("2024-06-01"))
     got = _got(windowed_distinct_counts(facts, windows, "ts", ["user"], ["fa", "fb"]))
     assert got == _expected(facts, windows, True)
+
+
+def test_counts_per_key(spark):
+    facts = _facts(spark).withColumn("tool", F.when(F.col("fa"), "a").otherwise("b"))
+    windows = reporting_windows(_anchors(spark))
+    got = {(r.anchor, r.period, r.tool): r.n for r in
+           windowed_distinct_counts(facts, windows, "ts", ["user"], keys=["tool"]).collect()}
+    rows = windowed_distinct(facts, windows, "ts", ["tool", "user"]).groupBy(
+        "anchor", "period", "tool").count()
+    assert got == {(r.anchor, r.period, r.tool): r["count"] for r in rows.collect()}
+
+
+def test_peak_login_day_leaves_out_the_window_start_instant(spark):
+    from sitetally.operators.reports import peak_login_day
+    logins = spark.createDataFrame([
+        ("a", dt.datetime(2024, 1, 1, 0, 0, 0)), ("b", dt.datetime(2024, 1, 1, 0, 0, 0)),
+        ("c", dt.datetime(2024, 1, 1, 0, 0, 0)), ("a", dt.datetime(2024, 1, 2, 9, 0, 0)),
+        ("b", dt.datetime(2024, 1, 2, 9, 30, 0)), ("c", dt.datetime(2023, 12, 31, 23, 0, 0)),
+    ], "user string, ts timestamp")
+    anchors = spark.createDataFrame([(dt.date(2024, 1, 1),)], "anchor date")
+    got = {r.period: (r.value, r.value_text) for r in
+           peak_login_day(logins, reporting_windows(anchors)).collect()}
+    # The month window opens after 2024-01-01 00:00:00, so that day has no users there;
+    # the rolling and all-time windows started earlier and count all three.
+    assert got[1] == (2, "2 users on 2024-01-02")
+    assert got[12] == (3, "3 users on 2024-01-01")
+    assert got[14] == (3, "3 users on 2024-01-01")
