@@ -8,11 +8,10 @@ per-(user, month) rows before the window fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.windows import (window_months, windowed_distinct,
-                                         windowed_distinct_counts, with_keys)
+from sitetally.operators.windows import window_months, windowed_distinct_counts
 
 TEST_ACCOUNT = "gridstat"
 TEST_ACCOUNT_PREFIX = "hctest"

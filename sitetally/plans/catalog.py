@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sitetally.config import fresh_store
 from sitetally.operators import resources as RS
-from sitetally.operators.windows import reporting_windows
 from sitetally.plans.reports import ReportInputs
 from sitetally.sources.store import Store
 from sitetally.sources.tables import SourceTables
