@@ -46,16 +46,6 @@ def delivered_files(t: SourceTables) -> DataFrame:
                         .unionByName(t.auth_log().select("source_file")))
 
 
-def pending_days_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days delivered but not in the ledger of a real load of this run's store."""
-    t = SourceTables(spark, data_dir)
-    store = Store(spark, fresh_store(spark, "pending"))
-    imports.load_auth_logs(t, store)
-    files = delivered_files(t)
-    loaded = store.ledger().join(files, "source_file", "inner").select("kind", "file_day")
-    return pending_days(files, loaded)
-
-
 def audit_enrichment_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.audit_enrichment(usage.enriched_hits(SourceTables(spark, data_dir)), AUDIT_AS_OF)
 

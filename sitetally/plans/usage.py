@@ -104,31 +104,14 @@ def unresolved_ips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.unresolved_ips(enriched_hits(SourceTables(spark, data_dir)))
 
 
-# Reference SQL (DuckDB): cache rows before 2025-03-01 upserted with later answers.
-MERGE_GEO_CACHE_SQL = """
-WITH candidates AS (
-  SELECT *, 0 AS is_new FROM ip_lookups WHERE lookup_datetime < TIMESTAMP '2025-03-01'
-  UNION ALL
-  SELECT *, 1 AS is_new FROM ip_lookups
-  WHERE lookup_datetime >= TIMESTAMP '2025-03-01' AND country_short IS DISTINCT FROM '-'
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY lookup_datetime DESC NULLS LAST,
-                                                      is_new DESC) AS rn
-  FROM candidates
-)
-SELECT ip, ip_num, host, country_short, country_long, region, city, latitude, longitude,
-       lookup_datetime
-FROM ranked WHERE rn = 1
-"""
-
+def update_geo_cache(store: Store, answers: DataFrame) -> DataFrame:
+    """Upsert fresh lookup answers into the stored IP cache and switch to the new version.
 
-def merge_geo_cache_query(spark: SparkSession, data_dir: str,
-                          cutoff: str = "2025-03-01") -> DataFrame:
-    """Cache entries before ``cutoff`` merged with the answers dated from it on."""
-    t = SourceTables(spark, data_dir)
-    lookups = t.ip_lookups()
-    before = F.col("lookup_datetime") < F.to_timestamp(F.lit(cutoff))
-    return enrich.merge_geo_cache(lookups.where(before), lookups.where(~before))
+    The merged cache is written as a new version and the pointer to the
+    current one is replaced last, so readers see either the old or the new
+    cache, never a partial one.
+    """
+    return store.replace("ip_cache", enrich.merge_geo_cache(store.current("ip_cache"), answers))
 
 
 def sessionize_hits_query(spark: SparkSession, data_dir: str) -> DataFrame:
