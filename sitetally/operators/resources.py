@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.common import list_column
-from sitetally.operators.windows import for_every_window, windowed_distinct
+from sitetally.operators.windows import for_every_window, windowed_distinct_counts
 
 TOOL_TYPE = 7
 MAX_DEPTH = 1000
@@ -107,9 +107,9 @@ def match_resource_hits(hits: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def resource_users(matches: DataFrame, patterns: DataFrame, windows: DataFrame) -> DataFrame:
     """Distinct (ip, host) per root and window (start day included); 0 when no hit."""
-    visitors = windowed_distinct(matches.where(F.col("host").isNotNull()), windows, "ts",
-                                 ["root_id", "ip", "host"], open_start=False)
-    counts = visitors.groupBy("root_id", "anchor", "period").agg(F.count(F.lit(1)).alias("users"))
+    counts = windowed_distinct_counts(matches.where(F.col("host").isNotNull()), windows, "ts",
+                                      ["ip", "host"], open_start=False, keys=["root_id"]).select(
+        "root_id", "anchor", "period", F.col("n").alias("users"))
     grid = for_every_window(patterns.select("root_id").distinct(), windows)
     return (grid.join(counts, ["root_id", "anchor", "period"], "left")
             .select("root_id", "anchor", "period",
