@@ -91,3 +91,11 @@ def test_peak_login_day_leaves_out_the_window_start_instant(spark):
     assert got[1] == (2, "2 users on 2024-01-02")
     assert got[12] == (3, "3 users on 2024-01-01")
     assert got[14] == (3, "3 users on 2024-01-01")
+
+
+def test_counts_do_not_depend_on_partitioning(spark):
+    facts, windows = _facts(spark), reporting_windows(_anchors(spark))
+    a = _got(windowed_distinct_counts(facts, windows, "ts", ["user"], ["fa", "fb"]))
+    b = _got(windowed_distinct_counts(facts.repartition(7, "ts"), windows, "ts", ["user"],
+                                      ["fa", "fb"]))
+    assert a == b
