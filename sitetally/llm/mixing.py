@@ -80,7 +80,7 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Sequence[float]] = SCHE
 
 def plan_mix(docs: DataFrame, source: str = "source", text: str = "text",
              schedules: Sequence[Sequence[float]] = SCHEDULES,
-             max_epochs: int = MAX_EPOCHS, carry: Sequence[str] = ()) -> DataFrame:
+             max_epochs: int = MAX_EPOCHS, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per document: size, source_size, target, copies and its place in the source.
 
     ``carry`` names columns of ``docs`` to keep, as one struct ``doc``.  ``size``
@@ -146,6 +146,6 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text",
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document, its source's target, and the words that the mix takes of it."""
     docs = read_table(spark, data_dir, "documents")
-    planned = plan_mix(docs, carry=["doc_id"])
+    planned = plan_mix(docs)
     return planned.select("doc.doc_id", "size", "source_size", "target",
                           (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
