@@ -12,27 +12,27 @@ takes the k-th slot that the patterns hold for that length.
 from __future__ import annotations
 
 import heapq
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from sitetally.llm.common import read_table, stored
 
 SEQUENCE_TOKENS = 2048
 CLOSING_ID = 1
 TOKENIZER = "byte_bpe_50k.json"
-#: Pieces of text remembered with their ids, per task; forgotten when there are more.
-REMEMBERED = 400_000
+#: How byte-level tokenizer files of this kind split a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Pattern(NamedTuple):
@@ -104,41 +104,53 @@ def slots_of(patterns: list[Pattern]) -> Slots:
     return Slots(*table.T.copy())
 
 
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings and special strings of a byte-level tokenizer file, with their ids.
+
+    The file writes a byte as itself where that is a printable character, and
+    the others in order from character 256 on.
+    """
+    with open(path, encoding="utf-8") as f:
+        rules = json.load(f)
+    splitter = rules["pre_tokenizer"] or {}
+    if (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) != (
+            "ByteLevel", False, True) or rules["normalizer"]:
+        raise ValueError(f"{path} is not a plain byte-level tokenizer")
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in printed}
+    byte |= {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printed}))}
+    special = {t["content"]: t["id"] for t in rules["added_tokens"]}
+    plain = {bytes(byte[c] for c in token): i for token, i in rules["model"]["vocab"].items()
+             if token not in special}
+    return plain, special
+
+
 def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, room: int,
         closing_id: int) -> DataFrame:
     """Pieces (doc_id, start, length, ids_crc32, doc_tokens) with their rank in the task.
 
     ``rank`` counts earlier pieces of the same length in the same ``part``.
     """
-    with open(tokenizer, encoding="utf-8") as f:
-        rules = f.read()  # sent along, so that executors need no copy of the file
-    closing = int(closing_id).to_bytes(4, "little")
+    plain, special = read_vocabulary(tokenizer)  # sent along: executors need no copy of the file
     id_type = docs.schema[doc_id].dataType
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(rules)
-        # No token goes on from other characters into white space, so a text
-        # may be cut before each white space and its parts encoded alone.
-        parts_of = re.compile(r"\s*\S+|\s+").findall
-        known: dict[str, bytes] = {}
+        model = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=plain, special_tokens=special)
         seen = np.zeros(room + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc, content in zip(batch["doc_id"], batch["text"]):
-                parts = parts_of(content or "")
-                new = list({p for p in parts if p not in known})
-                for p, found in zip(new, model.encode_batch(new, add_special_tokens=False)):
-                    known[p] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, parts)) + closing
-                if len(known) > REMEMBERED:
-                    known.clear()
-                n = len(ids) // 4
-                for start in range(0, n, room):
-                    length = min(room, n - start)
-                    piece = ids[4 * start:4 * (start + length)]
-                    rows.append((doc, start, length, zlib.crc32(piece), n, part, seen[length]))
+                content = content or ""
+                if any(s in content for s in special):
+                    found = model.encode(content, allowed_special="all")
+                else:
+                    found = model.encode_ordinary(content)
+                ids = np.array([*found, closing_id], "<u4")
+                for start in range(0, len(ids), room):
+                    piece = ids[start:start + room]
+                    length = len(piece)
+                    rows.append((doc, start, length, zlib.crc32(piece), len(ids), part, seen[length]))
                     seen[length] += 1
             out = pd.DataFrame(rows, columns=names)
             out["doc_id"] = pd.Series([r[0] for r in rows], dtype=object)
