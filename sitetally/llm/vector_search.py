@@ -12,6 +12,10 @@ neighbours inside the sample.
 Largest inner product becomes smallest distance by one more coordinate that
 brings all vectors to the length of the longest.
 
+Before a query reads its lists it is compared with sampled vectors.  The best of
+those are its first candidates, and a list sends back only vectors that are no
+worse, so a query's candidates do not grow in number with the lists it reads.
+
 Equal vectors are searched once.  Of those only the smallest ids can be among
 the nearest, so a vector that fills a third of the table costs no more than
 any other.  Lists and their queries are dealt out in blocks of bounded size.
@@ -32,6 +36,8 @@ from sitetally.llm.common import read_table, stored
 NEIGHBOURS = 20
 #: The sample that the lists are fitted on: bytes of 32-bit numbers.
 SAMPLE_BYTES = 8 << 20
+#: Sampled vectors that every query is compared with beforehand.
+FIRST_VECTORS = 8192
 #: Vectors a list should hold, before replicas, and how many sampled ones shape a list at least.
 LIST_VECTORS = 250
 SAMPLED_PER_LIST = 12
@@ -197,6 +203,14 @@ def lists_to_read(index: Index, queries: np.ndarray, sizes: np.ndarray, enough:
     return out
 
 
+def first_candidates(queries: np.ndarray, sample: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` best sampled vectors of each query, or all if there are fewer, with scores."""
+    score = queries @ sample.T
+    most = min(most, len(sample))
+    best = np.argpartition(-score, most - 1, axis=1)[:, :most]
+    return best, np.einsum("qd,qnd->qn", queries.astype(float), sample[best].astype(float))
+
+
 def usable(vector: Column) -> Column:
     """True for vectors with finite components, not all of them zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -234,8 +248,10 @@ def search(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector:
     n, longest = points.agg(F.count("*"), F.max(norm)).first()
     limit = SAMPLE_BYTES // (4 * length.n)
     draw = F.pmod(F.hash("k"), F.lit(1 << 20)) < int(np.ceil((1 << 20) * min(1.0, limit / n)))
-    sample = points.where(draw).select("k", "v").toPandas().sort_values("k")
-    index = fit(matrix(sample["v"]), longest * (1 + 1e-6), n, neighbours)
+    sample = points.where(draw).select("k", "v", "ids").toPandas().sort_values("k")
+    sampled = matrix(sample["v"])
+    index = fit(sampled, longest * (1 + 1e-6), n, neighbours)
+    sampled, sampled_ids = sampled[:FIRST_VECTORS], sample["ids"].to_numpy()[:FIRST_VECTORS]
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -253,12 +269,21 @@ def search(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector:
         for batch in batches:
             for i in range(0, len(batch), 1024):
                 part = batch.iloc[i:i + 1024]
-                yield part.assign(list=lists_to_read(
-                    index, matrix(part["v"]), sizes, REPLICAS * (neighbours + 1)))
+                v = matrix(part["v"])
+                best, score = first_candidates(v, sampled, neighbours + 1)
+                full = best.shape[1] > neighbours
+                yield part.assign(
+                    sure=score.min(axis=1) * (1 - 1e-9 * np.sign(score.min(axis=1))) if full else -np.inf,
+                    near=[list(map(list, sampled_ids[row])) for row in best], near_score=list(score),
+                    list=lists_to_read(index, v, sizes, REPLICAS * (neighbours + 1)))
 
     queries = points.join(asked.select("k").distinct(), "k", "left_semi").select("k", "v")
-    queries = stored(queries.mapInPandas(ask, "k long, v array<float>, list array<int>").withColumn(
-        "list", F.explode("list")), "search-requests")
+    asking = stored(queries.mapInPandas(
+        ask, "k long, v array<float>, sure double, near array<array<long>>, "
+             "near_score array<double>, list array<int>"), "search-requests")
+    first = asking.select("k", F.explode(F.arrays_zip("near", "near_score")).alias("c")).select(
+        "k", F.col("c.near").alias("ids"), F.col("c.near_score").alias("score"))
+    queries = asking.select("k", "v", "sure", F.explode("list").alias("list"))
     requests = np.zeros(len(sizes), np.int64)
     for r in queries.groupBy("list").count().collect():
         requests[r.list] = r["count"]
@@ -285,13 +310,17 @@ def search(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector:
         for i in range(0, len(asking), 256):
             part = asking.iloc[i:i + 256]
             score = matrix(part["v"]).astype(float) @ to.T
-            top = np.argsort(-score, axis=1, kind="stable")[:, :neighbours + 1]
-            out.append(pd.DataFrame({"k": np.repeat(part["k"].to_numpy(), top.shape[1]),
-                                     "ids": ids[top.ravel()],
-                                     "score": np.take_along_axis(score, top, axis=1).ravel()}))
+            row, column = np.nonzero(score >= part["sure"].to_numpy()[:, None])
+            order = np.lexsort((column, -score[row, column], row))
+            row, column = row[order], column[order]
+            top = np.arange(len(row)) - np.searchsorted(row, row) <= neighbours
+            row, column = row[top], column[top]
+            out.append(pd.DataFrame({"k": part["k"].to_numpy()[row], "ids": ids[column],
+                                     "score": score[row, column]}))
         return pd.concat(out)
 
-    found = left.cogroup(right).applyInPandas(compare, "k long, ids array<long>, score double")
+    found = left.cogroup(right).applyInPandas(
+        compare, "k long, ids array<long>, score double").union(first)
     each = found.select("k", F.explode("ids").alias("vec_id"), "score").groupBy("k", "vec_id").agg(
         F.max("score").alias("score"))
     nearest = Window.partitionBy("k").orderBy(F.desc("score"), "vec_id")
