@@ -167,21 +167,26 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     The row with the smallest ``doc_id`` stays (NULL last).  Of rows that are
     equal in every column, one stays.
+
+    The texts are matched with the rows to leave out, as a corpus has fewer of
+    those than of rows that stay.  Rows are told apart by 96 bits of hashes.
     """
-    key = free_name(docs, "row_key")
-    keyed = docs.withColumn(key, row_key(docs))
+    key, check = free_name(docs, "row_key"), free_name(docs, "row_check")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    keyed = docs.withColumns({key: row_key(docs), check: F.hash(*columns)})
     prints = stored(keyed.select(
         F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"),
-                 F.col(key).alias("row")).alias("who"),
+                 F.col(key).alias("row"), F.col(check).alias("check")).alias("who"),
         fingerprints(F.col(text)).alias("fp")), "simhash-prints")
-    copies = prints.groupBy("fp", "who").agg(F.count("*").alias("n"))
-    first = copies.groupBy("fp").agg(F.min(F.struct("who", "n")).alias("first"))
-    stay = stored(group_prints(prints).join(first, "fp").groupBy("root").agg(
-        F.min("first").alias("s")).select(F.col("s.who.row").alias(key), "s.n"), "simhash-kept")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    single = keyed.join(stay.where("n = 1").select(key), key, "left_semi").select(*columns)
-    repeated = keyed.join(stay.where("n > 1").select(key), key, "left_semi")
-    return single.union(repeated.dropDuplicates([key]).select(*columns))
+    rows = prints.groupBy("fp", "who").agg(F.count("*").alias("n"))
+    grouped = stored(rows.join(group_prints(prints), "fp"), "simhash-grouped")
+    first = grouped.groupBy("root").agg(F.min("who").alias("first"))
+    leave = grouped.join(first, "root").where("n > 1 OR who <> first").select(
+        F.col("who.row").alias(key), F.col("who.check").alias(check), (F.col("who") == F.col("first")).alias("one"))
+    leave = stored(leave, "simhash-left-out")
+    repeated = keyed.join(leave.where("one").drop("one"), [key, check], "left_semi")
+    return keyed.join(leave.drop("one"), [key, check], "left_anti").select(*columns).union(
+        repeated.dropDuplicates([key, check]).select(*columns))
 
 
 def simhash_query(spark: SparkSession, data_dir: str) -> DataFrame:
