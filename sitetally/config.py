@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Activity timestamps are wall-clock times in UTC.
 SESSION_TIME_ZONE = "UTC"
@@ -23,15 +23,16 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and written tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none is one set, under the warehouse folder, which is shared storage on a
-    cluster just like the checkpoint folder.
+    Uses the cluster's ``spark.checkpoint.dir``.  Only a session on one machine
+    may do without: it gets a folder under the warehouse folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         sc_dir = spark.sparkContext.getCheckpointDir()
         if sc_dir:
             return sc_dir.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         conf_dir = warehouse.rstrip("/") + "/_sitetally_checkpoints"
         spark.conf.set("spark.checkpoint.dir", conf_dir)
@@ -43,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_store(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage of a table that is read more than once: a lost executor
+    then costs a reread, and each reader scans only the columns it needs.
+    """
+    path = fresh_store(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -49,7 +49,7 @@ def org_domain(host: Column, packed_keeps_suffix: bool = False) -> Column:
         ((F.length(last) == 2) & (((F.length(second) == 2) & (second != NOT_SECOND_LEVEL))
                                   | second.isin(*GENERIC_SECOND_LEVEL)))
         | ((last == "mil") & second.isin(*MILITARY_SECOND_LEVEL)))
-    keep_four = (n >= 4) & (last == "us") & third.isin(*US_FOURTH_LEVEL)
+    keep_four = F.coalesce((last == "us") & third.isin(*US_FOURTH_LEVEL), F.lit(False))
     keep = F.when(keep_four, 4).when(keep_three, 3).otherwise(2)
     start = F.greatest(n - keep + 1, F.lit(1))
     kept = F.array_join(F.slice(labels, start, keep), ".")

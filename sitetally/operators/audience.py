@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.common import bounded_broadcast
 from sitetally.operators.windows import windowed_distinct, windowed_distinct_counts, with_keys
 
 COLIDS = list(range(1, 12))
@@ -31,7 +30,6 @@ EDUCATION_ORGTYPES = ["university", "universityundergraduate", "universitygradua
 CLASS_COLUMNS = {1: 8, 2: 9, 3: 10, 6: 11}
 NOT_ORG_CLASSES = [0, 4]
 LOOPBACK = "127.0.0.1"
-MAX_REFERENCE_ROWS = 100_000
 
 RESIDENCE_FLAGS = ["c2", "c3", "c4", "c5", "c6"]
 ORG_FLAGS = ["c7", "c8", "c9", "c10", "c11"]
@@ -56,8 +54,7 @@ def _coalesce_flags(df: DataFrame) -> DataFrame:
 def account_flags(df: DataFrame, continents: DataFrame, country_col: str = "countryresident",
                   org_col: str = "orgtype") -> DataFrame:
     """Add bucket flags c2-c11 from a residence country and an org type."""
-    cont = bounded_broadcast(continents.select(F.col("country").alias("_cc"), "continent")
-                             .dropDuplicates(["_cc"]), MAX_REFERENCE_ROWS, "continents")
+    cont = continents.groupBy(F.col("country").alias("_cc")).agg(F.min("continent").alias("continent"))
     country = F.upper(F.trim(F.col(country_col)))
     org = F.lower(F.trim(F.col(org_col)))
     with_cont = df.withColumn("_country", country).join(
@@ -84,11 +81,9 @@ def address_flags(df: DataFrame, continents: DataFrame, classes: DataFrame,
     Column 7 of address rows is a sum over classes, so it is derived from
     ``_class`` at count time rather than flagged here.
     """
-    cont = bounded_broadcast(continents.select(F.col("country").alias("_cc"), "continent")
-                             .dropDuplicates(["_cc"]), MAX_REFERENCE_ROWS, "continents")
-    cls = bounded_broadcast(classes.select(F.col("domain").alias("_dom"), F.col("class").alias("_class"))
-                            .where(F.col("_class").isNotNull()).distinct(),
-                            MAX_REFERENCE_ROWS, "domain classes")
+    cont = continents.groupBy(F.col("country").alias("_cc")).agg(F.min("continent").alias("continent"))
+    cls = classes.select(F.col("domain").alias("_dom"), F.col("class").alias("_class")).where(
+        F.col("_class").isNotNull()).distinct()
     country = F.upper(F.trim(F.col(country_col)))
     joined = (df.withColumn("_country", country)
               .join(cont, F.col("_country") == F.col("_cc"), "left")
@@ -131,14 +126,6 @@ def account_cells_from_counts(counts: DataFrame, windows: DataFrame) -> DataFram
     return _cells(counts, windows, {1: F.col("n"), **{int(f[1:]): F.col(f) for f in FLAGS}})
 
 
-def account_cells(ids_in_windows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Cells from distinct (anchor, period, identity) rows carrying flags c2-c11."""
-    sums = {f: F.sum(F.col(f).cast("int")) for f in FLAGS}
-    counts = ids_in_windows.groupBy("anchor", "period").agg(
-        F.count(F.lit(1)).alias("c1"), *[v.alias(k) for k, v in sums.items()])
-    return _cells(counts, windows, {1: F.col("c1"), **{int(f[1:]): F.col(f) for f in FLAGS}})
-
-
 def address_cells(visitors_in_windows: DataFrame, windows: DataFrame) -> DataFrame:
     """Cells from distinct (anchor, period, ip, host, _class) rows with c2-c6, c8-c11.
 
@@ -172,7 +159,8 @@ def registered_users(logins: DataFrame, profiles: DataFrame, continents: DataFra
                      windows: DataFrame) -> DataFrame:
     """Row 6: distinct logged-in users per window, split by profile buckets."""
     prof = account_flags(profiles.select(F.col("username").alias("user"), "countryresident",
-                                         "orgtype"), continents).dropDuplicates(["user"])
+                                         "orgtype"), continents).groupBy("user").agg(
+        *[F.bool_or(f).alias(f) for f in FLAGS])
     counts = windowed_distinct_counts(logins.select("user", "ts"), windows, "ts", ["user"],
                                       FLAGS, static=prof.select("user", *FLAGS))
     return account_cells_from_counts(counts, windows)
@@ -269,21 +257,30 @@ def _linked_users(sessions_in_windows: DataFrame, logins: DataFrame, windows: Da
     """Registered users whose login addresses (at any time) match the sessions' addresses.
 
     Columns 1-6 follow the sessions' country buckets; 7-11 their domain class.
+    Users who logged in from the server itself are registered users whose own
+    address is unknown; they count in each of columns 1-6 of every window.  They
+    are counted once and added, not paired with the windows.
     """
-    user_ips = logins.select("ip", "user").distinct()
+    local = logins.where(F.col("ip") == LOOPBACK).select("user").distinct()
+    user_ips = logins.select("ip", "user").distinct().join(
+        local.withColumn("_local", F.lit(True)), "user", "left")
     per_ip = sessions_in_windows.groupBy("anchor", "period", "ip", "_class").agg(
         *[F.max(F.col(f).cast("int")).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
     linked = per_ip.join(user_ips, "ip", "inner")
-    per_user = linked.groupBy("anchor", "period", "user").agg(
+    away = F.col("_local").isNull()
+    per_user = linked.withColumns({f: F.when(away, F.col(f)) for f in RESIDENCE_FLAGS}).groupBy("anchor", "period", "user").agg(
+        F.max(away.cast("int")).alias("c1"),
         *[F.max(f).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
     counts = per_user.groupBy("anchor", "period").agg(
-        F.count(F.lit(1)).alias("c1"), *[F.sum(f).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
+        F.sum("c1").alias("c1"), *[F.sum(f).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
     org = (linked.where(F.col("_class").isNotNull() & ~F.col("_class").isin(*NOT_ORG_CLASSES))
            .select("anchor", "period", "_class", "user").distinct()
            .groupBy("anchor", "period").agg(F.count(F.lit(1)).alias("c7")))
     counts = counts.join(org, ["anchor", "period"], "full")
-    return _cells(counts, windows, {1: F.col("c1"), 7: F.col("c7"),
+    cells = _cells(counts, windows, {1: F.col("c1"), 7: F.col("c7"),
                                     **{int(f[1:]): F.col(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]}})
+    return cells.withColumn("value", F.col("value") + F.when(
+        F.col("colid") <= 6, local.agg(F.count(F.lit(1))).scalar()).otherwise(0))
 
 
 def interactive_users(sessions: DataFrame, logins: DataFrame, login_ips: DataFrame,

@@ -111,7 +111,7 @@ def audit_coverage_gaps(covered_days: DataFrame, min_days: int = GAP_MIN_DAYS) -
 
 def audit_hit_totals(period_cells: DataFrame, daily: DataFrame, hits: DataFrame,
                      low: float = 0.1, high: float = 10.0) -> DataFrame:
-    """Per month: stored month-hit cell vs the sum of daily counts, and daily totals per hit row.
+    """Months whose published hit cell differs from the daily counts, or whose ratio is implausible.
 
     ``mismatch`` flags a stored cell differing from the recomputed sum;
     ``implausible`` flags a ratio of daily totals to hit rows outside
@@ -128,7 +128,8 @@ def audit_hit_totals(period_cells: DataFrame, daily: DataFrame, hits: DataFrame,
         "month", "stored", "recomputed", "hit_rows", ratio.cast("double").alias("ratio"),
         (~F.coalesce(F.col("stored").eqNullSafe(F.col("recomputed")), F.lit(False)))
         .alias("mismatch"),
-        F.coalesce((ratio < low) | (ratio > high), F.lit(True)).alias("implausible"))
+        F.coalesce((ratio < low) | (ratio > high), F.lit(True)).alias("implausible")).where(
+        "mismatch OR implausible")
 
 
 def audit_provenance(rows: DataFrame, ledger: DataFrame, ledger_events: DataFrame, target: str,
@@ -139,7 +140,12 @@ def audit_provenance(rows: DataFrame, ledger: DataFrame, ledger_events: DataFram
     unrecorded = stored.join(led, "source_file", "left_anti").select(
         F.lit(target).alias("target"), "source_file", F.lit("no_ledger_entry").alias("finding"),
         F.lit(None).cast("long").alias("ledger_rows"), "stored_rows")
-    claims = (ledger_events.where((F.col("target") == target) & (F.col("state") == "loaded"))
+    # A file loaded anew after it was retracted is claimed once.
+    events = ledger_events.where(F.col("target") == target)
+    retracted = events.where(F.col("state") == "retracted").groupBy("source_file").agg(
+        F.max("loaded_at").alias("_retracted_at"))
+    claims = (events.where(F.col("state") == "loaded").join(retracted, "source_file", "left")
+              .where(F.col("_retracted_at").isNull() | (F.col("loaded_at") > F.col("_retracted_at")))
               .groupBy("source_file").agg(F.count(F.lit(1)).alias("_n")))
     live = ledger.where(F.col("target") == target).select("source_file")
     twice = claims.join(live, "source_file", "left_semi").where(F.col("_n") > 1).select(
@@ -165,14 +171,15 @@ def audit_orphan_sessions(hits: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def audit_report_coverage(cells: DataFrame, anchors: DataFrame, launches_by_month: DataFrame,
                           periods: tuple[int, ...]) -> DataFrame:
-    """Findings per (report, anchor): report missing, periods missing.
+    """Findings per (report, anchor): report missing or all zero, periods missing.
 
     An empty simulation report is fine for a month without launches.
     """
     expected = anchors.select("anchor", F.explode(F.array(
         *[F.lit(r) for r in ("user", "simulation", "misc")])).alias("report"))
     present = cells.groupBy("report", "anchor").agg(
-        F.collect_set("period").alias("_periods"), F.count(F.lit(1)).alias("_cells"))
+        F.collect_set("period").alias("_periods"),
+        F.nullif(F.count_if((F.col("value") != 0) | F.col("value_text").isNotNull()), F.lit(0)).alias("_cells"))
     joined = expected.join(present, ["report", "anchor"], "left").join(
         launches_by_month.select(F.col("month").alias("anchor"), "launches"), "anchor", "left")
     want = F.array(*[F.lit(p) for p in periods])

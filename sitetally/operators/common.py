@@ -1,4 +1,4 @@
-"""Shared helpers: size-checked broadcasts and small configuration lists."""
+"""Small helpers shared by the operators."""
 
 from __future__ import annotations
 
@@ -6,42 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class ListTooLarge(ValueError):
-    """A configuration list exceeded the size it is allowed to be broadcast at."""
+def list_column(df: DataFrame, value: Column) -> Column:
+    """A reference list as one array value, computed once as a scalar subquery.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after checking it has at most ``max_rows`` rows.
-
-    Used for rule and reference lists that every task needs whole (theta
-    joins, lookups).  A list over the bound is a configuration error and is
-    reported rather than silently shipped to every executor.
-    """
-    n = df.count()
-    if n > max_rows:
-        raise ListTooLarge(f"{what}: {n} rows exceeds the broadcast bound of {max_rows}")
-    return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast-hint ``df`` when it has at most ``max_rows`` rows, else leave it.
-
-    For derived tables whose size is not known up front; above the bound the
-    join stays a shuffle join (adaptive execution may still pick broadcast).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def list_column(df: DataFrame, value: Column, max_rows: int, what: str) -> Column:
-    """A small list as one array value, computed once as a scalar subquery.
-
-    The subquery runs once per query and its result is shipped with the
-    tasks, so per-row tests against the list (substring rules, extensions)
-    stay inside generated code without a join.  The list size is checked.
+    For lists that people keep by hand (exclusion rules) or that the calendar
+    bounds (reporting windows), whose size does not follow the data.  The value
+    is shipped with the tasks, so per-row tests against the list stay inside
+    generated code without a join.
     """
-    n = df.count()
-    if n > max_rows:
-        raise ListTooLarge(f"{what}: {n} rows exceeds the bound of {max_rows}")
     return df.agg(F.collect_list(value).alias("_list")).scalar()
 
 

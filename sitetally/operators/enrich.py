@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions.hosts import org_domain
-from sitetally.functions.parsing import is_dotted_ipv4
+from sitetally.functions.parsing import ipv4_to_long
 from sitetally.operators.common import definitely
 
 GEO_AS_OF = "2025-07-01"
@@ -43,7 +43,7 @@ def enrich_hosts_geo(requests: DataFrame, lookups: DataFrame, as_of: str = GEO_A
         out = out.withColumn("domain", org_domain(F.col("host")))
     out = out.withColumn(
         "ipcountry",
-        F.when(is_dotted_ipv4(F.col("ip")), F.coalesce(F.col("_country"), F.lit("")))
+        F.when(ipv4_to_long(F.col("ip")).isNotNull(), F.coalesce(F.col("_country"), F.lit("")))
          .otherwise(F.lit("")))
     return out.drop("_ip", "_host", "_country")
 
@@ -59,17 +59,6 @@ def fill_geo_country(requests: DataFrame, lookups: DataFrame, as_of: str = GEO_A
     return enrich_hosts_geo(requests, lookups, as_of, ttl_days, with_domain=False).drop("host")
 
 
-def fill_domain(df: DataFrame, packed_keeps_suffix: bool = False) -> DataFrame:
-    """Fill a NULL, '' or '?' domain from the host, when the host is set."""
-    has_host = F.coalesce(F.col("host") != "", F.lit(False))
-    missing = F.coalesce(F.col("domain").isin("", "?"), F.lit(True)) if "domain" in df.columns \
-        else F.lit(True)
-    current = F.col("domain") if "domain" in df.columns else F.lit(None).cast("string")
-    return df.withColumn("domain", F.when(has_host & missing,
-                                          org_domain(F.col("host"), packed_keeps_suffix))
-                         .otherwise(current))
-
-
 def merge_geo_cache(cache: DataFrame, answers: DataFrame) -> DataFrame:
     """Upsert new geolocation answers by address, newest wins, ties to the new answer.
 
@@ -91,8 +80,23 @@ def unresolved_ips(enriched: DataFrame) -> DataFrame:
     host = enriched.where(F.col("host") == "?").select(F.lit("host").alias("what"), "ip")
     country = enriched.where(F.col("ipcountry") == "").select(F.lit("country").alias("what"), "ip")
     counts = host.unionByName(country).groupBy("what", "ip").agg(F.count(F.lit(1)).alias("hits"))
-    w = Window.partitionBy("what").orderBy(F.col("hits").desc(), F.col("ip").asc())
-    return counts.withColumn("rank", F.row_number().over(w))
+    # Rank within (what, hits) and add the addresses with more hits, so that no
+    # single task has to order all addresses.
+    ties = counts.groupBy("what", "hits").agg(F.count(F.lit(1)).alias("n"))
+    busier = Window.partitionBy("what").orderBy(F.col("hits").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ahead = ties.select("what", "hits", F.coalesce(F.sum("n").over(busier), F.lit(0)).alias("_ahead"))
+    among = Window.partitionBy("what", "hits", "_block").orderBy("ip")
+    blocks = counts.withColumn("_block", F.substring("ip", 1, 4))
+    sizes = blocks.groupBy("what", "hits", "_block").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("what", "hits").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("what", "hits", "_block", F.coalesce(
+        F.sum("n").over(before), F.lit(0)).alias("_before"))
+    return (blocks.withColumn("_rank", F.row_number().over(among))
+            .join(offsets, ["what", "hits", "_block"]).join(ahead, ["what", "hits"])
+            .select("what", "ip", "hits", (F.col("_ahead") + F.col("_before") + F.col("_rank"))
+                    .cast("int").alias("rank")))
 
 
 # -- profile details ------------------------------------------------------------------
@@ -131,6 +135,3 @@ def fill_user_info(df: DataFrame, profiles: DataFrame, attrs: DataFrame,
             F.coalesce(F.col(pc), F.lit(""))))
     return joined.drop("_username", *p.values())
 
-
-def blank_or(col: Column, *values: str) -> Column:
-    return F.coalesce(col.isin("", *values), F.lit(True))

@@ -45,7 +45,7 @@ def presence_domains(active: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def _bot_domains(rules: DataFrame):
     dom = rules.where(F.col("kind") == "domain").select(F.lower("rule").alias("r")).distinct()
-    return list_column(dom, F.col("r"), 10_000, "domain rules")
+    return list_column(dom, F.col("r"))
 
 
 def presence_counts(active: DataFrame, lookups: DataFrame, rules: DataFrame) -> DataFrame:
@@ -63,8 +63,9 @@ def presence_counts(active: DataFrame, lookups: DataFrame, rules: DataFrame) ->
 def presence_markers(active: DataFrame, lookups: DataFrame, rules: DataFrame) -> DataFrame:
     """One marker per coordinate pair: place name, per-domain visitor lines, bot flag.
 
-    A line reads '<domain>: <users> users, <guests> guests'; lines are sorted
-    by domain and joined with '; '.
+    A line reads '<domain>: <users> users, <guests> guests, <bots> bots'; lines
+    are sorted by domain and joined with '; '.  The place is that of one lookup
+    answer, the last in order where answers for the coordinates differ.
     """
     located = locate(active, lookups).where(F.col("latitude").isNotNull())
     located = located.withColumn("domain", visitor_domain()).withColumn(
@@ -73,17 +74,17 @@ def presence_markers(active: DataFrame, lookups: DataFrame, rules: DataFrame) ->
     per_domain = located.groupBy("latitude", "longitude", "domain").agg(
         F.count_distinct(F.when(F.col("guest") == 0, F.col("username"))).alias("users"),
         F.count_distinct(F.when(F.col("guest") == 1, F.col("ip"))).alias("guests"),
+        F.count_distinct(F.when((F.col("guest") == 1) & F.col("_bot"), F.col("ip"))).alias("bots"),
         F.max(F.col("_bot").cast("int")).alias("bot"),
-        F.first("city", ignorenulls=True).alias("city"),
-        F.first("region", ignorenulls=True).alias("region"),
-        F.first("country_short", ignorenulls=True).alias("country_short"))
-    line = F.format_string("%s: %d users, %d guests", F.col("domain"), F.col("users"), F.col("guests"))
+        F.max(F.struct("city", "region", "country_short")).alias("place"))
+    line = F.format_string("%s: %d users, %d guests, %d bots", "domain", "users", "guests", "bots")
     return per_domain.groupBy("latitude", "longitude").agg(
-        F.concat_ws(", ", F.first("city", ignorenulls=True), F.first("region", ignorenulls=True),
-                    F.first("country_short", ignorenulls=True)).alias("place"),
+        F.max("place").alias("_p"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("domain", line.alias("l")))),
                                  lambda s: s["l"]), "; ").alias("info"),
-        F.max("bot").alias("bot"))
+        F.max("bot").alias("bot")).select(
+        "latitude", "longitude", F.concat_ws(", ", "_p.city", "_p.region", "_p.country_short")
+        .alias("place"), "info", "bot")
 
 
 def export_markers_xml(markers: DataFrame, path: str) -> None:

@@ -92,8 +92,8 @@ def simulation_cpu(tool_sessions: DataFrame, jobs: DataFrame, metered_names: Dat
     """Row 3: CPU of ordinary tool sessions plus job CPU of job-metered tools."""
     names = metered_names.select(F.lower("name").alias("_app")).distinct()
     ts = tool_sessions.withColumn("_app", F.lower("appname"))
-    ordinary = ts.join(F.broadcast(names), "_app", "left_anti").select("start", "cputime")
-    metered = (ts.join(F.broadcast(names), "_app", "left_semi")
+    ordinary = ts.join(names, "_app", "left_anti").select("start", "cputime")
+    metered = (ts.join(names, "_app", "left_semi")
                .where(~is_test_account(F.col("username")))
                .select("sessnum", "start"))
     job_cpu = (jobs.where((F.col("job") > 0) & (F.col("event") != "[waiting]"))

@@ -16,7 +16,6 @@ from sitetally.operators.common import list_column
 from sitetally.operators.windows import for_every_window, windowed_distinct_counts
 
 TOOL_TYPE = 7
-MAX_DEPTH = 1000
 
 
 def resource_closure(resources: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
@@ -28,11 +27,7 @@ def resource_closure(resources: DataFrame, edges: DataFrame, checkpoint: bool =
                          F.col("child_id").alias("child")).distinct()
     reached = roots.distinct()
     frontier = reached
-    depth = 0
     while True:
-        depth += 1
-        if depth > MAX_DEPTH:
-            raise RuntimeError(f"resource links deeper than {MAX_DEPTH} levels")
         step = (frontier.join(links, "member_id", "inner")
                 .select("root_id", F.col("child").alias("member_id")).distinct()
                 .join(reached, ["root_id", "member_id"], "left_anti"))
@@ -96,7 +91,7 @@ def match_resource_hits(hits: DataFrame, patterns: DataFrame) -> DataFrame:
     urls = hits.select("url").distinct()
     # Candidate prefixes: each distinct URL cut at every distinct pattern length.
     lengths = list_column(prefix.select(F.length("_prefix").alias("n")).distinct(),
-                          F.col("n"), 100_000, "prefix pattern lengths")
+                          F.col("n"))
     cuts = (urls.withColumn("_n", F.explode(lengths))
             .where(F.col("_n") <= F.length("url"))
             .select("url", F.substring("url", 1, F.col("_n")).alias("_prefix")))

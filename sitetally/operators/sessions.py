@@ -71,7 +71,7 @@ def _first_set(col: str) -> Column:
 
 def build_sessions(visits: DataFrame) -> DataFrame:
     """One row per visit: start, whole-second duration, first set address fields, events."""
-    return visits.groupBy("session_id").agg(
+    return visits.groupBy("visitor", "visit_start", "session_id").agg(
         _first_set("ip").alias("ip"),
         _first_set("host").alias("host"),
         _first_set("domain").alias("domain"),
@@ -80,7 +80,7 @@ def build_sessions(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("webevents"),
         F.lit(0).cast("long").alias("jobs"),
         _first_set("ipcountry").alias("ipcountry"),
-    )
+    ).drop("visitor", "visit_start")
 
 
 def _bucketed_sessions(sessions: DataFrame, key: str, tail: int, bucket_seconds: int) -> DataFrame:
@@ -150,8 +150,8 @@ def purge_condition(domain_rules: Column, host_rules: Column) -> Column:
 def bot_host_rules(rules: DataFrame) -> tuple[Column, Column]:
     dom = rules.where(F.col("kind") == "domain").select(F.lower("rule").alias("r")).distinct()
     host = rules.where(F.col("kind") == "host").select(F.lower("rule").alias("r")).distinct()
-    return (list_column(dom, F.col("r"), 10_000, "domain rules"),
-            list_column(host, F.col("r"), 10_000, "host rules"))
+    return (list_column(dom, F.col("r")),
+            list_column(host, F.col("r")))
 
 
 def flag_bot_sessions(sessions: DataFrame, rules: DataFrame) -> DataFrame:

@@ -28,10 +28,6 @@ def expand_tool_aliases(resources: DataFrame, versions: DataFrame) -> DataFrame:
             .unionByName(inst.join(tools, "tool", "left_semi")).distinct())
 
 
-def tool_names(aliases: DataFrame, tool: str) -> DataFrame:
-    return aliases.where(F.col("tool") == tool.lower()).select("name")
-
-
 # -- launches from jobs ----------------------------------------------------------------
 
 def session_jobs(jobs: DataFrame, tool_sessions: DataFrame, keep_waiting: bool) -> DataFrame:
@@ -102,7 +98,7 @@ def tool_sessions_of(tool_sessions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Tool sessions tagged with the tool whose name matches the appname (ignoring case)."""
     names = aliases.select("tool", F.lower("name").alias("_app")).distinct()
     return (tool_sessions.withColumn("_app", F.lower("appname"))
-            .join(F.broadcast(names), "_app", "inner").drop("_app"))
+            .join(names, "_app", "inner").drop("_app"))
 
 
 def tool_stats(tool_sessions: DataFrame, jobs: DataFrame, aliases: DataFrame,
@@ -212,7 +208,7 @@ def tool_top_countries(synced: DataFrame, countries: DataFrame, tools: DataFrame
     sess = tool_sessions_of(synced.withColumnRenamed("user", "username"), tools)
     ranked = ranked_values(sess.withColumn("_code", F.upper(F.trim("ipcountry"))), windows,
                            "_code", TOP_N, True, totals)
-    names = F.broadcast(countries.select(F.col("code").alias("_cc"), "name")
+    names = (countries.select(F.col("code").alias("_cc"), "name")
                         .dropDuplicates(["_cc"]))
     named = ranked.join(names, ranked["label"] == F.col("_cc"), "left")
     label = F.when(F.col("rank") == 0, F.col("label")).otherwise(

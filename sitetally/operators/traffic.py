@@ -39,16 +39,12 @@ def filter_successful(requests: DataFrame) -> DataFrame:
 
 # -- exclusion rules ----------------------------------------------------------------
 
-# Rules are a small, fixed configuration list; more than this many is a setup error.
-MAX_RULES = 10_000
-
-
 def exclusion_list(rules: DataFrame) -> Column:
     """The ip, useragent and url rules, lower-cased, as one array value."""
     picked = (rules.where(F.col("kind").isin("ip", "useragent", "url")
                           & (F.coalesce(F.col("rule"), F.lit("")) != ""))
               .select(F.lower("rule").alias("rule"), "kind").distinct())
-    return list_column(picked, F.struct("kind", "rule"), MAX_RULES, "exclusion rules")
+    return list_column(picked, F.struct("kind", "rule"))
 
 
 def excluded(ip: Column, agent: Column, url: Column, rule_list: Column) -> Column:
@@ -113,6 +109,22 @@ def drop_known_bot_agents(requests: DataFrame, bot_agents: DataFrame) -> DataFra
     return requests.join(bots, "agent", "left_anti").select(*requests.columns)
 
 
+def bot_by_name(agent: Column) -> Column:
+    """True when the agent's own text marks it as a bot, whether or not it is listed."""
+    return looks_like_bot(agent) & ~never_bot(agent)
+
+
+def drop_bots(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop rows whose agent is a listed bot or reads like one.
+
+    Same rows as dropping all of ``identify_bot_agents``, but the agent's text
+    is tested in place, so the requests are read once and only the short list
+    of known bots is joined.
+    """
+    named = requests.where(~bot_by_name(F.col("agent")))
+    return drop_known_bot_agents(named, known.where(~never_bot(F.col("useragent"))))
+
+
 # -- non-content paths ---------------------------------------------------------------
 
 # Style, script, image and font suffixes, optionally with a name=value query.
@@ -120,9 +132,9 @@ ASSET_SUFFIXES = ["css", "js", "gif", "jpeg", "jpg", "png", "ps", "ico", "svg",
                   "ttf", "woff", "eot"]
 _ASSET_RE = r"(?i)\.(" + "|".join(ASSET_SUFFIXES) + r")(\?.*=.*)?$"
 # Template, admin, WebDAV, API and cron paths, SVN browsing, robots and mail archives.
-_NON_CONTENT_PATH_RE = (r"(?i)^((/app)*/templates/|/administrator/|/webdav/|/api/|/cron/tick/"
+_NON_CONTENT_PATH_RE = (r"(?i)^((/app)?/templates/|/administrator/|/webdav/|/api/|/cron/tick/"
                         r"|/cron/tick$|/robots\.txt([?#].*)?$|/pipermail/)")
-_SVN_RE = r"(?i)/projects/.+?/svn/!svn/"
+_SVN_RE = r"(?i)/projects/[^/]+/svn/!svn/"
 _RESOURCES_RE = r"(?i)^/resources/"
 
 
@@ -217,30 +229,36 @@ def catalog_extensions(resources: DataFrame) -> DataFrame:
 def flag_catalog_downloads(hits: DataFrame, resources: DataFrame) -> DataFrame:
     """Older rule: a /resources/ or /site/resources/ URL holding '.<catalog extension>'.
 
-    The distinct extension list is small and is tested per row from one
-    array value, without a join.
+    An extension has no dot, so it can only stand at the start of what follows
+    a dot in the URL.  Those starts, no longer than the longest extension, are
+    listed for each distinct URL and joined with the catalog's extensions.
     """
-    exts = list_column(catalog_extensions(resources), F.col("ext"), MAX_RULES, "extensions")
+    exts = catalog_extensions(resources)
+    longest = exts.agg(F.max(F.length("ext"))).scalar()
     lowered = F.lower(F.col("url"))
     under = lowered.startswith("/resources/") | lowered.startswith("/site/resources/")
-    return (hits.withColumn("_exts", exts)
-            .withColumn("dnload", _definitely(under & F.exists(
-                "_exts", lambda e: lowered.contains(F.concat(F.lit("."), e)))))
-            .drop("_exts"))
+    after_dots = hits.where(under).select("url").distinct().select(
+        "url", F.explode(F.slice(F.split(lowered, r"\."), 2, 1 << 30)).alias("_part"))
+    starts = after_dots.withColumn("_longest", longest).select("url", F.explode(F.transform(
+        F.sequence(F.lit(0), F.least(F.length("_part"), F.col("_longest"))),
+        lambda n: F.substring(F.col("_part"), F.lit(1), n))).alias("ext"))
+    found = starts.join(exts, "ext").select("url").distinct().withColumn("_found", F.lit(True))
+    return (hits.join(found, "url", "left").withColumn("dnload", _definitely(F.col("_found")))
+            .select(*[c for c in hits.columns if c != "dnload"], "dnload"))
 
 
 # -- drop reasons -----------------------------------------------------------------------
 
 def import_drop_reasons(requests: DataFrame, rules: DataFrame, bot_agents: DataFrame) -> DataFrame:
     """Rows per first dropping filter, in import order, plus 'kept'."""
-    bots = (bot_agents.select(F.col("useragent").alias("agent"))
-            .where(~F.col("agent").isin("", "-")).distinct()
+    bots = (bot_agents.where(~never_bot(F.col("useragent")))
+            .select(F.col("useragent").alias("agent")).distinct()
             .withColumn("_bot", F.lit(True)))
     flagged = (requests.withColumn("_rules", exclusion_list(rules))
                .join(bots, "agent", "left"))
     reason = (F.when(unsuccessful(F.col("status"), F.col("bytes"), F.col("method")), "unsuccessful")
               .when(excluded(F.col("ip"), F.col("agent"), F.col("url"), F.col("_rules")), "excluded")
-              .when(_definitely(F.col("_bot")), "bot_agent")
+              .when(_definitely(F.col("_bot")) | bot_by_name(F.col("agent")), "bot_agent")
               .when(non_content(F.col("url")), "non_content")
               .when(referrer_spam(F.col("url"), F.col("referrer")), "referrer_spam")
               .when(archive_crawl(F.col("url"), F.col("referrer"), F.col("ts")), "archive_crawl")

@@ -6,9 +6,9 @@ year to date from 1 October (13), rolling twelve months (12) and all time
 from 1995-01-01 (14).
 
 Overlapping windows make distinct counts impossible to add up from months,
-so facts are tagged with each window that holds them.  The tagging is an
-equi-join on month against a small (anchor, period, month) table, which is
-broadcast; its size is bounded by anchors x periods x months.
+so identities are counted by the first month in which a window's group sees
+them, and only rolling windows repeat facts.  Windows are joined by month; their
+table grows with the calendar, not with the data.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.operators.common import list_column
+
 PERIODS = (1, 3, 0, 13, 12, 14)
 ALL_TIME_START = "1995-01-01"
-# The (anchor, period, month) table is broadcast; past this many rows it is not.
-MAX_WINDOW_MONTHS = 5_000_000
 
 
 def window_start(anchor: Column, period: int) -> Column:
@@ -71,36 +71,13 @@ def window_months(windows: DataFrame, first_month: Column | None = None) -> Data
                              F.expr("interval 1 month"))).alias("month"))
 
 
-def tag_windows(facts: DataFrame, windows: DataFrame, ts_col: str,
-                open_start: bool = True, day_grain: bool = False) -> DataFrame:
-    """Pair each fact with every window holding it.
-
-    Windows are half-open [start, stop) on ``ts_col``; with ``open_start`` an
-    event exactly at the window's start instant is left out (start < ts).
-    Facts are matched on their month by equality against the broadcast
-    window-month table, then the start bound is checked.
-    """
-    wm = window_months(windows).select("anchor", "period", "start", "month")
-    wm = F.broadcast(wm)
-    month = F.trunc(F.col(ts_col), "month")
-    tagged = facts.withColumn("_month", month).join(
-        wm, F.col("_month") == wm["month"], "inner").drop("_month", "month")
-    if open_start:
-        start_ts = F.col("start").cast("timestamp")
-        value = F.col(ts_col).cast("timestamp") if day_grain else F.col(ts_col)
-        tagged = tagged.where(value > start_ts)
-    return tagged.drop("start")
-
-
-def for_every_window(df: DataFrame, windows: DataFrame, max_windows: int = 100_000) -> DataFrame:
+def for_every_window(df: DataFrame, windows: DataFrame) -> DataFrame:
     """Repeat each row of ``df`` once per (anchor, period) window.
 
-    The window list is small and bounded (anchors x six periods); it is
+    The window list has one entry per calendar month and period; it is
     computed once as a list value and exploded per row.
     """
-    from sitetally.operators.common import list_column
-    wl = list_column(windows.select("anchor", "period"), F.struct("anchor", "period"),
-                     max_windows, "reporting windows")
+    wl = list_column(windows.select("anchor", "period"), F.struct("anchor", "period"))
     return (df.withColumn("_w", wl).select(*df.columns, F.explode("_w").alias("_w"))
             .select(*df.columns, "_w.anchor", "_w.period"))
 
@@ -124,7 +101,7 @@ def windowed_distinct(facts: DataFrame, windows: DataFrame, ts_col: str, ids: li
         *ids, *flags, month.alias("_month"),
         (F.col(ts_col).cast("timestamp") == month.cast("timestamp")).alias("_at_start")
     ).distinct()
-    wm = F.broadcast(window_months(windows).select("anchor", "period", "start", "month"))
+    wm = window_months(windows).select("anchor", "period", "start", "month")
     tagged = reduced.join(wm, reduced["_month"] == wm["month"], "inner")
     if open_start:
         tagged = tagged.where(~(F.col("_at_start") & (F.col("month") == F.col("start"))))
@@ -176,7 +153,8 @@ def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str,
                                 window_start(F.col("_month"), p).alias("_gs"))
                        for p in FIXED_START_PERIODS])
     per_group = reduced.select("*", F.explode(groups).alias("_g")).select(
-        *keys, *ids, *flags, "_month", "_at_start", "_g.period", "_g._gs")
+        *keys, *ids, *flags, "_month", "_at_start", "_g.period", "_g._gs").where(
+        F.col("_month") >= F.col("_gs"))
     if open_start:
         per_group = per_group.where(~(F.col("_at_start") & (F.col("_month") == F.col("_gs"))))
     firsts = per_group.groupBy("period", "_gs", *keys, *ids).agg(
@@ -187,8 +165,8 @@ def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str,
         .alias("_x")).select("period", "_gs", *keys, "_x.*").where(F.col("_m").isNotNull())
     new_per_month = firsts_long.groupBy("period", "_gs", *keys, "_m", "measure").agg(
         F.count(F.lit(1)).alias("k"))
-    fixed_windows = F.broadcast(windows.where(F.col("period").isin(*FIXED_START_PERIODS))
-                                .select("anchor", F.col("period").alias("_wp"), "start"))
+    fixed_windows = windows.where(F.col("period").isin(*FIXED_START_PERIODS)).select(
+        "anchor", F.col("period").alias("_wp"), "start")
     fixed = (new_per_month.join(
         fixed_windows, (F.col("period") == F.col("_wp"))
         & (F.col("_gs") == F.col("start")) & (F.col("_m") <= F.col("anchor")), "inner")

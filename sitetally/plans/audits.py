@@ -61,9 +61,12 @@ def audit_coverage_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_hit_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hit cells to a fresh store, then check them against daily counts and requests."""
     inputs = ReportInputs(SourceTables(spark, data_dir))
-    cells = R.period_hits(inputs.daily_hits, inputs.windows)
-    return Q.audit_hit_totals(cells, inputs.daily_hits, inputs.hits)
+    hits = inputs.hits
+    store = Store(spark, fresh_store(spark, "hit-totals"))
+    cells = store.publish_slices("hit_cells", R.period_hits(inputs.daily_hits, inputs.windows))
+    return Q.audit_hit_totals(cells, inputs.daily_hits, hits)
 
 
 def audit_provenance_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +109,14 @@ def user_cells(inputs: ReportInputs) -> DataFrame:
     return out
 
 
-def audit_invariants(cells: DataFrame, inputs: ReportInputs) -> DataFrame:
+def audit_invariants(cells: DataFrame, inputs: ReportInputs, profiles: DataFrame,
+                     logins: DataFrame) -> DataFrame:
     """One row per invariant: how many rows or cells violate it.
 
     ``cells`` are stored user-report cells (rowid, colid, anchor, period,
     value); row 1 must equal the sum of rows 6, 7 and 8 in every cell.
+    ``profiles`` is the stored snapshot of confirmed accounts and ``logins``
+    the stored login events.
     """
     by_row = cells.groupBy("anchor", "period", "colid").agg(
         F.sum(F.when(F.col("rowid") == 1, F.col("value"))).alias("total"),
@@ -119,9 +125,9 @@ def audit_invariants(cells: DataFrame, inputs: ReportInputs) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n")))
     flag_null = inputs.hits.where(F.col("dnload").isNull()).agg(F.count(F.lit(1)).alias("n"))
     negative = inputs.sessions.where(F.col("duration") < 0).agg(F.count(F.lit(1)).alias("n"))
-    service = inputs.logins.where(F.col("user").isin(*SERVICE_ACCOUNTS)).agg(F.count(F.lit(1)).alias("n"))
+    service = logins.where(F.col("user").isin(*SERVICE_ACCOUNTS)).agg(F.count(F.lit(1)).alias("n"))
     confirmed = inputs.t.profiles().where(F.col("emailConfirmed") > 0).agg(F.count(F.lit(1)).alias("a"))
-    snapshot = inputs.profiles.agg(F.count(F.lit(1)).alias("b"))
+    snapshot = profiles.agg(F.count(F.lit(1)).alias("b"))
     profiles = confirmed.select(F.abs(F.col("a") - snapshot.scalar()).alias("n"))
     checks = [("total_is_sum_of_parts", row_sum), ("download_flag_set", flag_null),
               ("duration_non_negative", negative), ("no_service_accounts", service),
@@ -138,4 +144,5 @@ def audit_invariants_query(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ReportInputs(SourceTables(spark, data_dir))
     store = Store(spark, fresh_store(spark, "invariants"))
     stored = store.publish_slices("user_cells", user_cells(inputs))
-    return audit_invariants(stored, inputs)
+    profiles = store.replace("profiles", inputs.profiles)
+    return audit_invariants(stored, inputs, profiles, imports.load_auth_logs(inputs.t, store))

@@ -44,10 +44,9 @@ def chosen_requests(t: SourceTables) -> DataFrame:
 
 def keep_requests(requests: DataFrame, t: SourceTables) -> DataFrame:
     """Run the import filter chain and flag downloads."""
-    bots = traffic.identify_bot_agents(requests, t.bot_agents())
     kept = traffic.filter_successful(requests)
     kept = traffic.filter_excluded(kept, t.exclude_rules())
-    kept = traffic.drop_known_bot_agents(kept, bots)
+    kept = traffic.drop_bots(kept, t.bot_agents())
     kept = traffic.filter_non_content(kept)
     kept = traffic.filter_referrer_spam(kept)
     kept = traffic.filter_archive_crawl(kept)
@@ -190,9 +189,7 @@ def flag_catalog_downloads_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def import_drop_reasons_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SourceTables(spark, data_dir)
-    requests = chosen_requests(t)
-    bots = traffic.identify_bot_agents(requests, t.bot_agents())
-    return traffic.import_drop_reasons(requests, t.exclude_rules(), bots)
+    return traffic.import_drop_reasons(chosen_requests(t), t.exclude_rules(), t.bot_agents())
 
 
 def filter_logins_query(spark: SparkSession, data_dir: str) -> DataFrame:

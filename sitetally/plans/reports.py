@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.config import fresh_store, shared_dir
+from sitetally.config import fresh_store, shared_dir, stored
 from sitetally.operators import audience as A
 from sitetally.operators import enrich, reports as R, tools as T
 from sitetally.operators.windows import anchors_between, reporting_windows
@@ -41,12 +41,11 @@ class ReportInputs:
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialize a shared input once per run.
 
-        A reliable checkpoint (under the shared checkpoint folder) keeps the
-        rows for every report and cuts their lineage, so the report plans
-        built on top stay small for the optimizer and a lost executor does
-        not send the whole input chain back to the raw logs.
+        The table is written as Parquet under the shared folder, so each report
+        scans only the columns it needs, plans stay small for the optimizer and
+        a lost executor does not send the whole chain back to the raw logs.
         """
-        return df.checkpoint(eager=True) if self.persist else df
+        return stored(df, "report-input") if self.persist else df
 
     @cached_property
     def hits(self) -> DataFrame:
@@ -54,7 +53,7 @@ class ReportInputs:
 
     @cached_property
     def windows(self) -> DataFrame:
-        return self._keep(reporting_windows(anchors_between(self.hits, "ts")))
+        return self._keep(reporting_windows(anchors_between(self.daily_hits, "day")))
 
     @cached_property
     def logins(self) -> DataFrame:
@@ -99,7 +98,9 @@ class ReportInputs:
 
     @cached_property
     def daily_hits(self) -> DataFrame:
-        return R.daily_hit_counts(self.hits)
+        """Hits per day; taken from the log directly while no report needs the requests."""
+        hits = self.__dict__.get("hits")
+        return self._keep(R.daily_hit_counts(imports.kept_requests(self.t) if hits is None else hits))
 
     # -- reports ---------------------------------------------------------------------------
     def registered_users(self) -> DataFrame:
@@ -182,6 +183,7 @@ class ReportInputs:
             return df.select(F.lit("misc").alias("report"), "rowid", F.lit(1).alias("colid"),
                              "anchor", "period", "value", "value_text", fmt.alias("valfmt"))
 
+        _ = self.hits  # needed below: written first, so that the log is parsed once
         parts = [users_row(self.total_users(), 1), users_row(self.simulation_users(), 2),
                  users_row(self.interactive_users(), 3), users_row(self.download_users(), 4),
                  users_row(self.registered_users(), 6), users_row(self.guest_interactive_users(), 7),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.config import fresh_store
+from sitetally.config import fresh_store, stored
 from sitetally.operators import enrich, sessions as S
 from sitetally.plans.imports import kept_requests
 from sitetally.sources.store import Store
@@ -37,7 +37,7 @@ class UsageResult:
 
 
 def usage_sessions(t: SourceTables, hits: DataFrame | None = None,
-                   materialize: bool = False) -> UsageResult:
+                   materialize: bool = False, launches: DataFrame | None = None) -> UsageResult:
     """Sessions of the enriched hits, with attributed launches and bot hosts removed.
 
     With ``materialize`` the visits and the flagged sessions are written once
@@ -46,12 +46,13 @@ def usage_sessions(t: SourceTables, hits: DataFrame | None = None,
     """
     visits = S.sessionize(enriched_hits(t, hits))
     if materialize:
-        visits = visits.checkpoint(eager=True)
+        visits = stored(visits, "visits")
     built = S.build_sessions(visits)
-    counted, launch_sessions = S.attribute_jobs(built, t.launches())
+    counted, launch_sessions = S.attribute_jobs(
+        built, t.launches() if launches is None else launches)
     flagged = S.flag_bot_sessions(counted, t.exclude_rules())
     if materialize:
-        flagged = flagged.checkpoint(eager=True)
+        flagged = stored(flagged, "sessions")
     kept = flagged.where(~F.col("_bot")).drop("_bot")
     purged_ids = flagged.where(F.col("_bot")).select("session_id")
     kept_hits = visits.join(purged_ids, "session_id", "left_anti")

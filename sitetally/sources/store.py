@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitetally.config import shared_dir
+from sitetally.config import shared_dir, stored
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -110,10 +110,26 @@ class Store:
                 kept = kept.join(drop_files, "source_file", "left_anti")
             # The plan reads the table it overwrites, so its rows are first
             # materialized under the checkpoint folder.
-            combined = kept.select(*cols).unionByName(new_rows).checkpoint(eager=True)
+            combined = stored(kept.select(*cols).unionByName(new_rows), "replaced-days")
         else:
             combined = new_rows
-        _write_slices(combined, self.path(name), ["file_day"])
+        self._write(name, combined, ["file_day"], days)
+
+    def _write(self, name: str, rows: DataFrame, keys: list[str], slices: DataFrame) -> None:
+        """Replace the partitions in ``slices`` with ``rows``; those without a row become empty."""
+        before = None
+        if self.has(name):  # listed now: the write below removes files that a later read would want
+            before = stored(self.read(name).select(*keys).distinct(), "slices")
+        _write_slices(rows, self.path(name), keys)
+        if before is None:
+            return
+        emptied = slices.select(*keys).distinct().join(before, keys, "left_semi").join(
+            rows.select(*keys).distinct(), keys, "left_anti")
+        nothing = self.spark.createDataFrame([], T.StructType(
+            [f for f in rows.schema if f.name not in keys]))
+        for r in emptied.toLocalIterator():  # one entry per emptied day or report window
+            folder = "/".join(f"{k}={r[k]}" for k in keys)
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
 
     def ingest(self, target: str, table: str, files: DataFrame, rows: DataFrame,
                counted: DataFrame | None = None, extra: dict[str, DataFrame] | None = None) -> int:
@@ -127,7 +143,8 @@ class Store:
         """
         done = self.ledger().where(F.col("target") == target).select("source_file")
         todo = files.select("source_file", "file_day").distinct().join(
-            done, "source_file", "left_anti").checkpoint(eager=True)
+            done, "source_file", "left_anti")
+        todo = stored(todo, "new-files")
         n_files = todo.count()
         if n_files == 0:
             return 0
@@ -158,18 +175,16 @@ class Store:
             if self.has(name):
                 remaining = (self.live_rows(name, target).join(days, "file_day", "left_semi")
                              .join(f, "source_file", "left_anti"))
-                if remaining.limit(1).count() > 0:
-                    _write_slices(remaining.checkpoint(eager=True), self.path(name),
-                                  ["file_day"])
+                self._write(name, stored(remaining, "retracted-days"), ["file_day"], days)
         self._append_ledger(loaded.select("source_file", "target", "row_count"), "retracted")
 
     # -- whole-table replacement ---------------------------------------------------------
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return it read back.
 
-        Each version goes to its own folder and a small pointer file names the
-        current one, so readers switch atomically and a failed write leaves the
-        previous version current.
+        Each version goes to its own folder.  Readers take the newest one that
+        was written to its end, so they switch at once, and a write that fails
+        or is cut short leaves the previous version current.
         """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         target = self.path(f"{name}/v={version}")
@@ -179,28 +194,37 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        (self.spark.createDataFrame([(target,)], "current string").coalesce(1)
-         .write.mode("overwrite").json(self.path(f"{name}/_current")))
         return self.spark.read.parquet(target)
 
     def current(self, name: str) -> DataFrame:
-        pointer = self.spark.read.json(self.path(f"{name}/_current")).first()["current"]
-        return self.spark.read.parquet(pointer)
+        complete = self._complete_versions(name)
+        if not complete:
+            raise FileNotFoundError(self.path(name))
+        return self.spark.read.parquet(complete[-1])
 
     def has_current(self, name: str) -> bool:
-        return self.has(f"{name}/_current")
+        return bool(self._complete_versions(name))
+
+    def _complete_versions(self, name: str) -> list[str]:
+        """Folders of the versions that carry the writer's mark of completion, oldest first."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(f"{name}/v=*/_SUCCESS"))
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(str(f.getPath().getParent()) for f in fs.globStatus(pattern) or [])
 
     # -- report slices ---------------------------------------------------------------------
     def publish_slices(self, name: str, report: DataFrame,
-                       keys: tuple[str, str] = ("anchor", "period")) -> DataFrame:
-        """Replace only the (anchor, period) slices present in ``report``.
+                       keys: tuple[str, ...] = ("anchor", "period"),
+                       slices: DataFrame | None = None) -> DataFrame:
+        """Replace only the (anchor, period) slices that were recomputed.
 
-        Slices of the store that ``report`` does not recompute stay as they
-        are; a recomputed slice is replaced whole, even when it became empty
-        (``report`` then carries the slice key with no value rows: pass
-        ``slices`` through ``publish_report_slices`` to clear it).
+        ``slices`` lists them; those for which ``report`` has no row any more
+        are cleared.  Without it they are the slices present in ``report``.
+        All other slices of the store stay as they are.
         """
-        _write_slices(report, self.path(name), list(keys))
+        if slices is None:
+            _write_slices(report, self.path(name), list(keys))
+        else:
+            self._write(name, stored(report, "report-slices"), list(keys), slices)
         # Read with the report's own schema (slice keys last, as Parquet partitions
         # come back), so a store that has never received a row reads as empty.
         schema = T.StructType([f for f in report.schema if f.name not in keys]
