@@ -190,3 +190,39 @@ def audit_report_coverage(cells: DataFrame, anchors: DataFrame, launches_by_mont
     return joined.select("report", "anchor", finding.alias("finding"),
                          F.array_join(F.transform(missing, lambda p: p.cast("string")), ",")
                          .alias("detail")).where(F.col("finding").isNotNull())
+
+
+# -- crawlers that pose as browsers -------------------------------------------------------
+
+HOURLY_LIMIT = 300
+NO_REFERRER_REQUESTS = 100
+NO_REFERRER_SHARE = 0.95
+VERSIONS_BEHIND = 24
+
+
+def find_disguised_bots(hits: DataFrame) -> DataFrame:
+    """Request rate, missing referrers and browser age of every agent, and whether it is suspect.
+
+    An agent is suspect when one network sent over 300 of its requests within
+    an hour, when nearly all of its 100 or more requests lack a referrer, or
+    when its Chrome is over 24 versions older than the newest seen that month.
+    """
+    version = F.regexp_extract("agent", r"Chrome/(\d*)", 1).try_cast("long")
+    rows = hits.where(~F.coalesce(F.col("agent").isin("", "-"), F.lit(True))).select(
+        "agent", "ts", version.alias("version"), F.substring_index("ip", ".", 3).alias("network"),
+        F.coalesce(F.col("referrer").isin("", "-"), F.lit(True)).alias("no_ref"))
+    # One row per agent, network and hour feeds both the peak and the totals.
+    hourly = rows.groupBy("agent", "version", "network", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("no_ref").alias("no_ref"), F.max("ts").alias("last"))
+    agents = hourly.groupBy("agent", "version").agg(
+        F.sum("n").alias("requests"), F.max("n").alias("peak_hourly"),
+        (F.sum("no_ref") / F.sum("n")).alias("no_ref_share"),
+        F.trunc(F.max("last"), "month").alias("month"))
+    newest = hourly.groupBy(F.trunc("hour", "month").alias("month")).agg(F.max("version").alias("newest"))
+    lag = F.col("newest") - F.col("version")
+    suspect = ((F.col("peak_hourly") > HOURLY_LIMIT)
+               | ((F.col("requests") >= NO_REFERRER_REQUESTS) & (F.col("no_ref_share") > NO_REFERRER_SHARE))
+               | F.coalesce(lag > VERSIONS_BEHIND, F.lit(False)))
+    return agents.join(newest, "month").select(
+        "agent", "requests", "peak_hourly", "no_ref_share", lag.alias("chrome_lag"),
+        suspect.alias("suspect"))

@@ -26,6 +26,11 @@ def crawler_signatures_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.crawler_signatures(imports.kept_requests(SourceTables(spark, data_dir)))
 
 
+def find_disguised_bots_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents of the kept requests, judged by how they behave rather than by their name."""
+    return Q.find_disguised_bots(imports.kept_requests(SourceTables(spark, data_dir)))
+
+
 def pending_days(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per kind, delivered days with no loaded file: count, first and last day.
 

@@ -352,3 +352,36 @@ def monthly_usage_summary(t: SourceTables, store: Store) -> DataFrame:
 def monthly_usage_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SourceTables(spark, data_dir)
     return monthly_usage_summary(t, Store(spark, fresh_store(spark, "summary")))
+
+
+REPORT_NAMES = {"user": "user", "simulation": "simusage", "misc": "misc"}
+
+
+def long_report_cells(cells: DataFrame) -> DataFrame:
+    """All report values in one table, the user report with its percentage shares.
+
+    Columns 3-6 are a share of column 2, columns 8-11 of column 7; the share is
+    NULL for other cells and when dividing by zero.
+    """
+    user = cells.where(F.col("report") == "user")
+    base = user.groupBy("rowid", "anchor", "period").agg(
+        F.max(F.when(F.col("colid") == 2, F.col("value"))).alias("_residence"),
+        F.max(F.when(F.col("colid") == 7, F.col("value"))).alias("_organisation")).withColumn(
+        "report", F.lit("user"))
+    whole = (F.when(F.col("colid").between(3, 6), F.col("_residence"))
+             .when(F.col("colid").between(8, 11), F.col("_organisation")))
+    name = F.coalesce(*[F.when(F.col("report") == k, F.lit(v)) for k, v in REPORT_NAMES.items()])
+    return cells.join(base, ["report", "rowid", "anchor", "period"], "left").select(
+        name.alias("report"), F.col("rowid").cast("int").alias("rowid"),
+        F.col("colid").cast("int").alias("colid"), "anchor", F.col("period").cast("int").alias("period"),
+        F.col("value").cast("long").alias("value"), "value_text",
+        F.when(whole > 0, 100.0 * F.col("value") / whole).alias("share"))
+
+
+def visit_report_cells_long_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the long report table to a fresh store, slice by slice, and read it back."""
+    inputs = _inputs(spark, data_dir)
+    store = Store(spark, fresh_store(spark, "long-report"))
+    cells = long_report_cells(inputs.summary_cells())
+    columns = cells.columns
+    return store.publish_slices("report_cells", cells, slices=inputs.windows).select(*columns)

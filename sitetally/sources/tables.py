@@ -16,9 +16,14 @@ from sitetally.config import prepare_session
 
 
 class SourceTables:
-    """Typed access to the raw tables stored under ``data_dir``."""
+    """Typed access to the raw tables stored under ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``log_lines`` takes the place of the two log tables: lines with their kind,
+    as ``read_log_files`` gives them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, log_lines: DataFrame | None = None):
+        self.log_lines = log_lines
         self.spark = prepare_session(spark)
         self.data_dir = data_dir.rstrip("/")
 
@@ -26,11 +31,16 @@ class SourceTables:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
     # -- raw logs -----------------------------------------------------------
+    def _log(self, kind: str) -> DataFrame:
+        if self.log_lines is None:
+            return self.table(f"{kind}_log")
+        return self.log_lines.where(F.col("kind") == kind)
+
     def access_log(self) -> DataFrame:
-        return self.table("access_log").select("source_file", "line_no", "line")
+        return self._log("access").select("source_file", "line_no", "line")
 
     def auth_log(self) -> DataFrame:
-        return self.table("auth_log").select("source_file", "line_no", "line")
+        return self._log("auth").select("source_file", "line_no", "line")
 
     # -- application tables ---------------------------------------------------
     def tool_sessions(self) -> DataFrame:
