@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitetally.operators.common import list_column
+
 SPIKE_FACTOR = 3.0
 SPIKE_DAYS = 7
 CRAWL_PREFIX_CHARS = 40
@@ -226,3 +228,42 @@ def find_disguised_bots(hits: DataFrame) -> DataFrame:
     return agents.join(newest, "month").select(
         "agent", "requests", "peak_hourly", "no_ref_share", lag.alias("chrome_lag"),
         suspect.alias("suspect"))
+
+
+# -- effect of exclusion rules --------------------------------------------------------------
+
+def exclusion_rule_effect(requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each exclusion rule matches, what it alone matches, and when it last did.
+
+    ``requests`` has ip, agent, url, host, domain and ts; ``rules`` has (rule,
+    kind).  Address, agent and URL rules are substrings, domain rules equal the
+    domain and host rules are patterns with '%', all ignoring case.  Requests
+    are first reduced to one row per combination of the five tested values.
+    Rules that match nothing are listed with zero.
+    """
+    listed = rules.where(F.col("kind").isin("ip", "useragent", "url", "domain", "host")).select(
+        F.coalesce("rule", F.lit("")).alias("rule"), "kind").distinct()
+    tested = {"ip": F.lower("ip"), "useragent": F.lower("agent"), "url": F.lower("url"),
+              "domain": F.lower("domain"), "host": F.lower("host")}
+    values = requests.groupBy(*[v.alias(k) for k, v in tested.items()]).agg(
+        F.count(F.lit(1)).alias("n"), F.max("ts").alias("last"))
+
+    def matches(r: Column) -> Column:
+        text = F.lower(r["rule"])
+        hit = F.lit(False)
+        for kind in ("ip", "useragent", "url"):
+            hit = hit | ((r["kind"] == kind) & F.contains(F.col(kind), text))
+        hit = hit | ((r["kind"] == "domain") & (F.col("domain") == text))
+        hit = hit | ((r["kind"] == "host") & (F.col("host") != "") & F.ilike(F.col("host"), text))
+        return F.coalesce(hit, F.lit(False)) & (text != "")
+
+    found = values.withColumn("_rules", list_column(listed, F.struct("rule", "kind"))).withColumn(
+        "_hit", F.filter("_rules", matches)).select(
+        "n", "last", (F.size("_hit") == 1).alias("sole"), F.explode("_hit").alias("r"))
+    effect = found.groupBy("r.rule", "r.kind").agg(
+        F.sum("n").alias("requests"), F.sum(F.when(F.col("sole"), F.col("n")).otherwise(0)).alias("sole"),
+        F.max("last").alias("last_match"))
+    return listed.join(effect, ["rule", "kind"], "left").select(
+        F.col("rule").alias("filter"), F.col("kind").alias("type"),
+        F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
+        F.coalesce("sole", F.lit(0)).cast("long").alias("sole_requests"), "last_match")

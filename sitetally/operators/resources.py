@@ -109,3 +109,24 @@ def resource_users(matches: DataFrame, patterns: DataFrame, windows: DataFrame)
     return (grid.join(counts, ["root_id", "anchor", "period"], "left")
             .select("root_id", "anchor", "period",
                     F.coalesce("users", F.lit(0)).cast("long").alias("users")))
+
+
+TOOL_MEASURES = ["jobs", "avg_wall", "tot_wall", "avg_cpu", "tot_cpu"]
+
+
+def resource_stat_measures(resources: DataFrame, tool_stats: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Statistics of all catalog resources in one table of whole numbers.
+
+    A tool takes the measures of ``tool_stats`` under its alias.  Any other
+    resource has its visitors and no tool measures.
+    """
+    kinds = resources.select(F.col("id").alias("resid"), F.col("type").alias("restype"), "alias")
+    tools = kinds.where((F.col("restype") == TOOL_TYPE) & (F.col("alias") != "")).withColumn(
+        "tool", F.lower("alias"))
+    of_tools = tools.join(tool_stats, "tool").select(
+        "resid", "restype", "anchor", "period", "users",
+        *[F.round(F.col(m).cast("double")).cast("long").alias(m) for m in TOOL_MEASURES])
+    others = visitors.withColumnRenamed("root_id", "resid").join(kinds, "resid").select(
+        "resid", "restype", "anchor", "period", "users",
+        *[F.lit(None).cast("long").alias(m) for m in TOOL_MEASURES])
+    return of_tools.unionByName(others)

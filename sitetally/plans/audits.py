@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitetally.config import fresh_store
 from sitetally.operators import audit as Q
+from sitetally.operators import enrich, traffic
 from sitetally.operators import reports as R
 from sitetally.operators.windows import PERIODS
 from sitetally.plans import imports, usage
@@ -26,6 +27,13 @@ def crawler_signatures_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.crawler_signatures(imports.kept_requests(SourceTables(spark, data_dir)))
 
 
+def exclusion_rule_effect_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of every exclusion rule on the successful requests of the chosen deliveries."""
+    t = SourceTables(spark, data_dir)
+    requests = traffic.filter_successful(imports.chosen_requests(t))
+    return Q.exclusion_rule_effect(enrich.enrich_hosts_geo(requests, t.ip_lookups()), t.exclude_rules())
+
+
 def find_disguised_bots_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents of the kept requests, judged by how they behave rather than by their name."""
     return Q.find_disguised_bots(imports.kept_requests(SourceTables(spark, data_dir)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitetally.config import fresh_store
 from sitetally.operators import resources as RS
 from sitetally.plans.reports import ReportInputs
+from sitetally.plans.tools import ToolInputs
 from sitetally.sources.store import Store
 from sitetally.sources.tables import SourceTables
 
@@ -40,8 +41,11 @@ def resource_users(inputs: ReportInputs) -> DataFrame:
     t = inputs.t
     patterns = RS.resource_url_patterns(RS.resource_closure(t.resources(), t.resource_edges()),
                                         t.resources())
+    # Visitors are counted by month, so a month's repeated requests are one row.
+    visits = inputs.web_hits.select("url", F.trunc("ts", "month").cast("timestamp").alias("ts"),
+                                    "ip", "host").distinct()
     windows = inputs.windows.where(F.col("period").isin(*RESOURCE_PERIODS))
-    matches = RS.match_resource_hits(inputs.web_hits, patterns)
+    matches = RS.match_resource_hits(visits, patterns)
     return RS.resource_users(matches, patterns, windows)
 
 
@@ -51,3 +55,14 @@ def resource_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, fresh_store(spark, "resource-stats"))
     return store.publish_slices("resource_stats", resource_users(inputs)).select(
         "root_id", "anchor", "period", "users")
+
+
+def resource_stat_measures_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of tools and other resources, written to one table of a fresh store."""
+    inputs = ToolInputs(SourceTables(spark, data_dir))
+    visitors = resource_users(inputs)
+    stats = RS.resource_stat_measures(inputs.t.resources(), inputs.stats(), visitors)
+    store = Store(spark, fresh_store(spark, "resource-measures"))
+    return store.publish_slices("resource_measures", stats, slices=inputs.windows).select(
+        "resid", "restype", "anchor", "period", "users", "jobs", "avg_wall", "tot_wall", "avg_cpu",
+        "tot_cpu")
