@@ -5,27 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.config import fresh_store
+from sitetally.config import stored
 
-#: Words are runs of anything but ASCII white space, everywhere in this package.
-WORD = r"[^\x20\x09-\x0D]+"
+__all__ = ["free_name", "read_table", "row_key", "stored"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Cuts the lineage before a result that is read more than once: a lost
-    executor then costs a reread, not a recomputation from the texts.
-    """
-    path = fresh_store(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key(df: DataFrame) -> Column:
     """64-bit hash over every column; equal for rows that are equal in full."""
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
