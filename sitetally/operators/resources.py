@@ -76,28 +76,29 @@ def resource_url_patterns(closure: DataFrame, resources: DataFrame) -> DataFrame
             .select("root_id", "_p.kind", "_p.pattern").distinct())
 
 
-def match_resource_hits(hits: DataFrame, patterns: DataFrame) -> DataFrame:
-    """(root_id, ts, ip, host) for each hit whose URL matches a root's pattern.
+def matching_urls(urls: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(url, root_id) for each of the distinct ``urls`` that matches a root's pattern.
 
-    Exact patterns are an equi-join on the URL.  Prefix patterns are matched
-    on the distinct URLs only (a prefix test is a theta join): every prefix
-    of each distinct URL ending in '/' is generated and equi-joined against
-    the prefix patterns, so no pair of URL and pattern is enumerated.
+    Exact patterns are an equi-join on the URL.  For prefix patterns each URL
+    is cut at every distinct pattern length and the cuts are equi-joined, so
+    no pair of URL and pattern is enumerated.
     """
     exact = patterns.where(F.col("kind") == "exact").select("root_id", F.col("pattern").alias("url"))
-    by_exact = hits.join(exact, "url", "inner").select("root_id", "ts", "ip", "host")
     prefix = patterns.where(F.col("kind") == "prefix").select(
         "root_id", F.col("pattern").alias("_prefix"))
-    urls = hits.select("url").distinct()
-    # Candidate prefixes: each distinct URL cut at every distinct pattern length.
     lengths = list_column(prefix.select(F.length("_prefix").alias("n")).distinct(),
                           F.col("n"))
     cuts = (urls.withColumn("_n", F.explode(lengths))
             .where(F.col("_n") <= F.length("url"))
             .select("url", F.substring("url", 1, F.col("_n")).alias("_prefix")))
-    url_roots = cuts.join(prefix, "_prefix", "inner").select("url", "root_id").distinct()
-    by_prefix = hits.join(url_roots, "url", "inner").select("root_id", "ts", "ip", "host")
-    return by_exact.unionByName(by_prefix)
+    return (urls.join(exact, "url").select("url", "root_id")
+            .unionByName(cuts.join(prefix, "_prefix").select("url", "root_id")).distinct())
+
+
+def match_resource_hits(hits: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(root_id, ts, ip, host) for each hit whose URL matches a root's pattern."""
+    return hits.join(matching_urls(hits.select("url").distinct(), patterns), "url").select(
+        "root_id", "ts", "ip", "host")
 
 
 def resource_users(matches: DataFrame, patterns: DataFrame, windows: DataFrame) -> DataFrame:

@@ -223,9 +223,8 @@ def ingest_once_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retract_source(t: SourceTables, store: Store, source_file: str) -> DataFrame:
     """Retract one access file from the hits table; return the remaining hits."""
-    day = (chosen_lines(t, "access").where(F.col("source_file") == source_file)
-           .select("file_day").distinct())
-    store.retract(source_file, "hits", "hits", day, extra=("access_rejects",))
+    file = logs.chosen_files(t.access_log().where(F.col("source_file") == source_file))
+    store.retract(file, "hits", "hits", extra=("access_rejects",))
     return stored_hits(store)
 
 

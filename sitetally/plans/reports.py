@@ -8,6 +8,7 @@ so each is computed once per run.
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,19 @@ class ReportInputs:
         self.t = t
         self.persist = persist
         shared_dir(t.spark)
-        # Optional overrides: restatement passes its own hits or a subset of windows.
+        # Restatement passes its own hits, a stored table, or a subset of windows.
         if hits is not None:
-            self.__dict__["hits"] = self._keep(hits)
+            self.__dict__["hits"] = hits
         if windows is not None:
             self.__dict__["windows"] = self._keep(windows)
 
+    def for_windows(self, windows: DataFrame) -> ReportInputs:
+        """The same inputs, reported for ``windows`` only."""
+        subset = copy.copy(self)
+        subset.__dict__.pop("login_ips", None)  # the only shared input made per window
+        subset.__dict__["windows"] = self._keep(windows)
+        return subset
+
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialize a shared input once per run.
 

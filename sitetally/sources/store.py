@@ -163,20 +163,24 @@ class Store:
         self._append_ledger(ledger_rows, "loaded")
         return n_files
 
-    def retract(self, source_file: str, target: str, table: str, day_of_file: DataFrame,
+    def retract(self, files: DataFrame, target: str, table: str,
                 extra: tuple[str, ...] = ()) -> None:
-        """Remove one file's rows (rewriting its day partitions), then its ledger entry."""
-        f = self.spark.createDataFrame([(source_file,)], "source_file string")
-        loaded = self.ledger().where(F.col("target") == target).join(f, "source_file", "left_semi")
-        if loaded.count() == 0:
+        """Remove the rows of ``files`` (source_file, file_day), then their ledger entries.
+
+        Only the partitions of those days are rewritten.  Files that are not
+        loaded are left out.
+        """
+        loaded = stored(self.ledger().where(F.col("target") == target).join(
+            files.select("source_file", "file_day").distinct(), "source_file"), "retracted-files")
+        if loaded.isEmpty():
             return
-        days = day_of_file.select("file_day").distinct()
+        days = loaded.select("file_day").distinct()
         for name in (table, *extra):
             if self.has(name):
                 remaining = (self.live_rows(name, target).join(days, "file_day", "left_semi")
-                             .join(f, "source_file", "left_anti"))
+                             .join(loaded, "source_file", "left_anti"))
                 self._write(name, stored(remaining, "retracted-days"), ["file_day"], days)
-        self._append_ledger(loaded.select("source_file", "target", "row_count"), "retracted")
+        self._append_ledger(loaded, "retracted")
 
     # -- whole-table replacement ---------------------------------------------------------
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:

@@ -43,6 +43,11 @@ def test_stale_slices_cover_the_changed_month(spark):
     assert {(m, 12) for m in range(3, 13)} <= got and {(m, 14) for m in range(3, 13)} <= got
 
 
+def _rows(cells):
+    cols = ["report", "rowid", "colid", "anchor", "period", "value", "value_text"]
+    return sorted(map(tuple, cells.select(*cols).collect()), key=repr)
+
+
 def test_restating_equals_a_full_rebuild(spark, small_dir, scratch_dir):
     t = SourceTables(spark, small_dir)
     store = Store(spark, f"{scratch_dir}/store")
@@ -50,11 +55,46 @@ def test_restating_equals_a_full_rebuild(spark, small_dir, scratch_dir):
     # Hold back one month's rows as if they had not arrived yet.
     held_month = (hits.groupBy(F.trunc(F.to_date("ts"), "month").alias("month")).count()
                   .orderBy(F.col("count").desc(), "month").first().month)
-    months = spark.createDataFrame([(held_month,)], "month date")
     before = hits.where(F.trunc(F.to_date("ts"), "month") != F.lit(held_month))
-    store.publish_slices("summary_cells", ReportInputs(t, hits=before).summary_cells())
-    restated = incremental.restate_reports(t, store, hits, months)
-    full = ReportInputs(t, hits=hits).summary_cells()
-    cols = ["report", "rowid", "colid", "anchor", "period", "value", "value_text"]
-    assert (sorted(map(tuple, restated.select(*cols).collect()), key=repr)
-            == sorted(map(tuple, full.select(*cols).collect()), key=repr))
+    incremental.restate_reports(t, store, before)
+    restated = incremental.restate_reports(t, store, hits)
+    assert _rows(restated) == _rows(ReportInputs(t, hits=hits).summary_cells())
+
+
+def test_a_changed_visit_names_every_month_it_touches(spark, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
+    schema = "ip string, start timestamp, duration long"
+    new = spark.createDataFrame([("a", dt.datetime(2024, 1, 31, 23, 50), 1200),
+                                 ("b", dt.datetime(2024, 4, 2), 60)], schema)
+    store.replace("sessions", new.where("ip = 'b'"))
+    daily = spark.createDataFrame([(dt.date(2024, 6, 1), 5), (dt.date(2024, 7, 1), 5)],
+                                  "day date, hits long")
+    store.publish_slices("daily_hits", daily.where("day < DATE'2024-07-01'").withColumn(
+        "month", F.trunc("day", "month")), keys=("month",))
+    got = {r.month for r in incremental.months_to_restate(store, daily, new).collect()}
+    assert got == {dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 7, 1)}
+
+
+def _spring(spark, folder):
+    """The tables with the log files of May and June 2025 only."""
+    t = SourceTables(spark, folder)
+    lines = t.access_log().withColumn("kind", F.lit("access")).unionByName(
+        t.auth_log().withColumn("kind", F.lit("auth")))
+    return SourceTables(spark, folder, lines.where(
+        F.regexp_extract("source_file", r"(\d{6})\d\d", 1).isin("202505", "202506")).checkpoint(eager=True))
+
+
+def test_withdrawn_files_leave_no_trace(spark, small_dir, scratch_dir):
+    t = _spring(spark, small_dir)
+    store = Store(spark, f"{scratch_dir}/store")
+    incremental.restate_reports(t, store, imports.load_access_logs(t, store))
+    newest = incremental.access_file_days(t).where("file_day >= DATE'2025-06-01'").checkpoint(eager=True)
+    cells = incremental.withdraw_log_files(t, store, newest)
+    rest = ReportInputs(t, hits=imports.kept_requests(t).join(newest, "source_file", "left_anti"))
+    want = rest.visit_counts().unionByName(rest.period_hits())
+    cols = ["rowid", "anchor", "period", "value"]
+    got = cells.where("report = 'misc' AND rowid IN (1, 4, 5, 8)")
+    assert (sorted(map(tuple, got.select(*cols).collect()))
+            == sorted(map(tuple, want.select(*cols).collect())))
+    assert {r.anchor for r in cells.select("anchor").distinct().collect()} == {
+        r.anchor for r in rest.windows.select("anchor").distinct().collect()}

@@ -42,7 +42,7 @@ def test_a_reload_without_rows_leaves_none_behind(spark, scratch_dir):
     rows = _file(spark, "a", "2024-01-01", 2).union(_file(spark, "b", "2024-01-02", 3))
     files = rows.select("source_file", "file_day").distinct()
     assert store.ingest("hits", "hits", files, rows) == 2
-    store.retract("a", "hits", "hits", files.where("source_file = 'a'"))
+    store.retract(files.where("source_file = 'a'"), "hits", "hits")
     assert store.read("hits").where("source_file = 'a'").count() == 0  # gone from disk as well
     assert store.ingest("hits", "hits", files, rows.where("source_file = 'b'")) == 1
     assert store.live_rows("hits", "hits").count() == 3
