@@ -5,11 +5,12 @@ article (menus, forms, scripts, notices, adverts, comments of readers) are cut
 by their tag, role, class or id.  Every other element gets a density: its
 characters per tag, adjusted for how much of both lies in links, by the ratio
 of the whole page.  An element's density sum adds up those of its children; the
-element with the largest sum is the core of the article.  Where a page marks
-its article, the core is sought inside such marks and the marked element is the
-result.  Otherwise the smallest density on the way from the core up to the body
-is the threshold: every other part of the body at least that dense adds its own
-core, so an article in several pieces stays whole.
+element with the largest sum is the core of the article.  The smallest density
+on the way from the core up to the body is the threshold: every other part of
+the body at least that dense adds its own core, so an article in several pieces
+stays whole.  Article marks do not decide where the text is, as cards that lead
+to other pages have them too.  They say how far a part found by density goes,
+and a further article beside a marked core needs less density.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ SILENT = "script|style|noscript|template|iframe|object|svg|math|canvas|audio|vid
 #: Elements that stand beside the article.
 BESIDE = frozenset("nav footer aside form menu dialog button header".split())
 LANDMARKS = frozenset("article main".split())
+#: Share of the threshold that a further article needs where the core lies in a marked one.
+FURTHER_PART = 0.5
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label
     mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -120,7 +123,7 @@ class Page:
         if at < len(source):
             self.pieces.append((stack[-1], self.block, source[at:]))
 
-    def text(self, wanted: list[bool]) -> str:
+    def text(self, wanted: Sequence[int]) -> str:
         """Text of the wanted elements: one line per block, single spaces within."""
         blocks: dict[int, list[str]] = {}
         for element, block, raw in self.pieces:
@@ -159,26 +162,27 @@ class Page:
     def main_text(self) -> str:
         density, total = self.densities()
         n = len(density)
-        marked = [i for i in range(n) if self.landmark[i] >= 0 and density[self.landmark[i]]]
-        core = max(marked or range(n), key=lambda i: (total[i], -i))
-        chosen = [False] * n
-        if self.landmark[core] >= 0:
-            chosen[self.landmark[core]] = True
-        else:
-            chosen[core] = True
-            threshold, up = density[core] or math.inf, core
-            while up > 0:
-                up = self.parent[up]
-                threshold = min(threshold, density[up]) if density[up] else threshold
-            best = list(range(n))  # the element with the largest sum within each element
-            for i in range(n - 1, 0, -1):
-                if total[best[i]] > total[best[self.parent[i]]]:
-                    best[self.parent[i]] = best[i]
-            for i in range(1, n):
-                if density[i] >= threshold and not self.dropped[i]:
-                    chosen[best[i]] = True
+        core = max(range(n), key=lambda i: (total[i], -i))
+        threshold, up = density[core] or math.inf, core
+        while up > 0 and self.tags[up] != "body":
+            up = self.parent[up]
+            threshold = min(threshold, density[up]) if density[up] else threshold
+        best = list(range(n))  # the element with the largest sum within each element
+        for i in range(n - 1, 0, -1):
+            if total[best[i]] > total[best[self.parent[i]]]:
+                best[self.parent[i]] = best[i]
+        further = threshold * FURTHER_PART if self.landmark[core] >= 0 else threshold
+        chosen = [0] * n  # 2: with all it holds; 1: without the articles in it, which may be cards
+        for i in {core}.union(best[i] for i in range(1, n) if not self.dropped[i] and density[i] >= (
+                further if self.tags[i] == "article" else threshold)):
+            chosen[i], mark = 2, self.landmark[i]
+            if mark >= 0:
+                chosen[mark] = max(chosen[mark], 1 + (self.tags[mark] == "article"))
         for i in range(1, n):
-            chosen[i] = (chosen[i] or chosen[self.parent[i]]) and not self.dropped[i]
+            from_above = chosen[self.parent[i]]
+            if from_above == 1 and self.tags[i] == "article":
+                from_above = 0
+            chosen[i] = 0 if self.dropped[i] else max(chosen[i], from_above)
         return self.text(chosen)
 
 

@@ -189,6 +189,25 @@ def test_main_text_leaves_the_surroundings_out(wrap):
     assert html_text.Page(PAGE % (wrap % body)).main_text() == WANTED
 
 
+LONG = [f"Sentence {i} of a text that goes on for a while, as the text of an article does." for i in range(8)]
+CARD = "<article><h3><a href=/next>Another story</a></h3><p>What it is about.</p></article>"
+
+
+@pytest.mark.parametrize("page", ["<body>%s<div>%s</div>", "<body><main>%s<div>%s</div></main>",
+                                  "<body>%s<article>%s</article>"])
+def test_a_card_marked_as_article_is_not_the_text(page):
+    body = "".join(f"<p>{p}</p>" for p in LONG)
+    assert html_text.Page(page % (CARD, body)).main_text() == "\n".join(LONG)
+
+
+@pytest.mark.parametrize("cut", [2, 4, 6])
+@pytest.mark.parametrize("page", ["<body>%s", "<body><main>%s</main>"])
+def test_an_article_in_two_marked_parts_stays_whole(page, cut):
+    parts = ["".join(f"<p>{p}</p>" for p in part) for part in (LONG[:cut], LONG[cut:])]
+    body = "<article>%s</article><article>%s</article>" % tuple(parts)
+    assert html_text.Page(page % body).main_text() == "\n".join(LONG)
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "plain  text": "plain text", "<p>a<br>b": "a\nb", "<!-- x": "", "a < b": "a < b",
              "<table><tr><td>a<td>b</table>": "a\nb", "<div>" * 5000 + "deep": "deep", "&nbsp;": ""}
