@@ -50,13 +50,14 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{SILENT})\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(?:/?[a-z]|[!?/])[^>]*+(?:>|\Z)", re.I | re.S)
-NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+#: One attribute with its value, so that no value is read as a name.
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 
 def stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in BESIDE and not (tag == "header" and in_article):
         return True
-    for name, value in NAMES.findall(attributes) if attributes else ():
+    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True

@@ -208,6 +208,15 @@ def test_an_article_in_two_marked_parts_stays_whole(page, cut):
     assert html_text.Page(page % body).main_text() == "\n".join(LONG)
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ('style="overflow:hidden"', True), ("data-hidden='false'", True), ("data-to=/hidden/page", True),
+    ('title="its role = menu"', True), ("data-class=sidebar", True), ("hidden", False), ('Hidden=""', False),
+    ('style="x" aria-hidden = "true"', False), ("lang=en role=navigation", False), ("class='sidebar'", False)])
+def test_an_attribute_counts_by_its_own_name(attributes, shown):
+    page = f"<body><div {attributes}><p>{LONG[0]}</p><p>{LONG[1]}</p></div><p>{LONG[2]}</p><p>{LONG[3]}</p>"
+    assert (LONG[0] in html_text.Page(page).main_text()) == shown
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "plain  text": "plain text", "<p>a<br>b": "a\nb", "<!-- x": "", "a < b": "a < b",
              "<table><tr><td>a<td>b</table>": "a\nb", "<div>" * 5000 + "deep": "deep", "&nbsp;": ""}
