@@ -2,15 +2,16 @@
 
 A page is read into a light tree of elements.  Parts that never belong to the
 article (menus, forms, scripts, notices, adverts, comments of readers) are cut
-by their tag, role, class or id.  Every other element gets a density: its
-characters per tag, adjusted for how much of both lies in links, by the ratio
-of the whole page.  An element's density sum adds up those of its children; the
-element with the largest sum is the core of the article.  The smallest density
-on the way from the core up to the body is the threshold: every other part of
-the body at least that dense adds its own core, so an article in several pieces
-stays whole.  Article marks do not decide where the text is, as cards that lead
-to other pages have them too.  They say how far a part found by density goes,
-and a further article beside a marked core needs less density.
+by their tag, role, class or id, unless they are a frame around the article.
+Every other element gets a density: its characters per tag, adjusted for how
+much of both lies in links, by the ratio of the whole page.  An element's
+density sum adds up those of its children; the element with the largest sum is
+the core of the article.  The smallest density on the way from the core up to
+the body is the threshold: every other part of the body at least that dense adds
+its own core, so an article in several pieces stays whole.  Article marks do not
+decide where the text is, as cards that lead to other pages have them too.  They
+say how far a part found by density goes, and a further article beside a marked
+core needs less density.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from sitetally.llm.common import read_table
 #: Elements whose content is not text of the page at all.
 SILENT = "script|style|noscript|template|iframe|object|svg|math|canvas|audio|video|select|textarea|title|head"
 #: Elements that stand beside the article.
-BESIDE = frozenset("nav footer aside form menu dialog button header".split())
+BESIDE = frozenset("nav footer aside menu dialog button header".split())
 LANDMARKS = frozenset("article main".split())
 #: Share of the threshold that a further article needs where the core lies in a marked one.
 FURTHER_PART = 0.5
@@ -41,10 +42,20 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("""article aside blockquote body div dl footer form header html main nav ol
     section table td th ul""".split())
-ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|"
-    r"modal|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo\w*|recommend\w*|related|"
-    r"replies|respond|share|sharing|sidebar|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
+#: Words of class names and ids for what is never the article, however long it is.
+NEVER_NAMES = frozenset("""ad ads advert adverts advertisement advertisements advertising breadcrumb breadcrumbs
+    comment comments consent cookie cookies disqus footer nav navbar navigation newsletter pagination
+    replies respond siteheader subscribe""".split())
+#: Words for parts beside the article that pages also use for the frame around everything.
+SELDOM_NAMES = frozenset("""banner menu modal notice notices popup promo promos promotion promotions promoted
+    recommended recommendations related share sharing sidebar social sponsor sponsored sponsors toolbar
+    widget widgets""".split())
+#: Words that may stand with those in one name; any other word, as in has-sidebar, gives it another meaning.
+NEUTRAL_NAMES = frozenset("""area article articles bar block body bottom box button buttons column container form
+    global header icons inner item items left link links list main media mobile overlay page post posts
+    primary right secondary section signup site stories top wrap wrapper x""".split())
+KNOWN_NAMES = NEVER_NAMES | SELDOM_NAMES | NEUTRAL_NAMES
+NEVER, SELDOM = 2, 1
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{SILENT})\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -54,30 +65,42 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 
-def stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
+def named_beside(names: str) -> int:
+    """NEVER, SELDOM or 0: whether a part with these class names or this id is the article."""
+    found = 0
+    for name in names.replace("site-header", "siteheader").split():
+        words = set(re.findall(r"[^\W\d_]+", name))
+        if words <= KNOWN_NAMES:
+            found = max(found, NEVER if words & NEVER_NAMES else SELDOM if words & SELDOM_NAMES else 0)
+    return found
+
+
+def stands_beside(tag: str, attributes: str, in_article: bool) -> int:
+    """NEVER, SELDOM or 0: whether an element is the article or holds it."""
     if tag in BESIDE and not (tag == "header" and in_article):
-        return True
+        return NEVER
+    found = SELDOM if tag == "form" else 0
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return NEVER
         if name == "role" and value in ASIDE_ROLES:
-            return True
-        if name in ("class", "id") and tag not in ("html", "body", "article", "main") and (
-                ASIDE_NAMES.search(value.replace("_", "-"))):
-            return True
-    return False
+            found = max(found, SELDOM if value == "form" else NEVER)
+        if name in ("class", "id") and tag not in ("html", "body", "article", "main"):
+            found = max(found, named_beside(value))
+    return found
 
 
 class Page:
     """Elements in page order, as parallel lists; element 0 is the page itself."""
 
     def __init__(self, source: str | None):
-        self.parent, self.tags, self.dropped, self.in_link = [-1], ["#page"], [False], [False]
+        self.parent, self.tags, self.beside, self.in_link = [-1], ["#page"], [0], [False]
         self.landmark = [-1]  # nearest article or main element around each element
         self.pieces: list[tuple[int, int, str]] = []  # (element, block, raw text)
         self.block = 0
         self._read(source or "")
+        self.dropped = [False] * len(self.tags)
 
     def _read(self, source: str) -> None:
         stack, at, tags = [0], 0, self.tags
@@ -116,8 +139,7 @@ class Page:
             tags.append(tag)
             self.in_link.append(self.in_link[up] or tag == "a")
             self.landmark.append(me if tag in LANDMARKS else self.landmark[up])
-            self.dropped.append(self.dropped[up] or stands_beside(
-                tag, m["attributes"], self.landmark[up] >= 0))
+            self.beside.append(stands_beside(tag, m["attributes"], self.landmark[up] >= 0))
             if tag not in VOID and not m["attributes"].endswith("/"):
                 stack.append(me)
                 still_open[tag] = still_open.get(tag, 0) + 1
@@ -133,6 +155,28 @@ class Page:
         lines = (" ".join(html.unescape("".join(raw)).split()) for raw in blocks.values())
         return "\n".join(line for line in lines if line)
 
+    def drop_surroundings(self) -> None:
+        """Drop what stands beside the article, but no frame around it.
+
+        A form, or a block whose name is also used for frames, stays when it holds the
+        main element or most of the text outside links.  Labels of a form are no text here.
+        """
+        n, parent, dropped = len(self.tags), self.parent, self.dropped
+        for i in range(1, n):
+            dropped[i] = dropped[parent[i]] or self.beside[i] == NEVER
+        if SELDOM not in self.beside:
+            return
+        plain, has_main = [0] * n, [tag == "main" for tag in self.tags]
+        for element, _, raw in self.pieces:
+            if not (dropped[element] or self.in_link[element] or self.tags[element] in ("label", "legend")):
+                plain[element] += len(raw.strip())
+        for i in range(n - 1, 0, -1):
+            plain[parent[i]] += plain[i]
+            has_main[parent[i]] |= has_main[i]
+        for i in range(1, n):
+            frame = has_main[i] or 2 * plain[i] > plain[0]
+            dropped[i] |= dropped[parent[i]] or self.beside[i] == SELDOM and not frame
+
     def densities(self) -> tuple[list[float], list[float]]:
         """Composite density of every element, and the sum over its children."""
         n = len(self.tags)
@@ -161,6 +205,7 @@ class Page:
         return density, total
 
     def main_text(self) -> str:
+        self.drop_surroundings()
         density, total = self.densities()
         n = len(density)
         core = max(range(n), key=lambda i: (total[i], -i))

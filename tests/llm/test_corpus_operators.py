@@ -217,6 +217,22 @@ def test_an_attribute_counts_by_its_own_name(attributes, shown):
     assert (LONG[0] in html_text.Page(page).main_text()) == shown
 
 
+@pytest.mark.parametrize("frame", [
+    '<div class="content has-sidebar">%s</div>', '<div class="elementor-widget-text-editor">%s</div>',
+    "<form action='/'>%s</form>", "<div class=widget>%s</div>", "<div id=right_sidebar><main>%s</main></div>"])
+def test_a_frame_around_the_text_is_not_set_aside(frame):
+    body = "".join(f"<p>{p}</p>" for p in LONG[:6]) + f"<section id=related-work><p>{LONG[6]}</p></section>"
+    beside = f"<div class='widget sidebar-2'><p>{LONG[7]}</p></div><div id=comments><p>{' '.join(LONG * 3)}</p></div>"
+    for marked in ("%s", "<article>%s</article>"):
+        page = "<body>" + frame % (marked % body) + beside
+        assert html_text.Page(page).main_text() == "\n".join(LONG[:7])
+
+
+def test_notices_and_forms_alone_are_no_text():
+    for page in ("<div class=cookie-notice>We use cookies.</div>", "<form><label>Name</label><input></form>"):
+        assert html_text.Page(f"<body>{page}<footer>us</footer>").main_text() == ""
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "plain  text": "plain text", "<p>a<br>b": "a\nb", "<!-- x": "", "a < b": "a < b",
              "<table><tr><td>a<td>b</table>": "a\nb", "<div>" * 5000 + "deep": "deep", "&nbsp;": ""}
