@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from sitetally.llm.common import read_table
 
-#: Elements whose content is not text of the page at all.
-SILENT = "script|style|noscript|template|iframe|object|svg|math|canvas|audio|video|select|textarea|title|head"
+#: Elements whose content is not text of the page at all: those read up to their end tag, and those with elements.
+RAW = "script|style|iframe|textarea|title"
+SILENT = frozenset("noscript template object svg math canvas audio video select".split()) | frozenset(RAW.split("|"))
 #: Elements that stand beside the article.
 BESIDE = frozenset("nav footer aside menu dialog button header".split())
 LANDMARKS = frozenset("article main".split())
@@ -58,9 +59,11 @@ KNOWN_NAMES = NEVER_NAMES | SELDOM_NAMES | NEUTRAL_NAMES
 NEVER, SELDOM = 2, 1
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{SILENT})\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])(?!/>)[^>]*+(?<![\s\"']/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(?:/?[a-z]|[!?/])[^>]*+(?:>|\Z)", re.I | re.S)
+#: The slash that ends a tag like <svg/>, not one that ends a value without quotes.
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 #: One attribute with its value, so that no value is read as a name.
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
@@ -77,7 +80,7 @@ def named_beside(names: str) -> int:
 
 def stands_beside(tag: str, attributes: str, in_article: bool) -> int:
     """NEVER, SELDOM or 0: whether an element is the article or holds it."""
-    if tag in BESIDE and not (tag == "header" and in_article):
+    if tag in SILENT or tag in BESIDE and not (tag == "header" and in_article):
         return NEVER
     found = SELDOM if tag == "form" else 0
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -96,6 +99,7 @@ class Page:
 
     def __init__(self, source: str | None):
         self.parent, self.tags, self.beside, self.in_link = [-1], ["#page"], [0], [False]
+        self.silent = [False]
         self.landmark = [-1]  # nearest article or main element around each element
         self.pieces: list[tuple[int, int, str]] = []  # (element, block, raw text)
         self.block = 0
@@ -106,21 +110,20 @@ class Page:
         stack, at, tags = [0], 0, self.tags
         still_open: dict[str, int] = {}
         for m in TOKEN.finditer(source):
-            if m.start() > at:
+            if m.start() > at and not self.silent[stack[-1]]:
                 self.pieces.append((stack[-1], self.block, source[at:m.start()]))
             at = m.end()
             tag = (m["tag"] or "").lower()
             if not tag:
                 continue
-            if tag not in INLINE:
-                self.block += 1
             if m["end"]:
                 if still_open.get(tag):
                     while tags[top := stack.pop()] != tag:
                         still_open[tags[top]] -= 1
                     still_open[tag] -= 1
-                elif tag == "p":
-                    self.block += 1
+            breaks = not (tag in INLINE or tag in SILENT or self.silent[stack[-1]])
+            self.block += breaks
+            if m["end"]:
                 continue
             closes = CLOSES.get(tag) or (None if tag in INLINE or tag in VOID else {"p"})
             if closes and any(still_open.get(t) for t in closes):
@@ -138,12 +141,13 @@ class Page:
             self.parent.append(up)
             tags.append(tag)
             self.in_link.append(self.in_link[up] or tag == "a")
+            self.silent.append(self.silent[up] or tag in SILENT)
             self.landmark.append(me if tag in LANDMARKS else self.landmark[up])
             self.beside.append(stands_beside(tag, m["attributes"], self.landmark[up] >= 0))
-            if tag not in VOID and not m["attributes"].endswith("/"):
+            if tag not in VOID and not SELF_CLOSED.search(m["attributes"]):
                 stack.append(me)
                 still_open[tag] = still_open.get(tag, 0) + 1
-        if at < len(source):
+        if at < len(source) and not self.silent[stack[-1]]:
             self.pieces.append((stack[-1], self.block, source[at:]))
 
     def text(self, wanted: Sequence[int]) -> str:

@@ -233,6 +233,16 @@ def test_notices_and_forms_alone_are_no_text():
         assert html_text.Page(f"<body>{page}<footer>us</footer>").main_text() == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<html><head><title>T</title><meta charset=utf-8><body>", "<head><style>p{}</style>", '<svg class="x" />', "<svg/>",
+    "<video-js>%s</video-js>", "<svg-icon></svg-icon>", "<div><video src=/v/>no player</div>",
+    "<script src='x' />", "<script>var a</script foo>", "<svg><title>t</title><path d='M0'/><text>x</text></svg>"])
+def test_silent_elements_end_where_they_should(before):
+    page = before.replace("%s", "") + f"<p>{LONG[0]} <svg><g></g></svg>{LONG[1]}</p><p>{LONG[2]}</p>"
+    read = html_text.Page(page)
+    assert read.main_text() == read.text([True] * len(read.tags)) == f"{LONG[0]} {LONG[1]}\n{LONG[2]}"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "plain  text": "plain text", "<p>a<br>b": "a\nb", "<!-- x": "", "a < b": "a < b",
              "<table><tr><td>a<td>b</table>": "a\nb", "<div>" * 5000 + "deep": "deep", "&nbsp;": ""}
