@@ -92,13 +92,15 @@ def plan_mix(docs: DataFrame, source: str = "source", text: str = "text",
     # a split leaves an empty string before leading and after trailing white space
     words = F.when(F.trim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\v\f\r")) == "", 0).otherwise(
         F.size(F.split(F.trim(F.col(text), F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+")))
+    group = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     n = docs.count()
     buckets = max(1, n // ROWS_PER_BUCKET)
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in dict.fromkeys([*carry, text])])
     sized = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), F.col(source).alias("source"),
         words.cast("long").alias("size"), spread.alias("spread")).withColumn(
-        "bucket", F.pmod("spread", F.lit(buckets)))
+        "bucket", F.pmod("spread", F.lit(buckets))).withColumn(
+        "group", group)
     if text not in carry:  # without the texts the rows are small: read those once only
         sized = stored(sized, "mix-sizes")
 
@@ -111,7 +113,9 @@ def plan_mix(docs: DataFrame, source: str = "source", text: str = "text",
     places = offsets.alias("o").join(source_targets(sizes, schedules, max_epochs).alias("t"),
                                      F.expr("o.source <=> t.source")).select("o.*", "source_size", "kind", "target")
 
-    within = Window.partitionBy("source", "bucket").orderBy("spread").rowsBetween(
+    # a key without NULL lets the join below use the rows as the running sums have dealt them
+    places = places.withColumn("group", group)
+    within = Window.partitionBy("group", "bucket").orderBy("spread").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = sized.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
     ahead = F.col("offset") + F.col("inside")
@@ -119,11 +123,18 @@ def plan_mix(docs: DataFrame, source: str = "source", text: str = "text",
     copies = sum((F.when(epoch * F.col("source_size") + middle < F.col("target"), 1).otherwise(0)
                   for epoch in range(max_epochs)), F.lit(0))
     return placed.alias("p").join(
-        places.alias("q"), F.expr("p.source <=> q.source AND p.bucket = q.bucket")).select(
+        places.alias("q"), F.expr("p.group = q.group AND p.bucket = q.bucket")).select(
         "doc", "p.source", "size", "source_size", "target", "kind", ahead.alias("ahead"),
         copies.alias("copies"))
 
 
+def training_position(epoch: Column, schedules: Sequence[Sequence[float]] = SCHEDULES) -> Column:
+    """Moment of the run at which a planned document's copy of that epoch is due."""
+    served = (epoch * F.col("source_size") + F.col("ahead")) / F.nullif(F.col("target"), F.lit(0.0))
+    return F.coalesce(*[F.when(F.col("kind") == k, moment(served, s))
+                        for k, s in enumerate(schedules)], F.lit(0.0))
+
+
 def mix(docs: DataFrame, source: str = "source", text: str = "text",
         schedules: Sequence[Sequence[float]] = SCHEDULES, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """The documents taken, each as often as it is taken, in training order.
@@ -135,17 +146,23 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text",
     planned = plan_mix(docs, source, text, schedules, max_epochs, carry=columns)
     copy = planned.where("copies > 0").withColumn("epoch", F.explode(
         F.sequence(F.lit(0), F.col("copies") - 1)))
-    served = (F.col("epoch") * F.col("source_size") + F.col("ahead")) / F.col("target")
-    position = F.coalesce(*[F.when(F.col("kind") == k, moment(served, s))
-                            for k, s in enumerate(schedules)])
     sort_by = free_name(docs, "position")
-    taken = copy.withColumn(sort_by, F.coalesce(position, F.lit(0.0))).select("doc.*", sort_by)
+    taken = copy.withColumn(sort_by, training_position(F.col("epoch"), schedules)).select("doc.*", sort_by)
     return taken.orderBy(sort_by).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size of every document, its source's target, and the words that the mix takes of it."""
+    """Every document with its size, its source's target, and what the mix takes of it and when.
+
+    ``positions`` holds the training position of each copy.  Documents are sorted
+    by range of their first one; those not taken come last.
+    """
     docs = read_table(spark, data_dir, "documents")
-    planned = plan_mix(docs)
-    return planned.select("doc.doc_id", "size", "source_size", "target",
-                          (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    planned = plan_mix(docs, carry=["doc_id", "text"])
+    epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(
+        F.array().cast("array<int>"))
+    positions = F.transform(epochs, lambda epoch: training_position(epoch))
+    return planned.select(
+        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+        "source", "copies", positions.alias("positions"), "doc.text").orderBy(
+        F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

@@ -66,6 +66,26 @@ def test_mix_meets_its_targets_and_keeps_columns(spark):
     assert mixing.mix(docs.limit(0)).count() == 0 and mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_documents_come_in_training_order_with_their_positions(spark, scratch_dir):
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.randint(0, 40), rng.choice("abccc")) for i in range(2000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(
+        os.path.join(scratch_dir, "documents.parquet"))
+    got = mixing.mixing_query(spark, scratch_dir).collect()
+    assert sorted((r.doc_id, r.text, r.source) for r in got) == rows
+    assert all(len(r.positions) == r.copies for r in got)
+    first = [r.positions[0] if r.positions else 2.0 for r in got]
+    assert first == sorted(first) and first[0] < 0.01 and first[-1] == 2.0
+    for source, schedule in zip("abc", mixing.SCHEDULES):
+        due = sorted((t, r.size) for r in got if r.source == source for t in r.positions)
+        target = next(r.target for r in got if r.source == source)
+        served = np.cumsum([0] + [size for _, size in due[:-1]])
+        for (t, _), words in list(zip(due, served))[::50]:
+            steps = np.linspace(0, t, 2001)
+            demand = np.trapezoid(np.interp(steps, np.linspace(0, 1, len(schedule)), schedule), steps)
+            assert demand / mixing.integral(schedule) == pytest.approx(words / target, abs=1e-4)
+
+
 # -- packing --------------------------------------------------------------------
 
 def test_patterns_hold_every_piece_once():
