@@ -304,8 +304,11 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
     chosen = labelled.where(draw < share[F.col("lang")]).select("id", "lang", "text")
     held = F.pmod(F.hash("id"), F.lit(CALIBRATION_SHARE)) == 0
     counts = count_grams(chosen.where(~held), order).toPandas()
-    if counts.empty:  # too few texts to set any aside
-        counts = count_grams(chosen, order).toPandas()
+    unseen = sorted(set(languages) - set(counts["lang"]))
+    if unseen:  # all texts of these languages were set aside: learn from them instead
+        rare = F.col("lang").isin(unseen)
+        counts = pd.concat([counts, count_grams(chosen.where(rare), order).toPandas()], ignore_index=True)
+        held = held & ~rare
     model = learn(counts, languages, order)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

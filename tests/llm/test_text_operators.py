@@ -171,6 +171,17 @@ def test_probabilities_add_up_to_one():
         assert np.exp(language_id.log_probabilities(model, columns)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_language_with_few_texts_is_learnt_from_them(spark):
+    rng = random.Random(8)
+    aside = [r.id for r in spark.range(1000).where(
+        F.pmod(F.hash("id"), F.lit(language_id.CALIBRATION_SHARE)) == 0).limit(2).collect()]
+    rows = [(i, "rare", invented("aa", rng, 60).replace("mi", "im")) if i in aside else (i, k, invented(k, rng, 60))
+            for i, k in enumerate(["aa", "bb"] * (150 + max(aside)))]
+    model = language_id.train(spark.createDataFrame(rows, "id long, lang string, text string"))
+    found = language_id.predict(model, [invented("aa", rng, 40).replace("mi", "im") for _ in range(20)])
+    assert (found["lang"] == "rare").all() and not found["rejected"].any()
+
+
 def test_without_labels_everything_is_rejected(spark):
     docs = table(spark, ["some text", None], lang=[None, "xx"])
     assert language_id.train_on(docs) is None
