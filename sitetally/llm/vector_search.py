@@ -12,9 +12,9 @@ neighbours inside the sample.
 Largest inner product becomes smallest distance by one more coordinate that
 brings all vectors to the length of the longest.
 
-Before a query reads its lists it is compared with sampled vectors.  The best of
-those are its first candidates, and a list sends back only vectors that are no
-worse, so a query's candidates do not grow in number with the lists it reads.
+Before a query reads its lists it is compared with the sampled vectors that lie
+in them.  A list sends back only vectors as good as enough of those, so a query's
+candidates do not grow in number with the lists it reads.
 
 Equal vectors are searched once.  Of those only the smallest ids can be among
 the nearest, so a vector that fills a third of the table costs no more than
@@ -36,7 +36,7 @@ from sitetally.llm.common import read_table, stored
 NEIGHBOURS = 20
 #: The sample that the lists are fitted on: bytes of 32-bit numbers.
 SAMPLE_BYTES = 8 << 20
-#: Sampled vectors that every query is compared with beforehand.
+#: Sampled vectors that set the scores worth sending back.
 FIRST_VECTORS = 8192
 #: Vectors a list should hold, before replicas, and how many sampled ones shape a list at least.
 LIST_VECTORS = 250
@@ -203,12 +203,22 @@ def lists_to_read(index: Index, queries: np.ndarray, sizes: np.ndarray, enough:
     return out
 
 
-def first_candidates(queries: np.ndarray, sample: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` best sampled vectors of each query, or all if there are fewer, with scores."""
-    score = queries @ sample.T
-    most = min(most, len(sample))
-    best = np.argpartition(-score, most - 1, axis=1)[:, :most]
-    return best, np.einsum("qd,qnd->qn", queries.astype(float), sample[best].astype(float))
+def sure_scores(queries: np.ndarray, read: list[list[int]], sample: np.ndarray, lists: np.ndarray,
+                enough: int) -> np.ndarray:
+    """Scores that at least ``enough`` vectors reach in the lists each query reads.
+
+    ``lists`` holds the lists of each sampled vector, filled up with -1.  Where the
+    lists read hold fewer of those vectors than ``enough``, any score will do.
+    """
+    if len(sample) < enough:
+        return np.full(len(queries), -np.inf)
+    reads = np.zeros((len(queries), max(int(lists.max()), max(map(max, read))) + 2), bool)
+    for row, some in enumerate(read):
+        reads[row, some] = True
+    held = reads[:, lists].any(axis=2)  # the last column, for -1, stays empty
+    score = np.where(held, queries.astype(float) @ sample.T.astype(float), -np.inf)
+    sure = np.partition(score, -enough, axis=1)[:, -enough]
+    return sure - 1e-9 * np.abs(np.where(np.isfinite(sure), sure, 0))
 
 
 def usable(vector: Column) -> Column:
@@ -251,7 +261,10 @@ def search(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector:
     sample = points.where(draw).select("k", "v", "ids").toPandas().sort_values("k")
     sampled = matrix(sample["v"])
     index = fit(sampled, longest * (1 + 1e-6), n, neighbours)
-    sampled, sampled_ids = sampled[:FIRST_VECTORS], sample["ids"].to_numpy()[:FIRST_VECTORS]
+    sampled = sampled[:FIRST_VECTORS]
+    sampled_lists = np.full((len(sampled), REPLICAS), -1)
+    for row, some in enumerate(lists_of(index, lifted(sampled, index.longest))):
+        sampled_lists[row, :len(some)] = some
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -270,19 +283,12 @@ def search(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector:
             for i in range(0, len(batch), 1024):
                 part = batch.iloc[i:i + 1024]
                 v = matrix(part["v"])
-                best, score = first_candidates(v, sampled, neighbours + 1)
-                full = best.shape[1] > neighbours
-                yield part.assign(
-                    sure=score.min(axis=1) * (1 - 1e-9 * np.sign(score.min(axis=1))) if full else -np.inf,
-                    near=[list(map(list, sampled_ids[row])) for row in best], near_score=list(score),
-                    list=lists_to_read(index, v, sizes, REPLICAS * (neighbours + 1)))
+                read = lists_to_read(index, v, sizes, REPLICAS * (neighbours + 1))
+                yield part.assign(sure=sure_scores(v, read, sampled, sampled_lists, neighbours + 1), list=read)
 
     queries = points.join(asked.select("k").distinct(), "k", "left_semi").select("k", "v")
     asking = stored(queries.mapInPandas(
-        ask, "k long, v array<float>, sure double, near array<array<long>>, "
-             "near_score array<double>, list array<int>"), "search-requests")
-    first = asking.select("k", F.explode(F.arrays_zip("near", "near_score")).alias("c")).select(
-        "k", F.col("c.near").alias("ids"), F.col("c.near_score").alias("score"))
+        ask, "k long, v array<float>, sure double, list array<int>"), "search-requests")
     queries = asking.select("k", "v", "sure", F.explode("list").alias("list"))
     requests = np.zeros(len(sizes), np.int64)
     for r in queries.groupBy("list").count().collect():
@@ -304,7 +310,8 @@ def search(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector:
 
     def compare(near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if near.empty or asking.empty:
-            return pd.DataFrame({"k": [], "ids": [], "score": []})
+            nothing = pd.Series(dtype=object)  # an empty column of numbers can't become one of arrays
+            return pd.DataFrame({"k": pd.Series(dtype="int64"), "ids": nothing, "score": pd.Series(dtype=float)})
         near = near.assign(first=[ids[0] for ids in near["ids"]]).sort_values("first")
         to, ids, out = matrix(near["v"]).astype(float), near["ids"].to_numpy(), []
         for i in range(0, len(asking), 256):
@@ -319,8 +326,7 @@ def search(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id", vector:
                                      "score": score[row, column]}))
         return pd.concat(out)
 
-    found = left.cogroup(right).applyInPandas(
-        compare, "k long, ids array<long>, score double").union(first)
+    found = left.cogroup(right).applyInPandas(compare, "k long, ids array<long>, score double")
     each = found.select("k", F.explode("ids").alias("vec_id"), "score").groupBy("k", "vec_id").agg(
         F.max("score").alias("score"))
     nearest = Window.partitionBy("k").orderBy(F.desc("score"), "vec_id")

@@ -161,6 +161,22 @@ def test_search_finds_the_true_neighbours(spark):
     assert hits > 0.9 * 20 * len(found)
 
 
+def test_posting_lists_alone_find_most_neighbours(spark):
+    """More vectors than are compared beforehand, in many lists, most of which no query reads."""
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((60, 16))
+    points = (centres[rng.integers(0, 60, 12_000)] + 0.3 * rng.standard_normal((12_000, 16))).astype("f4")
+    assert len(points) > vector_search.FIRST_VECTORS
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<float>")
+    found = {}
+    for r in vector_search.search(rows.repartition(4), F.col("id") < 40).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = points[:40].astype(float) @ points.T.astype(float)
+    scores[np.arange(40), np.arange(40)] = -np.inf
+    hits = sum(len(found[q] & set(np.argsort(-scores[q])[:20].tolist())) for q in range(40))
+    assert all(len(f) == 20 for f in found.values()) and hits >= 0.9 * 20 * 40
+
+
 def test_search_over_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [2.0, 0.0])],
                                 "vec_id long, embedding array<float>")
