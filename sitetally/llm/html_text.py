@@ -12,6 +12,11 @@ its own core, so an article in several pieces stays whole.  Article marks do not
 decide where the text is, as cards that lead to other pages have them too.  They
 say how far a part found by density goes, and a further article beside a marked
 core needs less density.
+
+Density finds the densest part, but an article has thin ones too: a title above the
+text, a short last section, a list of sources, a table.  On the way from the core
+up to the body, whatever stands beside it joins it, save for menus, which are
+links without a heading, and cards, whose heading is a link.
 """
 
 from __future__ import annotations
@@ -35,6 +40,7 @@ BESIDE = frozenset("nav footer aside menu dialog button header".split())
 LANDMARKS = frozenset("article main".split())
 #: Share of the threshold that a further article needs where the core lies in a marked one.
 FURTHER_PART = 0.5
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label
     mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -59,7 +65,7 @@ KNOWN_NAMES = NEVER_NAMES | SELDOM_NAMES | NEUTRAL_NAMES
 NEVER, SELDOM = 2, 1
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])(?!/>)[^>]*+(?<![\s\"']/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])(?!/>)[^>]*+(?<![\s\"']/)>(?P<content>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(?:/?[a-z]|[!?/])[^>]*+(?:>|\Z)", re.I | re.S)
 #: The slash that ends a tag like <svg/>, not one that ends a value without quotes.
@@ -102,6 +108,8 @@ class Page:
         self.silent = [False]
         self.landmark = [-1]  # nearest article or main element around each element
         self.pieces: list[tuple[int, int, str]] = []  # (element, block, raw text)
+        self.links: list[str] = []  # as written, of the page's own elements
+        self.language = self.title = ""
         self.block = 0
         self._read(source or "")
         self.dropped = [False] * len(self.tags)
@@ -115,6 +123,8 @@ class Page:
             at = m.end()
             tag = (m["tag"] or "").lower()
             if not tag:
+                if (m["raw"] or "").lower() == "title" and not (self.title or self.silent[stack[-1]]):
+                    self.title = m["content"]
                 continue
             if m["end"]:
                 if still_open.get(tag):
@@ -143,6 +153,8 @@ class Page:
             self.in_link.append(self.in_link[up] or tag == "a")
             self.silent.append(self.silent[up] or tag in SILENT)
             self.landmark.append(me if tag in LANDMARKS else self.landmark[up])
+            if tag in ("a", "html") and not self.silent[me]:
+                self._note(tag, m["attributes"])
             self.beside.append(stands_beside(tag, m["attributes"], self.landmark[up] >= 0))
             if tag not in VOID and not SELF_CLOSED.search(m["attributes"]):
                 stack.append(me)
@@ -150,6 +162,15 @@ class Page:
         if at < len(source) and not self.silent[stack[-1]]:
             self.pieces.append((stack[-1], self.block, source[at:]))
 
+    def _note(self, tag: str, attributes: str) -> None:
+        values = {}
+        for name, value in ATTRIBUTE.findall(attributes):
+            values.setdefault(name.lower(), value.strip("\"'"))
+        if tag == "a" and values.get("href"):
+            self.links.append(values["href"])
+        elif tag == "html":
+            self.language = self.language or values.get("lang", "")
+
     def text(self, wanted: Sequence[int]) -> str:
         """Text of the wanted elements: one line per block, single spaces within."""
         blocks: dict[int, list[str]] = {}
@@ -208,6 +229,36 @@ class Page:
                 total[self.parent[i]] += density[i]
         return density, total
 
+    def thin_parts(self, core: int) -> tuple[list[int], set[int]]:
+        """Elements beside the way from ``core`` up to the body that belong to the article, and that way.
+
+        Inside a marked article or main element there are none to look for: all of it is taken.
+        """
+        if self.landmark[core] >= 0:
+            return [], set()
+        way, up = {core}, core
+        while up > 0 and self.tags[up] != "body":
+            up = self.parent[up]
+            way.add(up)
+        n = len(self.tags)
+        plain, linked, titles, linked_titles = ([0] * n for _ in range(4))
+        title = [False] * n  # inside a heading
+        for i in range(1, n):
+            title[i] = title[self.parent[i]] or self.tags[i] in HEADINGS
+        for element, _, raw in self.pieces:
+            if not self.dropped[element] and (size := len(raw.strip())):
+                link = self.in_link[element]
+                (linked if link else plain)[element] += size
+                if title[element]:
+                    (linked_titles if link else titles)[element] += size
+        for i in range(n - 1, 0, -1):
+            if self.parent[i] not in way:
+                for sizes in (plain, linked, titles, linked_titles):
+                    sizes[self.parent[i]] += sizes[i]
+        return [i for i in range(1, n) if self.parent[i] in way and self.parent[i] != core and i not in way
+                and self.tags[i] != "article" and not self.dropped[i]
+                and (titles[i] or not linked_titles[i] and plain[i] >= linked[i])], way
+
     def main_text(self) -> str:
         self.drop_surroundings()
         density, total = self.densities()
@@ -228,12 +279,15 @@ class Page:
             chosen[i], mark = 2, self.landmark[i]
             if mark >= 0:
                 chosen[mark] = max(chosen[mark], 1 + (self.tags[mark] == "article"))
+        beside, way = self.thin_parts(core)
+        for i in beside:
+            chosen[i] = 2
         for i in range(1, n):
             from_above = chosen[self.parent[i]]
             if from_above == 1 and self.tags[i] == "article":
                 from_above = 0
             chosen[i] = 0 if self.dropped[i] else max(chosen[i], from_above)
-        return self.text(chosen)
+        return self.text([c or i in way and total[core] > 0 for i, c in enumerate(chosen)])
 
 
 def main_text(source: Column) -> Column:

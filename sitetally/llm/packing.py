@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -25,12 +26,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from sitetally.llm.common import read_table, stored
 
 SEQUENCE_TOKENS = 2048
 CLOSING_ID = 1
 TOKENIZER = "byte_bpe_50k.json"
+#: White space in a row from which on the fast encoder could run out of stack; such texts go to the slower one.
+LONG_SPACE = 20_000
 #: How byte-level tokenizer files of this kind split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -120,11 +124,19 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     byte = {chr(b): b for b in printed}
     byte |= {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printed}))}
     special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-    plain = {bytes(byte[c] for c in token): i for token, i in rules["model"]["vocab"].items()
-             if token not in special}
+    vocabulary = rules["model"]["vocab"]
+    plain = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in rules["model"]["merges"])
+    merged = [vocabulary["".join(pair)] for pair in merges]
+    if merged != sorted(merged):
+        raise ValueError(f"{path} does not number its entries in the order of its merges")
     return plain, special
 
 
+def has_long_space(text: str) -> bool:
+    return len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text))
+
+
 def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, room: int,
         closing_id: int) -> DataFrame:
     """Pieces (doc_id, start, length, ids_crc32, doc_tokens) with their rank in the task.
@@ -132,17 +144,23 @@ def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, room: int,
     ``rank`` counts earlier pieces of the same length in the same ``part``.
     """
     plain, special = read_vocabulary(tokenizer)  # sent along: executors need no copy of the file
+    with open(tokenizer, encoding="utf-8") as f:
+        rules = f.read()
     id_type = docs.schema[doc_id].dataType
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=plain, special_tokens=special)
+        slower = None
         seen = np.zeros(room + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc, content in zip(batch["doc_id"], batch["text"]):
                 content = content or ""
-                if any(s in content for s in special):
+                if has_long_space(content):
+                    slower = slower or Tokenizer.from_str(rules)
+                    found = slower.encode(content, add_special_tokens=False).ids
+                elif any(s in content for s in special):
                     found = model.encode(content, allowed_special="all")
                 else:
                     found = model.encode_ordinary(content)

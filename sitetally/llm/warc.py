@@ -9,7 +9,6 @@ names the other, so a text can be traced to its page and back.
 from __future__ import annotations
 
 import html
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,9 +20,6 @@ from sitetally.llm.html_text import Page
 LINE = "\r\n"
 #: A record ends with two empty lines' worth of line breaks.
 RECORD_END = LINE * 2
-LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title|\Z)", re.I | re.S)
-LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 
 
 def one_line(raw: str) -> str:
@@ -32,12 +28,9 @@ def one_line(raw: str) -> str:
 
 def describe(page: str | None) -> tuple[str, str, str]:
     """Plain text of the whole page, its title and language, and its links line by line."""
-    page = page or ""
-    title, language = TITLE.search(page), LANGUAGE.search(page)
-    fields = [f"title: {one_line(title[1])}"] if title else []
-    fields += [f"language: {language[1]}"] if language else []
-    links = [f"outlink: {one_line(x.strip(chr(34) + chr(39)))}" for x in LINK.findall(page)]
     read = Page(page)
+    fields = [f"{name}: {one_line(value)}" for name, value in (("title", read.title), ("language", read.language)) if value]
+    links = [f"outlink: {one_line(link)}" for link in read.links]
     return read.text([True] * len(read.tags)), LINE.join(fields), LINE.join(links)
 
 
@@ -74,17 +67,19 @@ def derive(responses: DataFrame) -> DataFrame:
 
     ``responses`` has the text columns record_id, target_uri, date, http_header
     and payload; payload_digest is used where present and computed otherwise.
-    Missing values leave their header out; a NULL payload counts as empty.
-    Repeated responses give repeated records.  Columns: record_type, record_id,
+    Missing values leave their header out; a NULL payload counts as empty.  The
+    records of a response without an identifier get theirs from its target, date
+    and content.  Repeated responses give repeated records.  Columns: record_type, record_id,
     refers_to, target_uri, date, payload_digest, block_digest, header, block.
     """
     payload = F.coalesce(F.col("payload"), F.lit(""))
     given = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
     source = responses.select(
-        F.coalesce("record_id", F.lit("")).alias("refers_to"), "target_uri", "date", "http_header",
+        F.col("record_id").alias("refers_to"), "target_uri", "date", "http_header",
         F.coalesce(given, digest(payload)).alias("payload_digest"), described(payload).alias("page"))
-    metadata_id = derived_id(F.col("refers_to"), "metadata")
-    conversion_id = derived_id(F.col("refers_to"), "conversion")
+    source_id = F.coalesce("refers_to", F.to_json(F.struct("target_uri", "date", "payload_digest")))
+    metadata_id = derived_id(source_id, "metadata")
+    conversion_id = derived_id(source_id, "conversion")
     server_said = F.transform(F.filter(F.split(F.coalesce("http_header", F.lit("")), r"\r?\n"),
                                        lambda x: x != ""), lambda x: F.concat(F.lit("http: "), x))
     about = F.concat_ws(LINE, F.filter(F.array(

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -136,6 +137,15 @@ def test_packed_pieces_give_back_the_documents(spark, byte_model):
     assert packing.pack(docs.limit(0), byte_model).count() == 0
 
 
+def test_long_white_space_keeps_the_ids_of_the_library(spark, byte_model):
+    texts = ["a" + " " * 3_000_000 + "b", "\n \t" * 400_000, "x" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = packing.cut(docs, byte_model, "doc_id", "text", 1 << 30, 1)
+    library = Tokenizer.from_file(byte_model)
+    got = {r.doc_id: r.ids_crc32 for r in cut.collect()}
+    assert got == {i: zlib.crc32(np.array(library.encode(t).ids + [1], "<u4").tobytes()) for i, t in enumerate(texts)}
+
+
 # -- vector search --------------------------------------------------------------
 
 def test_search_finds_the_true_neighbours(spark):
@@ -244,6 +254,21 @@ def test_an_article_in_two_marked_parts_stays_whole(page, cut):
     assert html_text.Page(page % body).main_text() == "\n".join(LONG)
 
 
+@pytest.mark.parametrize("body", [
+    "<div id=page>{nav}<div class=story><div class=section>{0}</div><div class=section>{1}</div><div class=section>{2}</div></div></div>",
+    "<div>{nav}<section>{0}{1}</section><section><h2>Needed</h2><ul><li>Flour<li>Two eggs</ul></section>{2}</div>",
+    "<div>{nav}<div class=text>{0}{1}{2}</div><div><h2>Sources</h2><a href=/1>The first source</a><br><a href=/2>Another</a></div></div>",
+    "{nav}<div><div>{0}</div><table><tr><td>1990<td>12<tr><td>2000<td>15</table>{1}{2}</div>",
+    "{nav}<h1>A title</h1><div>{0}{1}{2}</div>"])
+def test_thin_parts_of_an_article_stay(body):
+    """All that these pages show is the article, but for a menu without a mark, a card and comments."""
+    parts = ["".join(f"<p>{p}</p>" for p in part) for part in (LONG[:5], LONG[5:7], LONG[7:])]
+    whole = html_text.Page(body.format(*parts, nav=""))
+    menu = "<ul><li><a href=/>Home</a><li><a href=/new>What is new</a></ul>"
+    page = "<body>" + body.format(*parts, nav=menu) + CARD + f"<div id=comments><p>{LONG[0]}</p></div>"
+    assert html_text.Page(page).main_text() == whole.text([True] * len(whole.tags))
+
+
 @pytest.mark.parametrize("attributes, shown", [
     ('style="overflow:hidden"', True), ("data-hidden='false'", True), ("data-to=/hidden/page", True),
     ('title="its role = menu"', True), ("data-class=sidebar", True), ("hidden", False), ('Hidden=""', False),
@@ -287,6 +312,29 @@ def test_odd_pages(spark):
     assert {r.html: r.text for r in got.collect()} == pages
 
 
+def test_page_facts_come_from_elements():
+    page = """<html data-lang=xx lang="en-GB"><!-- <a href=/comment> --><svg><title>no</title></svg><title>A &amp; B</title>
+    <script>'<a href="/script">'</script><a data-href=/no href='/yes'>x</a><a name=here>y</a>"""
+    text, about, links = warc.describe(page)
+    assert (text, about, links) == ("xy", "title: A & B\r\nlanguage: en-GB", "outlink: /yes")
+
+
+def test_unclosed_elements_take_no_time():
+    began = time.perf_counter()
+    for piece in ("<a ", "<a '", '<p "', "<title ", "<!-", "</"):
+        warc.describe(piece * 100_000)
+    assert time.perf_counter() - began < 6
+
+
+def test_responses_without_identifier_are_told_apart(spark):
+    rows = [(None, "http://a/1", None, None, "x"), (None, "http://a/2", None, None, "x")] * 2
+    schema = "record_id string, target_uri string, date string, http_header string, payload string"
+    records = warc.derive(spark.createDataFrame(rows, schema)).collect()
+    assert len(records) == 8 and len({r.record_id for r in records}) == 4
+    assert not any("WARC-Refers-To:" in r.header for r in records)
+    assert warc.derive(spark.createDataFrame([], schema)).count() == 0
+
+
 # -- archive records ------------------------------------------------------------
 
 def test_records_written_and_read_back(spark, scratch_dir):
