@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.windows import windowed_distinct, windowed_distinct_counts, with_keys
+from sitetally.operators.windows import once_a_month, windowed_distinct_counts, with_keys
 
 COLIDS = list(range(1, 12))
 # Org types counted as education (column 8).
@@ -34,6 +34,7 @@ LOOPBACK = "127.0.0.1"
 RESIDENCE_FLAGS = ["c2", "c3", "c4", "c5", "c6"]
 ORG_FLAGS = ["c7", "c8", "c9", "c10", "c11"]
 FLAGS = RESIDENCE_FLAGS + ORG_FLAGS
+ADDRESS_FLAGS = [f for f in FLAGS if f != "c7"]  # column 7 of address rows is a sum over classes
 
 
 def _residence_flags(country: Column, continent: Column, known: Column) -> list[Column]:
@@ -126,23 +127,33 @@ def account_cells_from_counts(counts: DataFrame, windows: DataFrame) -> DataFram
     return _cells(counts, windows, {1: F.col("n"), **{int(f[1:]): F.col(f) for f in FLAGS}})
 
 
-def address_cells(visitors_in_windows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Cells from distinct (anchor, period, ip, host, _class) rows with c2-c6, c8-c11.
+def address_cells(facts: DataFrame, windows: DataFrame, ids: list[str], ready: str | None = None,
+                  ended: DataFrame | None = None) -> DataFrame:
+    """Cells from session facts with c1-c6, c8-c11 and ``_class``, counting distinct ``ids`` per window.
 
-    Column 7 sums the per-class distinct visitors over classes other than 0 and 4.
+    Column 7 sums the distinct identities of each class over classes other than
+    0 and 4.  Columns 7-11 count a fact from the month of ``ready`` on, where given.
+    All columns come from one count: a fact stands for its identity as such and for
+    its identity within the class, told apart by ``_scope``.
     """
-    per_visitor = visitors_in_windows.groupBy("anchor", "period", "ip", "host").agg(
-        *[F.max(F.col(f).cast("int")).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
-    counts = per_visitor.groupBy("anchor", "period").agg(
-        F.count(F.lit(1)).alias("c1"),
-        *[F.sum(f).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
-    org = (visitors_in_windows.where(F.col("_class").isNotNull()
-                                     & ~F.col("_class").isin(*NOT_ORG_CLASSES))
-           .select("anchor", "period", "_class", "ip", "host").distinct()
-           .groupBy("anchor", "period").agg(F.count(F.lit(1)).alias("c7")))
-    counts = counts.join(org, ["anchor", "period"], "full")
-    return _cells(counts, windows, {1: F.col("c1"), 7: F.col("c7"),
-                                    **{int(f[1:]): F.col(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]}})
+    columns = [f"c{k}" for k in COLIDS]
+
+    def scope(name: Column, month: Column, wanted: list[str], always: bool = False) -> Column:
+        return F.struct(name.alias("_scope"), month.alias("_ready"), *[
+            (F.lit(always) if c == "c7" else F.col(c) if c in wanted else F.lit(False)).alias(c) for c in columns])
+
+    start = F.trunc("start", "month")
+    later = start if ready is None else F.trunc(ready, "month")
+    in_class = F.when(~F.col("_class").isin(*NOT_ORG_CLASSES), scope(F.col("_class"), later, [], True))
+    if ready is None:
+        scopes = F.array(scope(F.lit(-1), start, columns), in_class)
+    else:
+        scopes = F.array(scope(F.lit(-1), start, columns[:6]), scope(F.lit(-2), later, columns[7:]), in_class)
+    scoped = facts.select(*ids, "start", F.explode(F.filter(scopes, lambda x: x.isNotNull())).alias("_s")).select(
+        *ids, "start", "_s.*")
+    counts = windowed_distinct_counts(scoped, windows, "start", ["_scope", *ids], columns,
+                                      ready=None if ready is None else "_ready", ended=ended)
+    return _cells(counts, windows, {int(c[1:]): F.col(c) for c in columns})
 
 
 def add_cells(*parts: DataFrame) -> DataFrame:
@@ -189,35 +200,6 @@ def address_sessions(sessions: DataFrame, hits: DataFrame, continents: DataFrame
     return flagged.join(first, "session_id", "left")
 
 
-def login_ips_in_windows(logins: DataFrame, windows: DataFrame) -> DataFrame:
-    """(anchor, period, ip) of addresses used for a login inside each window."""
-    return windowed_distinct(logins, windows, "ts", ["ip"])
-
-
-def _visitors_in_windows(sessions: DataFrame, windows: DataFrame,
-                         download_inside: bool = False) -> DataFrame:
-    """Distinct (anchor, period, ip, host, _class) of sessions starting in each window.
-
-    Sessions are reduced to their visitor, class and buckets before being
-    repeated per window, so the fan-out runs on visitors per month rather
-    than on sessions.  With ``download_inside`` only sessions whose first
-    download comes before the window's stop count.
-    """
-    ids = ["ip", "host", "_class"]
-    if download_inside:
-        sessions = sessions.withColumn("_dl_month", F.trunc("first_download", "month"))
-        ids.append("_dl_month")
-    rows = windowed_distinct(sessions, windows, "start", ids, RESIDENCE_FLAGS + ORG_FLAGS[1:])
-    if download_inside:
-        rows = rows.where(F.col("_dl_month") <= F.col("anchor")).drop("_dl_month")
-    return rows
-
-
-def _guests(rows: DataFrame, login_ips: DataFrame) -> DataFrame:
-    """Rows whose address had no login in the same window."""
-    return rows.join(login_ips, ["anchor", "period", "ip"], "left_anti")
-
-
 def _not_loopback(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("ip") != LOOPBACK)
 
@@ -231,29 +213,27 @@ def _short_job_free_downloads(sessions: DataFrame) -> DataFrame:
                           & (F.col("jobs") == 0) & F.col("first_download").isNotNull())
 
 
-def guest_interactive_users(sessions: DataFrame, login_ips: DataFrame,
-                            windows: DataFrame) -> DataFrame:
+def _guest_cells(sessions: DataFrame, logins: DataFrame, windows: DataFrame, ready: str | None = None) -> DataFrame:
+    """Distinct (ip, host) of the sessions, in windows without a login from that address."""
+    return address_cells(_not_loopback(sessions).withColumn("c1", F.lit(True)), windows, ["ip", "host"], ready,
+                         ended=logins.select("ip", "ts"))
+
+
+def guest_interactive_users(sessions: DataFrame, logins: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 7: distinct (ip, host) of guest sessions of 900 s or more with no jobs."""
-    rows = _visitors_in_windows(_long_job_free(_not_loopback(sessions)), windows)
-    return address_cells(_guests(rows, login_ips), windows)
+    return _guest_cells(_long_job_free(sessions), logins, windows)
 
 
-def guest_download_users(sessions: DataFrame, login_ips: DataFrame,
-                         windows: DataFrame) -> DataFrame:
+def guest_download_users(sessions: DataFrame, logins: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 8: distinct (ip, host) of short job-free guest sessions with a download.
 
     Columns 1-6 need the session to hold a download; columns 7-11 need the
     download itself inside the window.
     """
-    short = _short_job_free_downloads(_not_loopback(sessions))
-    any_dl = _guests(_visitors_in_windows(short, windows), login_ips)
-    in_window = _guests(_visitors_in_windows(short, windows, download_inside=True), login_ips)
-    res = address_cells(any_dl, windows).where(F.col("colid") <= 6)
-    org = address_cells(in_window, windows).where(F.col("colid") >= 7)
-    return res.unionByName(org)
+    return _guest_cells(_short_job_free_downloads(sessions), logins, windows, ready="first_download")
 
 
-def _linked_users(sessions_in_windows: DataFrame, logins: DataFrame, windows: DataFrame) -> DataFrame:
+def _linked_users(sessions: DataFrame, logins: DataFrame, windows: DataFrame, ready: str | None = None) -> DataFrame:
     """Registered users whose login addresses (at any time) match the sessions' addresses.
 
     Columns 1-6 follow the sessions' country buckets; 7-11 their domain class.
@@ -264,51 +244,38 @@ def _linked_users(sessions_in_windows: DataFrame, logins: DataFrame, windows: Da
     local = logins.where(F.col("ip") == LOOPBACK).select("user").distinct()
     user_ips = logins.select("ip", "user").distinct().join(
         local.withColumn("_local", F.lit(True)), "user", "left")
-    per_ip = sessions_in_windows.groupBy("anchor", "period", "ip", "_class").agg(
-        *[F.max(F.col(f).cast("int")).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
-    linked = per_ip.join(user_ips, "ip", "inner")
+    if ready is not None:
+        sessions = sessions.withColumn(ready, F.trunc(ready, "month"))
+    # one row per address and month before users are looked up, not one per session
+    per_ip = once_a_month(sessions, "start", ["ip", "_class", "start", *ADDRESS_FLAGS, *([ready] if ready else [])])
     away = F.col("_local").isNull()
-    per_user = linked.withColumns({f: F.when(away, F.col(f)) for f in RESIDENCE_FLAGS}).groupBy("anchor", "period", "user").agg(
-        F.max(away.cast("int")).alias("c1"),
-        *[F.max(f).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
-    counts = per_user.groupBy("anchor", "period").agg(
-        F.sum("c1").alias("c1"), *[F.sum(f).alias(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]])
-    org = (linked.where(F.col("_class").isNotNull() & ~F.col("_class").isin(*NOT_ORG_CLASSES))
-           .select("anchor", "period", "_class", "user").distinct()
-           .groupBy("anchor", "period").agg(F.count(F.lit(1)).alias("c7")))
-    counts = counts.join(org, ["anchor", "period"], "full")
-    cells = _cells(counts, windows, {1: F.col("c1"), 7: F.col("c7"),
-                                    **{int(f[1:]): F.col(f) for f in RESIDENCE_FLAGS + ORG_FLAGS[1:]}})
+    linked = per_ip.join(user_ips, "ip", "inner").withColumns(
+        {"c1": away} | {f: away & F.col(f) for f in RESIDENCE_FLAGS})
+    cells = address_cells(linked, windows, ["user"], ready)
     return cells.withColumn("value", F.col("value") + F.when(
         F.col("colid") <= 6, local.agg(F.count(F.lit(1))).scalar()).otherwise(0))
 
 
-def interactive_users(sessions: DataFrame, logins: DataFrame, login_ips: DataFrame,
-                      windows: DataFrame) -> DataFrame:
+def interactive_users(sessions: DataFrame, logins: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 3: row 7 plus registered users who logged in from a long job-free session's address.
 
     Columns 1-6 add those users to the interactive guests; columns 7-11 count
     only the users matched through such sessions, by domain class.
     """
-    linked = _linked_users(_visitors_in_windows(_long_job_free(sessions), windows), logins, windows)
-    guests_row = guest_interactive_users(sessions, login_ips, windows).where(F.col("colid") <= 6)
+    linked = _linked_users(_long_job_free(sessions), logins, windows)
+    guests_row = guest_interactive_users(sessions, logins, windows).where(F.col("colid") <= 6)
     return add_cells(guests_row, linked.where(F.col("colid") <= 6)).unionByName(
         linked.where(F.col("colid") >= 7))
 
 
-def download_users(sessions: DataFrame, logins: DataFrame, login_ips: DataFrame,
-                   windows: DataFrame) -> DataFrame:
+def download_users(sessions: DataFrame, logins: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 4: row 8 plus registered users linked through job-free download sessions of any length.
 
     Columns 7-11 need the download inside the window.
     """
     free = sessions.where((F.col("jobs") == 0) & F.col("first_download").isNotNull())
-    linked = add_cells(
-        _linked_users(_visitors_in_windows(free, windows), logins, windows)
-        .where(F.col("colid") <= 6),
-        _linked_users(_visitors_in_windows(free, windows, download_inside=True), logins, windows)
-        .where(F.col("colid") >= 7))
-    return add_cells(guest_download_users(sessions, login_ips, windows), linked)
+    return add_cells(guest_download_users(sessions, logins, windows),
+                     _linked_users(free, logins, windows, ready="first_download"))
 
 
 def total_users(registered: DataFrame, guest_interactive: DataFrame,

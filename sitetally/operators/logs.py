@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitetally.config import stored
 from sitetally.functions.parsing import (access_fields, auth_fields,
                                          collapse_slashes, wall_clock)
 
@@ -52,11 +53,11 @@ def chosen_files(lines: DataFrame) -> DataFrame:
 def dedupe_log_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of the preferred copy of each delivered day, tagged with kind and day.
 
-    The file list is joined back on ``source_file``; adaptive execution
-    broadcasts it at run time when it is small, as it normally is (one row
-    per daily file).
+    The file list (one row per daily file) is written first.  Its size is then known
+    when the join back is planned, so a small list is broadcast and no raw line is
+    shuffled; a list too large for that is joined by ``source_file``.
     """
-    files = chosen_files(lines)
+    files = stored(chosen_files(lines), "chosen-files")
     return (lines.join(files, "source_file", "inner")
             .select("kind", "source_file", "line_no", "file_day", "line"))
 

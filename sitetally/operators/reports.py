@@ -8,10 +8,11 @@ per-(user, month) rows before the window fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.windows import window_months, windowed_distinct_counts
+from sitetally.operators.windows import (ROLLING_PERIODS, in_fixed_groups, window_months, windowed_distinct_counts,
+                                         windows_from)
 
 TEST_ACCOUNT = "gridstat"
 TEST_ACCOUNT_PREFIX = "hctest"
@@ -50,6 +51,41 @@ def windowed_sums(facts: DataFrame, windows: DataFrame, ts_col: str, measures: d
         *[combine.get(k, F.sum)(k).alias(k) for k in measures])
 
 
+def windowed_user_sums(facts: DataFrame, windows: DataFrame, ts_col: str, user: str, measures: dict[str, Column],
+                       values: dict[str, Column], static: DataFrame | None = None,
+                       combine: dict | None = None) -> DataFrame:
+    """Sums over users of ``values``, which depend on a user's ``measures`` inside the window.
+
+    In windows with a fixed start a user's running totals change only in months with
+    facts, so each such month adds what ``values`` gain or lose in it (a user who passes
+    a limit counts from then on), and a window adds up the changes until its
+    anchor.  Only rolling windows repeat monthly rows.  ``static`` adds columns by user.
+    """
+    combine = {m: F.sum for m in measures} | (combine or {})
+    month = F.trunc(F.col(ts_col), "month")
+    monthly = facts.groupBy(user, month.alias("_m"), (F.col(ts_col).cast("timestamp") == month.cast("timestamp"))
+                            .alias("_at_start")).agg(*[v.alias(k) for k, v in measures.items()])
+    if static is not None:
+        monthly = monthly.join(static, user)
+    more = [] if static is None else [c for c in static.columns if c != user]
+    order = Window.partitionBy("period", "_gs", user).orderBy("_m")
+    running = in_fixed_groups(monthly, "_m", "_at_start").groupBy("period", "_gs", user, "_m", *more).agg(
+        *[f(m).alias(m) for m, f in combine.items()]).withColumns({m: f(m).over(order) for m, f in combine.items()})
+    worth = running.withColumns({k: v.cast("long") for k, v in values.items()})
+    changes = worth.select("period", "_gs", "_m", *[
+        (F.col(k) - F.coalesce(F.lag(k).over(order), F.lit(0))).alias(k) for k in values]).groupBy(
+        "period", "_gs", "_m").agg(*[F.sum(k).alias(k) for k in values])
+    fixed = windows_from(changes, windows).groupBy("anchor", "period").agg(*[F.sum(k).alias(k) for k in values])
+
+    wm = F.broadcast(window_months(windows.where(F.col("period").isin(*ROLLING_PERIODS))).select(
+        "anchor", "period", "start", "month"))
+    rolling = monthly.join(wm, monthly["_m"] == wm["month"], "inner").where(
+        ~(F.col("_at_start") & (F.col("month") == F.col("start")))).groupBy("anchor", "period", user, *more).agg(
+        *[f(m).alias(m) for m, f in combine.items()]).groupBy("anchor", "period").agg(
+        *[F.sum(v.cast("long")).alias(k) for k, v in values.items()])
+    return fixed.unionByName(rolling)
+
+
 def _rows(values: DataFrame, rows: dict[int, Column]) -> DataFrame:
     return values.select("anchor", "period", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rowid"), v.cast("long").alias("value"))
@@ -123,13 +159,11 @@ def simulation_time(tool_sessions: DataFrame, launches: DataFrame, windows: Data
 def heavy_users(tool_sessions: DataFrame, launches: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 6: non-test users with >= 600 s session CPU; row 9: users with >= 10 launches."""
     real = tool_sessions.where(~is_test_account(F.col("username")))
-    cpu = windowed_sums(real, windows, "start", {"cpu": F.sum("cputime")}, ["username"])
-    heavy_cpu = cpu.where(F.col("cpu") >= HEAVY_CPU_SECONDS).groupBy("anchor", "period").agg(
-        F.count(F.lit(1)).alias("r6"))
+    heavy_cpu = windowed_user_sums(real, windows, "start", "username", {"cpu": F.sum("cputime")},
+                                   {"r6": F.coalesce(F.col("cpu") >= HEAVY_CPU_SECONDS, F.lit(False))})
     ok = launches.where(F.col("success") == 1)
-    n = windowed_sums(ok, windows, "datetime", {"n": F.count(F.lit(1))}, ["user"])
-    heavy_n = n.where(F.col("n") >= HEAVY_LAUNCHES).groupBy("anchor", "period").agg(
-        F.count(F.lit(1)).alias("r9"))
+    heavy_n = windowed_user_sums(ok, windows, "datetime", "user", {"launches": F.count(F.lit(1))},
+                                 {"r9": F.col("launches") >= HEAVY_LAUNCHES})
     full = (windows.select("anchor", "period").join(heavy_cpu, ["anchor", "period"], "left")
             .join(heavy_n, ["anchor", "period"], "left"))
     rows = _rows(full, {6: F.coalesce("r6", F.lit(0)), 9: F.coalesce("r9", F.lit(0))})
@@ -140,16 +174,11 @@ def user_tenure(launches: DataFrame, windows: DataFrame) -> DataFrame:
     """Row 8: summed spans of repeat users x 86400 / all users; row 10: users with span >= 90 days."""
     ok = successful_launches(launches)
     first = ok.groupBy("user").agg(F.min("datetime").alias("_first"))
-    per = windowed_sums(ok, windows, "datetime",
-                        {"n": F.count(F.lit(1)), "last": F.max("datetime")}, ["user"],
-                        combine={"last": F.max})
-    per = per.withColumn("last", F.col("last").cast("timestamp"))
-    spans = per.join(first, "user", "inner").withColumn(
-        "span", F.datediff(F.to_date("last"), F.to_date("_first")))
-    agg = spans.groupBy("anchor", "period").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.sum(F.when(F.col("n") > 1, F.col("span")).otherwise(0)).alias("spans"),
-        F.count_if(F.col("span") >= TENURE_DAYS).alias("r10"))
+    span = F.datediff(F.to_date("last"), F.to_date("_first"))
+    agg = windowed_user_sums(
+        ok, windows, "datetime", "user", {"launches": F.count(F.lit(1)), "last": F.max("datetime")},
+        {"users": F.lit(1), "spans": F.when(F.col("launches") > 1, span).otherwise(0), "r10": span >= TENURE_DAYS},
+        static=first, combine={"last": F.max})
     active = agg.where(F.col("users") > 0)
     return _rows(active, {8: round_half_up(F.col("spans") * 86400 / F.col("users")),
                           10: F.col("r10")})

@@ -118,9 +118,40 @@ FIXED_START_PERIODS = (1, 3, 0, 13, 14)
 ROLLING_PERIODS = (12,)
 
 
+def in_fixed_groups(df: DataFrame, month: str, at_start: str, open_start: bool = True) -> DataFrame:
+    """Each row once per fixed-start period, with the start ``_gs`` of the windows that can hold it."""
+    groups = F.array(*[F.struct(F.lit(p).alias("period"), window_start(F.col(month), p).alias("_gs"))
+                       for p in FIXED_START_PERIODS])
+    rows = df.withColumn("_g", F.explode(groups)).select(*df.columns, "_g.period", "_g._gs").where(
+        F.col(month) >= F.col("_gs"))
+    if open_start:
+        rows = rows.where(~(F.col(at_start) & (F.col(month) == F.col("_gs"))))
+    return rows
+
+
+def windows_from(changes: DataFrame, windows: DataFrame) -> DataFrame:
+    """Changes (period, _gs, _m, ...) with the anchor of every fixed-start window that ends in or after month ``_m``."""
+    fixed = windows.where(F.col("period").isin(*FIXED_START_PERIODS)).select(
+        "anchor", F.col("period").alias("_wp"), "start")
+    return changes.join(fixed, (F.col("period") == F.col("_wp")) & (F.col("_gs") == F.col("start"))
+                        & (F.col("_m") <= F.col("anchor")), "inner").drop("_wp", "start")
+
+
+def once_a_month(facts: DataFrame, ts_col: str, columns: list[str]) -> DataFrame:
+    """Distinct ``columns`` of each month, and apart from them those of its first instant.
+
+    ``ts_col`` becomes the month's first instant or a second later, which is all that
+    windows ask of it.
+    """
+    month = F.trunc(F.col(ts_col), "month").cast("timestamp")
+    stamp = F.when(F.col(ts_col).cast("timestamp") == month, month).otherwise(month + F.expr("INTERVAL 1 SECOND"))
+    return facts.select(*[c for c in columns if c != ts_col], stamp.alias(ts_col)).distinct()
+
+
 def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str, ids: list[str],
                              flags: list[str] = (), static: DataFrame | None = None,
-                             open_start: bool = True, keys: list[str] = ()) -> DataFrame:
+                             open_start: bool = True, keys: list[str] = (), ready: str | None = None,
+                             ended: DataFrame | None = None) -> DataFrame:
     """Per (anchor, period): distinct ``ids`` inside the window, and per flag the
     distinct ``ids`` with that flag set on any of their facts inside it.
 
@@ -132,16 +163,21 @@ def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str,
     reduced facts, once per month they cover.  ``static`` optionally adds
     per-identity flags (keyed by ``ids``) after the facts are reduced.
     ``keys`` are grouping columns counted separately (such as the tool).
+
+    A fact counts from the month ``ready`` on, where that names a column.
+    ``ended`` holds events (``ts`` and some of ``ids``): an identity counts in no
+    window that holds one of its events.  As windows of a group grow with their anchor,
+    it joins the count in its first month and leaves it in that of its first event.
     Returns anchor, period, the keys, n and one count per flag (NULL when 0).
     """
-    keys = list(keys)
+    keys, flags = list(keys), list(flags)
     month = F.trunc(F.col(ts_col), "month")
+    at_start = F.col(ts_col).cast("timestamp") == month.cast("timestamp")
+    from_month = month if ready is None else F.greatest(month, F.trunc(F.col(ready), "month"))
     reduced = facts.select(
         *keys, *ids, *[F.coalesce(F.col(f).cast("boolean"), F.lit(False)).alias(f) for f in flags
                 if static is None or f not in static.columns],
-        month.alias("_month"),
-        (F.col(ts_col).cast("timestamp") == month.cast("timestamp")).alias("_at_start")
-    ).distinct()
+        month.alias("_month"), at_start.alias("_at_start"), from_month.alias("_from")).distinct()
     if static is not None:
         extra = [f for f in flags if f in static.columns]
         reduced = reduced.join(static.select(*ids, *extra), list(ids), "left")
@@ -149,34 +185,39 @@ def windowed_distinct_counts(facts: DataFrame, windows: DataFrame, ts_col: str,
             reduced = reduced.withColumn(f, F.coalesce(F.col(f).cast("boolean"), F.lit(False)))
     measures = ["n", *flags]
 
-    groups = F.array(*[F.struct(F.lit(p).alias("period"),
-                                window_start(F.col("_month"), p).alias("_gs"))
-                       for p in FIXED_START_PERIODS])
-    per_group = reduced.select("*", F.explode(groups).alias("_g")).select(
-        *keys, *ids, *flags, "_month", "_at_start", "_g.period", "_g._gs").where(
-        F.col("_month") >= F.col("_gs"))
-    if open_start:
-        per_group = per_group.where(~(F.col("_at_start") & (F.col("_month") == F.col("_gs"))))
-    firsts = per_group.groupBy("period", "_gs", *keys, *ids).agg(
-        F.min("_month").alias("n"), *[F.min(F.when(F.col(f), F.col("_month"))).alias(f)
-                                      for f in flags])
-    firsts_long = firsts.select("period", "_gs", *keys, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("_m")) for m in measures]))
-        .alias("_x")).select("period", "_gs", *keys, "_x.*").where(F.col("_m").isNotNull())
-    new_per_month = firsts_long.groupBy("period", "_gs", *keys, "_m", "measure").agg(
-        F.count(F.lit(1)).alias("k"))
-    fixed_windows = windows.where(F.col("period").isin(*FIXED_START_PERIODS)).select(
-        "anchor", F.col("period").alias("_wp"), "start")
-    fixed = (new_per_month.join(
-        fixed_windows, (F.col("period") == F.col("_wp"))
-        & (F.col("_gs") == F.col("start")) & (F.col("_m") <= F.col("anchor")), "inner")
-        .groupBy("anchor", "period", *keys).pivot("measure", measures).agg(F.sum("k")))
-
+    firsts = in_fixed_groups(reduced, "_month", "_at_start", open_start).groupBy(
+        "period", "_gs", *keys, *ids).agg(
+        F.min("_from").alias("n"), *[F.min(F.when(F.col(f), F.col("_from"))).alias(f) for f in flags])
+    end = F.lit(None).cast("date")
+    if ended is not None:
+        by = [c for c in ended.columns if c != "ts"]
+        events = once_a_month(ended, "ts", ended.columns).withColumn("_month", F.trunc("ts", "month")).withColumn(
+            "_at_start", F.col("ts") == F.col("_month").cast("timestamp"))
+        ends = in_fixed_groups(events, "_month", "_at_start", open_start).groupBy("period", "_gs", *by).agg(
+            F.min("_month").alias("_end"))
+        firsts, end = firsts.join(ends, ["period", "_gs", *by], "left"), F.col("_end")
+    changes = firsts.select("period", "_gs", *keys, end.alias("_end"), F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("_m")) for m in measures])).alias("_x")).select(
+        "period", "_gs", *keys, "_end", "_x.*").where(
+        F.col("_m").isNotNull() & (F.col("_end").isNull() | (F.col("_m") < F.col("_end"))))
+    changes = changes.select("period", "_gs", *keys, "measure", F.explode(F.array(
+        F.struct("_m", F.lit(1).alias("k")), F.struct(F.col("_end").alias("_m"), F.lit(-1).alias("k")))).alias("_x"))
+    per_month = changes.select("period", "_gs", *keys, "measure", "_x.*").where("_m IS NOT NULL").groupBy(
+        "period", "_gs", *keys, "_m", "measure").agg(F.sum("k").alias("k"))
+    fixed = windows_from(per_month, windows).groupBy("anchor", "period", *keys).pivot("measure", measures).agg(
+        F.sum("k"))
+
+    rolling_windows = windows.where(F.col("period").isin(*ROLLING_PERIODS))
+    stamp = F.col("_month").cast("timestamp")
     rolling_rows = windowed_distinct(
-        reduced.withColumn("_ts", F.when(F.col("_at_start"), F.col("_month").cast("timestamp"))
-                           .otherwise(F.col("_month").cast("timestamp") + F.expr("INTERVAL 1 SECOND"))),
-        windows.where(F.col("period").isin(*ROLLING_PERIODS)), "_ts", keys + list(ids),
-        list(flags), open_start)
+        reduced.withColumn("_ts", F.when(F.col("_at_start"), stamp).otherwise(stamp + F.expr("INTERVAL 1 SECOND"))),
+        rolling_windows, "_ts", keys + list(ids) + ([] if ready is None else ["_from"]), flags, open_start)
+    if ready is not None:
+        rolling_rows = rolling_rows.where(F.col("_from") <= F.col("anchor")).groupBy(
+            "anchor", "period", *keys, *ids).agg(F.count(F.lit(1)).alias("_facts"), *[F.max(f).alias(f) for f in flags])
+    if ended is not None:
+        rolling_rows = rolling_rows.join(windowed_distinct(ended, rolling_windows, "ts", by, open_start=open_start),
+                                         ["anchor", "period", *by], "left_anti")
     rolling = rolling_rows.groupBy("anchor", "period", *keys).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.col(f).cast("long")).alias(f) for f in flags])
     cols = ["anchor", "period", *keys, *[F.col(m).cast("long").alias(m) for m in measures]]

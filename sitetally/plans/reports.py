@@ -42,7 +42,6 @@ class ReportInputs:
     def for_windows(self, windows: DataFrame) -> ReportInputs:
         """The same inputs, reported for ``windows`` only."""
         subset = copy.copy(self)
-        subset.__dict__.pop("login_ips", None)  # the only shared input made per window
         subset.__dict__["windows"] = self._keep(windows)
         return subset
 
@@ -96,10 +95,6 @@ class ReportInputs:
         return self._keep(A.address_sessions(self.sessions, self.web_hits, self.t.continents(),
                                              self.t.domain_classes()))
 
-    @cached_property
-    def login_ips(self) -> DataFrame:
-        return self._keep(A.login_ips_in_windows(self.logins, self.windows))
-
     @cached_property
     def aliases(self) -> DataFrame:
         return self._keep(T.expand_tool_aliases(self.t.resources(), self.t.tool_versions()))
@@ -118,18 +113,16 @@ class ReportInputs:
         return A.simulation_users(self.launches, self.t.continents(), self.windows)
 
     def guest_interactive_users(self) -> DataFrame:
-        return A.guest_interactive_users(self.address_sessions, self.login_ips, self.windows)
+        return A.guest_interactive_users(self.address_sessions, self.logins, self.windows)
 
     def guest_download_users(self) -> DataFrame:
-        return A.guest_download_users(self.address_sessions, self.login_ips, self.windows)
+        return A.guest_download_users(self.address_sessions, self.logins, self.windows)
 
     def interactive_users(self) -> DataFrame:
-        return A.interactive_users(self.address_sessions, self.logins, self.login_ips,
-                                   self.windows)
+        return A.interactive_users(self.address_sessions, self.logins, self.windows)
 
     def download_users(self) -> DataFrame:
-        return A.download_users(self.address_sessions, self.logins, self.login_ips,
-                                self.windows)
+        return A.download_users(self.address_sessions, self.logins, self.windows)
 
     def total_users(self) -> DataFrame:
         return A.total_users(self.registered_users(), self.guest_interactive_users(),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sitetally.plans import reports, tools, usage
+from sitetally.plans import imports, reports, tools, usage
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct"]
 
@@ -15,3 +15,15 @@ def test_plan_has_no_python_eval_or_cartesian_product(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan
+
+
+def test_choosing_files_moves_no_log_line(spark, small_dir):
+    """Even where the log itself is far too large to send to all tasks."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        lines = imports.dedupe_log_deliveries_query(spark, small_dir)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
