@@ -172,10 +172,11 @@ def audit_orphan_sessions(hits: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def audit_report_coverage(cells: DataFrame, anchors: DataFrame, launches_by_month: DataFrame,
-                          periods: tuple[int, ...]) -> DataFrame:
-    """Findings per (report, anchor): report missing or all zero, periods missing.
+                          periods: tuple[int, ...], stale: DataFrame) -> DataFrame:
+    """Findings per (report, anchor): report missing or all zero, periods missing or out of date.
 
-    An empty simulation report is fine for a month without launches.
+    An empty simulation report is fine for a month without launches.  ``stale``
+    lists (report, anchor, period) whose inputs have changed since they were published.
     """
     expected = anchors.select("anchor", F.explode(F.array(
         *[F.lit(r) for r in ("user", "simulation", "misc")])).alias("report"))
@@ -187,11 +188,15 @@ def audit_report_coverage(cells: DataFrame, anchors: DataFrame, launches_by_mont
     want = F.array(*[F.lit(p) for p in periods])
     missing = F.array_except(want, F.coalesce(F.col("_periods"), F.array().cast("array<int>")))
     quiet_sim = (F.col("report") == "simulation") & (F.coalesce(F.col("launches"), F.lit(0)) == 0)
+    outdated = stale.join(cells.select("report", "anchor", "period").distinct(), ["report", "anchor", "period"],
+                          "left_semi").groupBy("report", "anchor").agg(
+        F.array_join(F.sort_array(F.collect_set("period")), ",").alias("detail")).select(
+        "report", "anchor", F.lit("stale_report").alias("finding"), "detail")
     finding = (F.when(F.col("_cells").isNull() & ~quiet_sim, F.lit("empty_report"))
                .when(F.col("_cells").isNotNull() & (F.size(missing) > 0), F.lit("missing_periods")))
     return joined.select("report", "anchor", finding.alias("finding"),
                          F.array_join(F.transform(missing, lambda p: p.cast("string")), ",")
-                         .alias("detail")).where(F.col("finding").isNotNull())
+                         .alias("detail")).where(F.col("finding").isNotNull()).unionByName(outdated)
 
 
 # -- crawlers that pose as browsers -------------------------------------------------------

@@ -103,6 +103,18 @@ def _access_ok():
     return F.col("_fits") & F.col("ts").isNotNull()
 
 
+def parsed_and_rejected(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of one log kind and the lines that fit no layout, from a single pass over ``lines``.
+
+    The outcome of that pass is written, with the columns of ``lines``.
+    """
+    parse, ok = (_parse_access, _access_ok()) if kind == "access" else (_parse_auth, _auth_ok())
+    parsed = parse(lines).withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    parsed = stored(parsed.withColumn("line", F.when(~F.col("_ok"), F.col("line"))), "parsed-lines")
+    return (parsed.where("_ok").drop("_ok", "_fits", "line"),
+            parsed.where("NOT _ok").select(F.lit(kind).alias("kind"), "source_file", "line_no", "line", "file_day"))
+
+
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Typed requests from access-log lines; lines fitting no layout give no row."""
     return _parse_access(lines).where(_access_ok()).select(*REQUEST_COLUMNS)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.config import fresh_store
+from sitetally.config import fresh_store, stored
 from sitetally.operators import audit as Q
 from sitetally.operators import enrich, traffic
 from sitetally.operators import reports as R
 from sitetally.operators.windows import PERIODS
-from sitetally.plans import imports, usage
-from sitetally.plans.reports import ReportInputs
+from sitetally.plans import imports, incremental, usage
+from sitetally.plans.reports import ROW_GROUPS, ReportInputs
 from sitetally.sources.store import Store
 from sitetally.sources.tables import SourceTables
 
@@ -102,13 +102,20 @@ def audit_orphan_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame
     return Q.audit_orphan_sessions(written.hits, written.sessions)
 
 
-def audit_report_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = ReportInputs(SourceTables(spark, data_dir))
-    cells = inputs.summary_cells()
+def audit_report_coverage(t: SourceTables, store: Store, hits: DataFrame) -> DataFrame:
+    """Check the reports published in ``store`` against the present tables and kept requests.
+
+    Finds months without a report, reports that lack a period or hold nothing, and
+    those whose inputs have changed since.
+    """
+    inputs = ReportInputs(t, hits=hits)
     anchors = inputs.windows.select("anchor").distinct()
     launches = R.successful_launches(inputs.launches).groupBy(
         F.trunc("datetime", "month").alias("month")).agg(F.count(F.lit(1)).alias("launches"))
-    return Q.audit_report_coverage(cells, anchors, launches, PERIODS)
+    stale = incremental.stale_reports(store, inputs, stored(incremental.input_record(inputs), "input-record"))
+    reports = F.coalesce(*[F.when(F.col("rows") == rows, F.lit(report)) for rows, (report, _) in ROW_GROUPS.items()])
+    return Q.audit_report_coverage(store.read("summary_cells"), anchors, launches, PERIODS,
+                                   stale.select(reports.alias("report"), "anchor", "period").distinct())
 
 
 def user_cells(inputs: ReportInputs) -> DataFrame:
@@ -156,6 +163,6 @@ def audit_invariants_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the user rows to a fresh store, then check them and the base tables."""
     inputs = ReportInputs(SourceTables(spark, data_dir))
     store = Store(spark, fresh_store(spark, "invariants"))
-    stored = store.publish_slices("user_cells", user_cells(inputs))
+    published = store.publish_slices("user_cells", user_cells(inputs))
     profiles = store.replace("profiles", inputs.profiles)
-    return audit_invariants(stored, inputs, profiles, imports.load_auth_logs(inputs.t, store))
+    return audit_invariants(published, inputs, profiles, imports.load_auth_logs(inputs.t, store))

@@ -8,17 +8,20 @@ rerun or a restart after a crash loads every file exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitetally.config import fresh_store
+from sitetally.config import fresh_store, stored
 from sitetally.operators import logs, traffic
-from sitetally.sources.store import Store
+from sitetally.sources.log_files import list_log_files, read_log_files
+from sitetally.sources.store import READ, Store
 from sitetally.sources.tables import SourceTables
 
 HIT_COLUMNS = ["source_file", "line_no", "ts", "ip", "user", "uid", "url", "referrer",
                "agent", "dnload"]
 LOGIN_COLUMNS = ["ts", "uid", "user", "ip", "action"]
+#: Table that each kind of log is loaded into.
+TABLE_OF = {"access": "hits", "auth": "logins"}
 SERVICE_ACCOUNTS = ["hubstatus", "hubadmin"]
 LOGIN_ACTIONS = ["login", "simulation"]
 
@@ -83,33 +86,65 @@ def logins(t: SourceTables) -> DataFrame:
 
 # -- loads with a ledger ---------------------------------------------------------------
 
+def _load(t: SourceTables, store: Store, kind: str, files: DataFrame, lines: DataFrame,
+          superseded: DataFrame | None = None) -> None:
+    """Load the lines of new files into their table, and those that fit no layout into its rejects."""
+    table = TABLE_OF[kind]
+    todo = stored(store.new_files(files.select("source_file", "file_day"), table), "new-files")
+    if todo.isEmpty():
+        return
+    lines = lines.select("source_file", "line_no", "line").join(todo, "source_file")
+    parsed, rejects = logs.parsed_and_rejected(lines, kind)
+    kept = (keep_requests(parsed, t).select(*HIT_COLUMNS, "file_day") if kind == "access" else login_candidates(parsed, t))
+    store.ingest(table, table, todo, kept, extra={f"{kind}_rejects": rejects}, superseded=superseded)
+
+
 def load_access_logs(t: SourceTables, store: Store) -> DataFrame:
     """Load new access files into ``hits`` (and rejects), ledger last; return stored hits."""
-    lines = chosen_lines(t, "access")
-    files = lines.select("source_file", "file_day").distinct()
-    day_of = lines.select("source_file", "file_day").distinct()
-    parsed = logs.parse_access_lines(lines.select("source_file", "line_no", "line"))
-    kept = keep_requests(parsed, t).select(*HIT_COLUMNS).join(day_of, "source_file", "inner")
-    rejects = (logs.quarantine_lines(lines.select("source_file", "line_no", "line"),
-                                     t.auth_log().limit(0))
-               .join(day_of, "source_file", "inner"))
-    store.ingest("hits", "hits", files, kept, extra={"access_rejects": rejects})
+    files = stored(logs.chosen_files(t.access_log()).where(F.col("kind") == "access"), "chosen-files")
+    _load(t, store, "access", files, t.access_log())
     return stored_hits(store)
 
 
+def load_new_log_files(t: SourceTables, store: Store, root: str) -> DataFrame:
+    """Load the log files below ``root`` that no earlier load has read, and return what became of every file.
+
+    Only new files are opened.  Where a new file is the preferred copy of a day that
+    is loaded from another, its rows take the place of that one's; a copy that is not
+    preferred is read and counted, and adds nothing.  Files are entered as read when
+    all their rows are stored, so a load that broke off is made up for by the next.
+    Columns: source_file, load (number of the load that read it), lines, kept.
+    """
+    present = stored(list_log_files(t.spark, root), "log-files")
+    paths = [r.path for r in store.new_files(present, READ).orderBy("source_file").collect()]  # one per new daily file
+    if paths:
+        lines = read_log_files(t.spark, root, paths)
+        chosen = stored(logs.chosen_files(present), "chosen-files")
+        for kind, table in TABLE_OF.items():
+            files = chosen.where(F.col("kind") == kind)
+            old = store.ledger().where(F.col("target") == table).join(files, "source_file", "left_anti").join(
+                present, "source_file", "left_semi").select("source_file")
+            _load(t, store, kind, files, lines.where(F.col("kind") == kind), stored(old, "superseded-files"))
+        counts = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+        store.note_read(present.where(F.col("path").isin(paths)).select("source_file").join(
+            counts, "source_file", "left").fillna(0, ["row_count"]))
+    ledger = store.ledger()
+    kept = ledger.where(F.col("target") != READ).groupBy("source_file").agg(F.sum("row_count").alias("kept"))
+    read = ledger.where(F.col("target") == READ)
+    loads = read.select("loaded_at").distinct().withColumn("load", F.row_number().over(Window.orderBy("loaded_at")))
+    return read.join(loads, "loaded_at").join(kept, "source_file", "left").select(
+        "source_file", F.col("load").cast("int").alias("load"), F.col("row_count").alias("lines"),
+        F.coalesce("kept", F.lit(0)).cast("long").alias("kept"))
+
+
 def stored_hits(store: Store) -> DataFrame:
     return store.live_rows("hits", "hits").select(*HIT_COLUMNS)
 
 
 def load_auth_logs(t: SourceTables, store: Store) -> DataFrame:
     """Load new auth files into ``logins`` (and rejects), ledger last; return logins."""
-    lines = chosen_lines(t, "auth")
-    files = lines.select("source_file", "file_day").distinct()
-    day_of = files
-    raw = lines.select("source_file", "line_no", "line")
-    candidates = login_candidates(logs.parse_auth_lines(raw), t).join(day_of, "source_file")
-    rejects = (logs.quarantine_lines(t.access_log().limit(0), raw).join(day_of, "source_file"))
-    store.ingest("logins", "logins", files, candidates, extra={"auth_rejects": rejects})
+    files = stored(logs.chosen_files(t.auth_log()).where(F.col("kind") == "auth"), "chosen-files")
+    _load(t, store, "auth", files, t.auth_log())
     return stored_logins(store)
 
 

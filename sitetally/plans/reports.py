@@ -9,7 +9,7 @@ so each is computed once per run.
 from __future__ import annotations
 
 import copy
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ from sitetally.sources.store import Store
 from sitetally.sources.tables import SourceTables
 
 JOB_METERED_TOOLS = ["workspace"]
+#: Report rows that are computed together, as (report, row numbers).
+ROW_GROUPS = {"visitors": ("user", (1, 6, 7, 8)), "launching users": ("user", (2,)), "linked users": ("user", (3, 4)),
+              "simulation": ("simulation", tuple(range(1, 11))), "visits": ("misc", (1, 2, 3, 4, 5)),
+              "new accounts": ("misc", (6,)), "peak day": ("misc", (7,)), "hits": ("misc", (8,))}
 
 
 class ReportInputs:
@@ -99,6 +103,11 @@ class ReportInputs:
     def aliases(self) -> DataFrame:
         return self._keep(T.expand_tool_aliases(self.t.resources(), self.t.tool_versions()))
 
+    @property
+    def metered_names(self) -> DataFrame:
+        """Names of the tools whose CPU time is that of their jobs."""
+        return self.aliases.where(F.col("tool").isin(*JOB_METERED_TOOLS)).select("name")
+
     @cached_property
     def daily_hits(self) -> DataFrame:
         """Hits per day; taken from the log directly while no report needs the requests."""
@@ -132,8 +141,7 @@ class ReportInputs:
         return R.simulation_counts(self.launches, self.windows)
 
     def simulation_cpu(self) -> DataFrame:
-        metered = self.aliases.where(F.col("tool").isin(*JOB_METERED_TOOLS)).select("name")
-        return R.simulation_cpu(self.t.tool_sessions(), self.t.job_events(), metered,
+        return R.simulation_cpu(self.t.tool_sessions(), self.t.job_events(), self.metered_names,
                                 self.launches, self.windows)
 
     def simulation_time(self) -> DataFrame:
@@ -160,11 +168,8 @@ class ReportInputs:
     def peak_login_day(self) -> DataFrame:
         return R.peak_login_day(self.logins, self.windows)
 
-    def summary_cells(self) -> DataFrame:
-        """All report values stacked as (report, rowid, colid, anchor, period, value, value_text, valfmt).
-
-        Formats: 1 count, 2 share numerator, 3 users, 4 jobs, 5 seconds, 6 text.
-        """
+    def row_group(self, name: str) -> DataFrame:
+        """The report rows of one of ``ROW_GROUPS``, in the columns of ``summary_cells``."""
         def users_row(df, rowid):
             fmt = F.when(F.col("colid").isin(1, 2, 7), F.lit(1)).otherwise(F.lit(2))
             return df.select(F.lit("user").alias("report"), F.lit(rowid).alias("rowid"), "colid",
@@ -184,21 +189,27 @@ class ReportInputs:
             return df.select(F.lit("misc").alias("report"), "rowid", F.lit(1).alias("colid"),
                              "anchor", "period", "value", "value_text", fmt.alias("valfmt"))
 
+        parts = {
+            "visitors": lambda: [users_row(self.total_users(), 1), users_row(self.registered_users(), 6),
+                                 users_row(self.guest_interactive_users(), 7), users_row(self.guest_download_users(), 8)],
+            "launching users": lambda: [users_row(self.simulation_users(), 2)],
+            "linked users": lambda: [users_row(self.interactive_users(), 3), users_row(self.download_users(), 4)],
+            "simulation": lambda: [sim_rows(rows) for rows in (
+                self.simulation_counts(), self.simulation_cpu(), self.simulation_time(), self.heavy_users(),
+                self.user_tenure())],
+            "visits": lambda: [misc_rows(self.visit_counts()), misc_rows(self.engaged_sessions())],
+            "new accounts": lambda: [misc_rows(self.new_accounts())],
+            "peak day": lambda: [misc_rows(self.peak_login_day())],
+            "hits": lambda: [misc_rows(self.period_hits())]}
+        return reduce(DataFrame.unionByName, parts[name]())
+
+    def summary_cells(self) -> DataFrame:
+        """All report values stacked as (report, rowid, colid, anchor, period, value, value_text, valfmt).
+
+        Formats: 1 count, 2 share numerator, 3 users, 4 jobs, 5 seconds, 6 text.
+        """
         _ = self.hits  # needed below: written first, so that the log is parsed once
-        parts = [users_row(self.total_users(), 1), users_row(self.simulation_users(), 2),
-                 users_row(self.interactive_users(), 3), users_row(self.download_users(), 4),
-                 users_row(self.registered_users(), 6), users_row(self.guest_interactive_users(), 7),
-                 users_row(self.guest_download_users(), 8),
-                 sim_rows(self.simulation_counts()), sim_rows(self.simulation_cpu()),
-                 sim_rows(self.simulation_time()), sim_rows(self.heavy_users()),
-                 sim_rows(self.user_tenure()),
-                 misc_rows(self.visit_counts()), misc_rows(self.engaged_sessions()),
-                 misc_rows(self.new_accounts()), misc_rows(self.peak_login_day()),
-                 misc_rows(self.period_hits())]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, map(self.row_group, ROW_GROUPS))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ReportInputs:

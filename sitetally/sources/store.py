@@ -33,6 +33,10 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+#: Ledger target of files that were opened, whatever became of their lines.
+READ = "read"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -66,8 +70,9 @@ class Store:
         return _exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        if self.has(name):
-            return self.spark.read.parquet(self.path(name))
+        if self.has(name):  # a table that never received a row has no file to tell its columns
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(self.path(name))
         if schema is None:
             raise FileNotFoundError(self.path(name))
         return self.spark.createDataFrame([], schema)
@@ -104,7 +109,7 @@ class Store:
         """Rewrite the ``file_day`` partitions in ``days`` with live rows plus ``new_rows``."""
         cols = new_rows.columns
         if self.has(name):
-            kept = (self.live_rows(name, target).join(days, "file_day", "left_semi")
+            kept = (self.live_rows(name, target, new_rows.schema).join(days, "file_day", "left_semi")
                     .join(new_rows.select("source_file").distinct(), "source_file", "left_anti"))
             if drop_files is not None:
                 kept = kept.join(drop_files, "source_file", "left_anti")
@@ -119,7 +124,7 @@ class Store:
         """Replace the partitions in ``slices`` with ``rows``; those without a row become empty."""
         before = None
         if self.has(name):  # listed now: the write below removes files that a later read would want
-            before = stored(self.read(name).select(*keys).distinct(), "slices")
+            before = stored(self.read(name, rows.schema).select(*keys).distinct(), "slices")
         _write_slices(rows, self.path(name), keys)
         if before is None:
             return
@@ -131,38 +136,48 @@ class Store:
             folder = "/".join(f"{k}={r[k]}" for k in keys)
             nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
 
+    def new_files(self, files: DataFrame, target: str) -> DataFrame:
+        """Those of ``files`` that are not loaded for ``target``."""
+        done = self.ledger().where(F.col("target") == target).select("source_file")
+        return files.join(done, "source_file", "left_anti")
+
     def ingest(self, target: str, table: str, files: DataFrame, rows: DataFrame,
-               counted: DataFrame | None = None, extra: dict[str, DataFrame] | None = None) -> int:
+               extra: dict[str, DataFrame] | None = None, superseded: DataFrame | None = None) -> int:
         """Load the rows of files not yet in the ledger for ``target``.
 
         ``files`` has (source_file, file_day); ``rows`` has source_file and
-        file_day plus the table's columns.  ``counted`` (default ``rows``)
-        gives the per-file row counts recorded in the ledger.  ``extra``
-        names further tables (such as rejects) replaced for the same files.
+        file_day plus the table's columns.  The ledger records how many of them
+        were written.  ``extra`` names further tables (such as rejects) replaced
+        for the same files.  Rows of ``superseded`` files (source_file) of the same
+        days are removed with the same write, and so is their ledger entry.
         Returns the number of files loaded.
         """
-        done = self.ledger().where(F.col("target") == target).select("source_file")
-        todo = files.select("source_file", "file_day").distinct().join(
-            done, "source_file", "left_anti")
+        todo = self.new_files(files.select("source_file", "file_day").distinct(), target)
         todo = stored(todo, "new-files")
         n_files = todo.count()
         if n_files == 0:
             return 0
         days = todo.select("file_day").distinct()
         todo_names = todo.select("source_file")
-        self._replace_days(table, target, days, rows.join(todo_names, "source_file", "left_semi"))
+        self._replace_days(table, target, days, rows.join(todo_names, "source_file", "left_semi"), superseded)
         for name, extra_rows in (extra or {}).items():
             self._replace_days(name, target, days,
-                               extra_rows.join(todo_names, "source_file", "left_semi"))
-        counts = (counted if counted is not None else rows).join(
-            todo_names, "source_file", "left_semi").groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("row_count"))
+                               extra_rows.join(todo_names, "source_file", "left_semi"), superseded)
+        counts = self.read(table, rows.schema).join(days, "file_day", "left_semi").join(
+            todo_names, "source_file", "left_semi").groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
         ledger_rows = (todo_names.join(counts, "source_file", "left")
                        .select("source_file", F.lit(target).alias("target"),
                                F.coalesce("row_count", F.lit(0)).alias("row_count")))
+        if superseded is not None:
+            self._append_ledger(self.ledger().where(F.col("target") == target).join(
+                superseded, "source_file", "left_semi"), "retracted")
         self._append_ledger(ledger_rows, "loaded")
         return n_files
 
+    def note_read(self, lines_per_file: DataFrame) -> None:
+        """Enter files (source_file, row_count) that a load has read to their end."""
+        self._append_ledger(lines_per_file.withColumn("target", F.lit(READ)), "loaded")
+
     def retract(self, files: DataFrame, target: str, table: str,
                 extra: tuple[str, ...] = ()) -> None:
         """Remove the rows of ``files`` (source_file, file_day), then their ledger entries.

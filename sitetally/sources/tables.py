@@ -19,15 +19,20 @@ class SourceTables:
     """Typed access to the raw tables stored under ``data_dir``.
 
     ``log_lines`` takes the place of the two log tables: lines with their kind,
-    as ``read_log_files`` gives them.
+    as ``read_log_files`` gives them.  ``given`` holds tables, by name, that take the
+    place of those in the folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, log_lines: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, log_lines: DataFrame | None = None,
+                 given: dict[str, DataFrame] | None = None):
+        self.given = given or {}
         self.log_lines = log_lines
         self.spark = prepare_session(spark)
         self.data_dir = data_dir.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
     # -- raw logs -----------------------------------------------------------

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sitetally.operators import audit
 from sitetally.operators.windows import reporting_windows
 from sitetally.plans import imports, incremental
 from sitetally.plans.reports import ReportInputs
@@ -61,18 +62,65 @@ def test_restating_equals_a_full_rebuild(spark, small_dir, scratch_dir):
     assert _rows(restated) == _rows(ReportInputs(t, hits=hits).summary_cells())
 
 
-def test_a_changed_visit_names_every_month_it_touches(spark, scratch_dir):
+def test_a_record_names_the_months_that_changed(spark):
+    schema = "ip string, host string, start timestamp"
+    old = [("a", None, dt.datetime(2024, 1, 31, 23, 50)), ("b", "x", dt.datetime(2024, 4, 2)),
+           ("b", "x", dt.datetime(2024, 4, 2)), ("c", "d", dt.datetime(2024, 5, 2)), ("e", "f", dt.datetime(2024, 6, 2))]
+    new = [(None, "a", old[0][2]), *reversed(old[1:3]), old[3], old[3], ("g", "h", dt.datetime(2024, 7, 1))]
+
+    def record(rows):
+        return incremental._record("visits", spark.createDataFrame(rows, schema), ["ip", "host", "start"], "start")
+
+    changed = incremental.changed_inputs(record(old), record(new)).collect()
+    # A value in another column, a row more, a row gone and a new month; April only changed its order.
+    assert sorted((r.input, r.month.month) for r in changed) == [("visits", m) for m in (1, 5, 6, 7)]
+
+
+def test_changes_reach_the_windows_that_use_them(spark):
+    windows = reporting_windows(spark.createDataFrame([(dt.date(2024, m, 1),) for m in range(1, 7)], "anchor date"))
+    changed = spark.createDataFrame([("launches", dt.date(2024, 3, 1)), ("login addresses", None)],
+                                    "input string, month date")
+    got = {}
+    for r in incremental.stale_rows(windows, changed).collect():
+        got.setdefault(r.rows, set()).add((r.anchor.month, r.period))
+    every = {(r.anchor.month, r.period) for r in windows.collect()}
+    assert got["linked users"] == every and got["simulation"] == {w for w in every if w[0] >= 3}
+    assert (3, 1) in got["launching users"] and (4, 1) not in got["launching users"]
+    assert sorted(got) == ["launching users", "linked users", "simulation"]
+
+
+def test_late_logins_launches_sessions_and_rules_give_the_cells_of_a_rebuild(spark, small_dir, scratch_dir):
+    """What reports are published without, and then restated with, one change on top of the other."""
+    full = SourceTables(spark, small_dir)
+    late = [{"auth_log": ~F.col("source_file").rlike(r"20250[1-3]\d\d"),
+             "launches": ~F.expr("datetime >= '2024-10-01' AND datetime < '2025-01-01'")},
+            {"tool_sessions": ~F.expr("start >= '2024-07-01' AND start < '2024-10-01'"),
+             "ref_codes": ~F.expr("list = 'exclude_rule' AND value IN ('ip', 'host')")}]
+    given = {name: full.table(name).where(kept) for change in late for name, kept in change.items()}
     store = Store(spark, f"{scratch_dir}/store")
-    schema = "ip string, start timestamp, duration long"
-    new = spark.createDataFrame([("a", dt.datetime(2024, 1, 31, 23, 50), 1200),
-                                 ("b", dt.datetime(2024, 4, 2), 60)], schema)
-    store.replace("sessions", new.where("ip = 'b'"))
-    daily = spark.createDataFrame([(dt.date(2024, 6, 1), 5), (dt.date(2024, 7, 1), 5)],
-                                  "day date, hits long")
-    store.publish_slices("daily_hits", daily.where("day < DATE'2024-07-01'").withColumn(
-        "month", F.trunc("day", "month")), keys=("month",))
-    got = {r.month for r in incremental.months_to_restate(store, daily, new).collect()}
-    assert got == {dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 7, 1)}
+    hits = imports.kept_requests(SourceTables(spark, small_dir, given=dict(given))).checkpoint(eager=True)
+    for change in [{}, *late]:
+        for name in change:
+            given.pop(name)
+        cells = incremental.restate_reports(SourceTables(spark, small_dir, given=dict(given)), store, hits)
+    assert _rows(cells) == _rows(ReportInputs(full).summary_cells())
+
+
+def test_the_audit_finds_missing_empty_and_stale_reports(spark):
+    months = [dt.date(2024, m, 1) for m in (1, 2, 3)]
+    anchors = spark.createDataFrame([(m,) for m in months], "anchor date")
+    cells = spark.createDataFrame(
+        [(report, m, p, 0 if report == "user" and m.month == 3 else 5, None) for report in ("user", "misc") for m in months[1:]
+         for p in (1, 3) if (report, m.month, p) != ("misc", 2, 3)],
+        "report string, anchor date, period int, value long, value_text string")
+    stale = spark.createDataFrame([("user", months[1], 3), ("user", months[1], 1), ("misc", months[1], 3)],
+                                  "report string, anchor date, period int")
+    launches = spark.createDataFrame([(months[0], 4)], "month date, launches long")
+    got = audit.audit_report_coverage(cells, anchors, launches, (1, 3), stale).collect()
+    assert sorted((r.report, r.anchor.month, r.finding, r.detail) for r in got if r.finding != "empty_report") == [
+        ("misc", 2, "missing_periods", "3"), ("user", 2, "stale_report", "1,3")]
+    assert sorted((r.report, r.anchor.month) for r in got if r.finding == "empty_report") == [
+        ("misc", 1), ("simulation", 1), ("user", 1), ("user", 3)]
 
 
 def _spring(spark, folder):
