@@ -79,4 +79,4 @@ def presence_domain(host: Column, ip: Column | None = None) -> Column:
     return (F.when(unresolved, F.lit("(unknown)"))
             .when(override.isNotNull(), override)
             .when(~h.contains("."), h)
-            .otherwise(org_domain(h)))
+            .otherwise(org_domain(h, packed_keeps_suffix=True)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sitetally.config import fresh_store, shared_dir, stored
 from sitetally.operators import audience as A
-from sitetally.operators import enrich, reports as R, tools as T
+from sitetally.operators import enrich, reports as R, retention, tools as T
 from sitetally.operators.windows import anchors_between, reporting_windows
 from sitetally.plans import imports, usage
 from sitetally.sources.store import Store
@@ -397,3 +397,9 @@ def visit_report_cells_long_query(spark: SparkSession, data_dir: str) -> DataFra
     cells = long_report_cells(inputs.summary_cells())
     columns = cells.columns
     return store.publish_slices("report_cells", cells, slices=inputs.windows).select(*columns)
+
+
+def account_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = SourceTables(spark, data_dir)
+    return retention.account_retention(T.snapshot_confirmed_profiles(t.profiles()),
+                                       stored(imports.logins(t), "logins"), t.launches())
