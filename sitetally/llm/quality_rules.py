@@ -150,11 +150,12 @@ def sample_texts(docs: DataFrame, text: str = "text", rows: int = 400,
     return [r.t for r in short.take(rows)]
 
 
-def cascade(rules: Sequence[Rule], report: Sequence[str] = ()) -> Callable[[Column], Column]:
+def cascade(rules: Sequence[Rule], report: Sequence[str] = (),
+            named: Sequence[Rule] = ()) -> Callable[[Column], Column]:
     """A column function text -> struct(broken, facts named in ``report``).
 
-    ``broken`` names the first rule that the text breaks, in cascade order, or
-    is NULL for a text that is kept.
+    ``broken`` is NULL for a text that is kept, else the name of a rule it breaks: the
+    first one of ``named``, where given, which does not change with the cascade's order.
     """
     schema = ", ".join(["broken string", *(f"{name} long" for name in report)])
 
@@ -164,6 +165,8 @@ def cascade(rules: Sequence[Rule], report: Sequence[str] = ()) -> Callable[[Colu
             for text in batch:
                 facts = TextFacts(text)
                 broken = next((r.name for r in rules if r.breaks(facts)), None)
+                if broken:
+                    broken = next((r.name for r in named if r.breaks(facts)), broken)
                 rows.append((broken, *(getattr(facts, name) for name in report)))
             yield pd.DataFrame(rows, columns=["broken", *report])
 
@@ -172,20 +175,20 @@ def cascade(rules: Sequence[Rule], report: Sequence[str] = ()) -> Callable[[Colu
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text",
                   report: Sequence[str] = (), verdict: str = "quality") -> DataFrame:
-    """``docs`` with a struct column ``verdict``: the rule broken, if any, and reported facts.
+    """``docs`` with a struct column ``verdict``: the first of ``rules`` broken, if any, and reported facts.
 
     Whole texts are judged.  A NULL or empty text has no word and breaks
     ``too_few_words``.  Repeated rows get the same verdict.  An existing column
     named ``verdict`` is replaced.
     """
     ordered = order_rules(sample_texts(docs, text), rules)
-    return docs.withColumn(verdict, cascade(ordered, report)(F.col(text)))
+    return docs.withColumn(verdict, cascade(ordered, report, rules)(F.col(text)))
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text breaks no rule, with their columns unchanged."""
     verdict = free_name(docs, "quality")
-    judged = judge_quality(docs, rules, text, verdict=verdict)
+    judged = docs.withColumn(verdict, cascade(order_rules(sample_texts(docs, text), rules))(F.col(text)))
     return judged.where(F.col(verdict)["broken"].isNull()).select(
         *[F.col(f"`{c}`") for c in docs.columns])
 

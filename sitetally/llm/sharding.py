@@ -55,8 +55,9 @@ def place(rows: DataFrame, key: Column, shards: Sequence[str] = SHARDS, slots: i
     slot = F.pmod(F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(spare)), F.lit(slots))
     table = rows.sparkSession.createDataFrame(
         list(enumerate(fill_slots(shards, slots))), "slot long, shard string")
+    kept = [f"`{c}`" for c in rows.drop("slot", "shard").columns]
     return rows.drop("slot", "shard").withColumn("slot", slot).join(
-        F.broadcast(table), "slot").select(*rows.drop("slot", "shard").columns, "slot", "shard")
+        F.broadcast(table), "slot").select(*kept, "slot", "shard")
 
 
 def sharding_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -209,6 +210,28 @@ def test_slots_are_even_and_mostly_stay_when_a_shard_goes():
         sharding.fill_slots(names, 100)
 
 
+def test_slots_match_turns_taken_over_whole_preference_lists():
+    names, slots = ["a", "b", "c"], 31
+    liked = {}
+    for name in names:
+        first, step = xxhash.xxh64_intdigest(name, 1) % slots, xxhash.xxh64_intdigest(name, 2) % (slots - 1) + 1
+        liked[name] = [(first + k * step) % slots for k in range(slots)]
+        assert sorted(liked[name]) == list(range(slots))
+    owner = {}
+    while len(owner) < slots:
+        name = names[len(owner) % 3]
+        owner[next(s for s in liked[name] if s not in owner)] = name
+    assert sharding.fill_slots(names, slots) == [owner[s] for s in range(slots)]
+
+
+def test_shards_bear_odd_columns_repeated_rows_and_no_rows(spark):
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (None, "y")], "`a.b` long, shard string")
+    placed = sharding.place(rows, F.col("`a.b`"), shards=["a", "b"], slots=7)
+    assert placed.columns == ["a.b", "slot", "shard"] and placed.count() == 3
+    assert placed.where("`a.b` = 1").select("shard").distinct().count() == 1
+    assert sharding.place(rows.limit(0), F.col("`a.b`")).count() == 0
+
+
 def test_every_row_gets_a_shard(spark):
     rows = spark.range(5000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"),
                                     F.col("id").alias("n"), F.lit("x").alias("slot"))

@@ -55,6 +55,26 @@ def test_verdicts_do_not_depend_on_the_order_of_rules(spark):
     assert kept == {frozenset({0})}
 
 
+def test_measures_and_verdicts_match_a_plain_version(spark, scratch_dir):
+    rng = random.Random(2)
+    texts = [*ODD_TEXTS, *(" ".join(rng.choice(["w#", "W", "word", "longer", "\n"]) + str(rng.randrange(kinds)) for _ in range(size))
+                           for size in (9, 10, 11, 60, 400) for kinds in (1, 3, 40, 10_000))]
+    table(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r for r in quality_rules.quality_rules_query(spark, scratch_dir).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        n, chars, symbols = len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or ""))
+        repeats = len(lines) - len(set(lines))
+        upper, lower = sum(c.isupper() for c in text or ""), sum(c.islower() for c in text or "")
+        broken = {"too_few_words": n < 10, "repeats_itself": 100 * plain_repeats(text or "") > 20 * n,
+                  "full_of_symbols": symbols > n / 10, "shouts": upper > 0.6 * max(1, upper + lower),
+                  "repeats_lines": repeats > len(lines) / 3, "odd_word_length": chars < 1.5 * n or chars > 200 * n}
+        first = next((name for name, is_broken in broken.items() if is_broken), None)
+        assert tuple(got[i]) == (i, n, chars, symbols, repeats, plain_repeats(text or ""),
+                                 broken["too_few_words"] or broken["repeats_itself"], first is None, first)
+
+
 def test_costly_rules_that_reject_nothing_run_last():
     never = quality_rules.Rule("never", lambda t: t.n_repeat_words < 0)
     always = quality_rules.Rule("always", lambda t: True)
@@ -171,6 +191,41 @@ def test_probabilities_add_up_to_one():
         assert np.exp(language_id.log_probabilities(model, columns)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def plain_probability(tables, discounts, floor, gram):
+    """Interpolated Kneser-Ney from dictionaries of counts, one per n-gram length."""
+    if not gram:
+        return floor
+    seen, cut = tables[len(gram)], discounts[len(gram)]
+    mates = [n for g, n in seen.items() if g[:-1] == gram[:-1]]
+    shorter = plain_probability(tables, discounts, floor, gram[1:])
+    if not mates:
+        return shorter
+    return (max(seen[gram] - cut, 0) + cut * len(mates) * shorter) / sum(mates)
+
+
+def test_models_match_plain_dictionaries():
+    import numpy as np
+    import pandas as pd
+    texts = {"x": " abracadabra abba barbara ", "y": " cacao banana cabana nada "}
+    counts = {k: Counter(t[i:i + 3] for i in range(len(t) - 2)) for k, t in texts.items()}
+    model = language_id.learn(pd.DataFrame([(k, g, n) for k, c in counts.items() for g, n in c.items()],
+                                           columns=["lang", "gram", "n"]), list(texts), order=3)
+    alphabet = sorted({g[-1] for c in counts.values() for g in c})
+    wanted = [a + b + c for a in "ab ?" for b in [*alphabet, "?"] for c in [*alphabet, "?"]]
+    columns = [np.array([ord(g[i]) for g in wanted], np.uint64) for i in range(3)]
+    got = language_id.log_probabilities(model, columns)
+    for k, c in enumerate(counts.values()):
+        tables = {3: c}
+        for size in (2, 1):
+            tables[size] = Counter(g[1:] for g in tables[size + 1])
+        discounts = {}
+        for size, seen in tables.items():
+            once, twice = (sum(n == times for n in seen.values()) for times in (1, 2))
+            discounts[size] = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+        plain = [plain_probability(tables, discounts, 1 / (len(alphabet) + 1), g) for g in wanted]
+        assert np.exp(got[:, k]) == pytest.approx(plain, rel=1e-4)
+
+
 def test_a_language_with_few_texts_is_learnt_from_them(spark):
     rng = random.Random(8)
     aside = [r.id for r in spark.range(1000).where(
