@@ -26,8 +26,12 @@ def active_presence(live: DataFrame, as_of: str = PRESENCE_AS_OF,
 
 
 def locate(active: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add location and host of each visitor's address."""
-    loc = lookups.select(F.col("ip").alias("_ip"), "host", "region", *LOCATION)
+    """Add location and host of each visitor's address.
+
+    Both sides are shuffled: the answers for all addresses ever seen would
+    otherwise pass through the driver each time the few visitors online are placed.
+    """
+    loc = lookups.select(F.col("ip").alias("_ip"), "host", "region", *LOCATION).hint("shuffle_merge")
     return active.join(loc, active["ip"] == F.col("_ip"), "left").drop("_ip")
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from sitetally.operators.presence import locate
 from sitetally.plans import imports, reports, tools, usage
+from sitetally.sources.tables import SourceTables
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct"]
 
@@ -27,3 +29,26 @@ def test_choosing_files_moves_no_log_line(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("query", [usage.sessionize_hits_query, usage.build_sessions_query, usage.purge_bot_hosts_query,
+                                   usage.attribute_jobs_to_sessions_query, usage.unresolved_ips_query])
+def test_results_made_in_several_reads_do_not_parse_the_log_again(spark, small_dir, query):
+    assert not [f for f in query(spark, small_dir).inputFiles() if "access_log" in f]
+
+
+def test_total_users_parse_the_log_once(spark, small_dir):
+    inputs = reports.ReportInputs(SourceTables(spark, small_dir))
+    inputs.total_users()
+    assert "hits" in inputs.__dict__
+    assert sum(r.hits for r in inputs.daily_hits.collect()) == inputs.hits.count()
+
+
+def test_placing_visitors_sends_no_lookup_table_through_the_driver(spark):
+    active = spark.createDataFrame([("10.0.0.1", "ana"), ("10.0.0.9", "ben")], "ip string, username string")
+    lookups = spark.createDataFrame([("10.0.0.1", "a.example.org", "R", "C", "US", 1.0, 2.0)],
+                                    "ip string, host string, region string, city string, country_short string, "
+                                    "latitude double, longitude double")
+    located = locate(active, lookups)
+    assert {(r.ip, r.host) for r in located.collect()} == {("10.0.0.1", "a.example.org"), ("10.0.0.9", None)}
+    assert "BroadcastHashJoin" not in located._jdf.queryExecution().executedPlan().toString()
