@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from sitetally.operators.audience import ADDRESS_FLAGS, months_of_users
 from sitetally.operators.windows import (reporting_windows, windowed_distinct,
                                          windowed_distinct_counts)
 
@@ -99,3 +100,30 @@ def test_counts_do_not_depend_on_partitioning(spark):
     b = _got(windowed_distinct_counts(facts.repartition(7, "ts"), windows, "ts", ["user"],
                                       ["fa", "fb"]))
     assert a == b
+
+
+def test_months_of_a_users_addresses_are_counted_once(spark):
+    flags = {f: f in ("c2", "c3") for f in ADDRESS_FLAGS}
+    new_year, spring = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 31, 23)
+    sessions = spark.createDataFrame(
+        [(f"10.0.0.{i}", start + dt.timedelta(minutes=m), 1, start + dt.timedelta(minutes=m + 90), *flags.values())
+         for i in range(5) for start in (new_year, spring) for m in (0, 7, 8)],
+        "ip string, start timestamp, _class int, first_download timestamp, " + ", ".join(f"{f} boolean" for f in flags))
+    user_ips = spark.createDataFrame([(f"10.0.0.{i}", u, None) for i in range(5) for u in ("ann", "bob")],
+                                     "ip string, user string, _local boolean")
+    rows = months_of_users(sessions, user_ips, "first_download").collect()
+    second = dt.timedelta(seconds=1)
+    march, april = dt.datetime(2024, 3, 1) + second, dt.date(2024, 4, 1)
+    assert sorted((r.user, r.start, r.first_download) for r in rows) == [
+        (u, start, ready) for u in ("ann", "bob") for start, ready in (
+            (new_year, new_year.date()), (new_year + second, new_year.date()), (march, april))]
+    assert all((r.c2, r.c3, r.c4, r.c8) == (True, True, False, False) for r in rows)
+
+
+def test_repeating_months_per_window_moves_no_identity(spark):
+    facts, windows = _facts(spark), reporting_windows(_anchors(spark))
+    counts = windowed_distinct_counts(facts, windows, "ts", ["user"], ["fa", "fb"])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    by_user_and_window = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line
+                          and "user#" in line and ("anchor#" in line or "_gs#" in line)]
+    assert not by_user_and_window
