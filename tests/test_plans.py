@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from types import SimpleNamespace
+
 import pytest
 
 from sitetally.operators.presence import locate
@@ -52,3 +55,17 @@ def test_placing_visitors_sends_no_lookup_table_through_the_driver(spark):
     located = locate(active, lookups)
     assert {(r.ip, r.host) for r in located.collect()} == {("10.0.0.1", "a.example.org"), ("10.0.0.9", None)}
     assert "BroadcastHashJoin" not in located._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_that_several_rows_need_are_counted_once(spark, monkeypatch):
+    cells = spark.createDataFrame([(dt.date(2024, 5, 1), 1, 1, 5)], "anchor date, period int, colid int, value long")
+    counted = []
+    for name in ("registered_users", "guest_interactive_users", "guest_download_users", "linked_interactive_users",
+                 "linked_download_users"):
+        monkeypatch.setattr(reports.A, name, lambda *_, name=name: counted.append(name) or cells)
+    inputs = reports.ReportInputs(SimpleNamespace(spark=spark, continents=lambda: None), hits=cells, windows=cells)
+    for shared in ("logins", "launches", "aliases", "profiles", "address_sessions"):
+        inputs.__dict__[shared] = None
+    rows = inputs.row_groups(["visitors", "linked users"]).collect()
+    assert {r.rowid: r.value for r in rows} == {1: 15, 3: 10, 4: 10, 6: 5, 7: 5, 8: 5}
+    assert len(counted) == len(set(counted)) == 5
