@@ -69,3 +69,22 @@ def test_reports_that_several_rows_need_are_counted_once(spark, monkeypatch):
     rows = inputs.row_groups(["visitors", "linked users"]).collect()
     assert {r.rowid: r.value for r in rows} == {1: 15, 3: 10, 4: 10, 6: 5, 7: 5, 8: 5}
     assert len(counted) == len(set(counted)) == 5
+
+
+def test_repeated_usage_run_does_not_parse_the_log_again(spark, scratch_dir, monkeypatch):
+    for name, columns in {
+            "ip_lookups": "ip string, ip_num long, host string, country_short string, country_long string, region string, "
+                          "city string, latitude double, longitude double, lookup_datetime timestamp",
+            "ref_codes": "list string, code string, value string",
+            "launches": "id long, datetime timestamp, success int, user string, ip string, host string, tool string, "
+                        "execunit string, walltime double, cputime double, countryresident string, "
+                        "countrycitizen string, orgtype string, sessionid long"}.items():
+        spark.createDataFrame([], columns).write.parquet(f"{scratch_dir}/{name}.parquet")
+    hits = spark.createDataFrame(
+        [("access-20240501.log", n, dt.datetime(2024, 5, 1, 10, n), "10.0.0.1", "-", 0, "/", "-", "Firefox", False)
+         for n in (1, 2)], "source_file string, line_no long, ts timestamp, ip string, user string, uid long, url string, "
+                           "referrer string, agent string, dnload boolean")
+    parsed = []
+    monkeypatch.setattr(usage, "kept_requests", lambda t: parsed.append(t) or hits)
+    (visit,) = usage.build_usage_sessions_query(spark, scratch_dir).collect()
+    assert (visit.ip, visit.duration, visit.webevents, len(parsed)) == ("10.0.0.1", 60, 2, 1)
