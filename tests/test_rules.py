@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitetally.functions.hosts import org_domain
+from sitetally.functions.parsing import wall_clock
 from sitetally.operators import traffic
 from sitetally.operators.windows import reporting_windows
 
@@ -119,3 +120,12 @@ def test_download_flag(spark):
     assert flags == {"/resources/12/download/file.bin": True, "/resources/tool/manual.PDF": True,
                      "/resources/tool/manual.pdf?v=2": True, "/resources/tool/page": False,
                      "/site/manual.pdf": False, "/resources/tool/manual.pdfx": False}
+
+
+def test_log_times_are_read_strictly(spark):
+    rows = spark.createDataFrame([
+        ("2024-02-29", "7", "05:09"), ("2024-02-29", "23", "59:59"), ("2023-02-29", "10", "00:00"), ("2024-05-01", "24", "00:00"),
+        ("2024-05-01", "10", "60:00"), ("2024-05-01", "10", "00:60"), ("0000-05-01", "10", "00:00"), (None, "10", "00:00")],
+        "d string, h string, m string")
+    got = [str(r[0]) for r in rows.select(wall_clock(rows.d, rows.h, rows.m).cast("string")).collect()]
+    assert got == ["2024-02-29 07:05:09", "2024-02-29 23:59:59"] + ["None"] * 6
