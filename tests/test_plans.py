@@ -71,7 +71,8 @@ def test_reports_that_several_rows_need_are_counted_once(spark, monkeypatch):
     assert len(counted) == len(set(counted)) == 5
 
 
-def test_repeated_usage_run_does_not_parse_the_log_again(spark, scratch_dir, monkeypatch):
+def _usage_tables(spark, scratch_dir):
+    """Empty tables in ``scratch_dir`` and two kept requests of one address."""
     for name, columns in {
             "ip_lookups": "ip string, ip_num long, host string, country_short string, country_long string, region string, "
                           "city string, latitude double, longitude double, lookup_datetime timestamp",
@@ -80,11 +81,23 @@ def test_repeated_usage_run_does_not_parse_the_log_again(spark, scratch_dir, mon
                         "execunit string, walltime double, cputime double, countryresident string, "
                         "countrycitizen string, orgtype string, sessionid long"}.items():
         spark.createDataFrame([], columns).write.parquet(f"{scratch_dir}/{name}.parquet")
-    hits = spark.createDataFrame(
+    return spark.createDataFrame(
         [("access-20240501.log", n, dt.datetime(2024, 5, 1, 10, n), "10.0.0.1", "-", 0, "/", "-", "Firefox", False)
          for n in (1, 2)], "source_file string, line_no long, ts timestamp, ip string, user string, uid long, url string, "
                            "referrer string, agent string, dnload boolean")
+
+
+def test_repeated_usage_run_does_not_parse_the_log_again(spark, scratch_dir, monkeypatch):
+    hits = _usage_tables(spark, scratch_dir)
     parsed = []
     monkeypatch.setattr(usage, "kept_requests", lambda t: parsed.append(t) or hits)
     (visit,) = usage.build_usage_sessions_query(spark, scratch_dir).collect()
     assert (visit.ip, visit.duration, visit.webevents, len(parsed)) == ("10.0.0.1", 60, 2, 1)
+
+
+def test_sessions_alone_give_no_request_its_visit(spark, scratch_dir, monkeypatch):
+    hits = _usage_tables(spark, scratch_dir)
+    monkeypatch.setattr(usage.S, "sessionize", lambda *_: pytest.fail("visits of single requests are not needed"))
+    result = usage.usage_sessions(SourceTables(spark, scratch_dir), hits, materialize=True)
+    (session,) = result.sessions.collect()
+    assert (session.ip, session.duration, session.webevents, session.first_download) == ("10.0.0.1", 60, 2, None)

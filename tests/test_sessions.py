@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from sitetally.operators import sessions as S
 
@@ -58,3 +61,30 @@ def test_session_ids_are_repeatable(spark):
     a = {r.session_id for r in S.sessionize(_hits(spark, rows)).collect()}
     b = {r.session_id for r in S.sessionize(_hits(spark, rows).repartition(3)).collect()}
     assert a == b and len(a) == 1
+
+
+def test_sessions_from_summed_requests_equal_those_from_visits(spark):
+    """Random requests, made up for the test: pauses around the limit, and visitors known by host only."""
+    rng = random.Random(5)
+    t0 = dt.datetime(2024, 12, 31, 12, 0, 0)
+    hosts = {"10.0.0.1": ("a.example.org", "example.org", "US"), "10.0.0.2": ("?", "?", ""), "": ("10.0.0.1", "h", "DE")}
+    rows, at = [], 0
+    for n in range(600):
+        at += rng.choice([0, 1, 500, 900, 1799, 1800, 1801, 3600])
+        rows.append(("f", n, t0 + dt.timedelta(seconds=at), (ip := rng.choice(list(hosts))), *hosts[ip], rng.random() < 0.3))
+    hits = spark.createDataFrame(rows, HIT_SCHEMA + ", dnload boolean")
+    visits = S.sessionize(hits)
+    want = S.build_sessions(visits).join(visits.where("dnload").groupBy("session_id").agg(
+        F.min("ts").alias("first_download")), "session_id", "left")
+    parts = S.visit_parts(hits).join(hits.select("ip", "host", "domain", "ipcountry").distinct(), "ip")
+    got = S.join_visit_parts(parts)
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+    # the same visits, cut one request after the other
+    last, starts = {}, set()
+    for _, _, ts, ip, host, *_ in rows:
+        visitor = ip or host
+        if visitor != "?" and (visitor not in last or (ts - last[visitor]).total_seconds() > 1800):
+            starts.add((visitor, ts))
+        last[visitor] = ts
+    assert {(r.visitor, r.visit_start) for r in visits.select("visitor", "visit_start").distinct().collect()} == starts
