@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.config import fresh_store
+from sitetally.config import fresh_store, stored
 from sitetally.operators import resources as RS
 from sitetally.plans.reports import ReportInputs
 from sitetally.plans.tools import ToolInputs
@@ -42,8 +42,8 @@ def resource_users(inputs: ReportInputs) -> DataFrame:
     patterns = RS.resource_url_patterns(RS.resource_closure(t.resources(), t.resource_edges()),
                                         t.resources())
     # Visitors are counted by month, so a month's repeated requests are one row.
-    visits = inputs.web_hits.select("url", F.trunc("ts", "month").cast("timestamp").alias("ts"),
-                                    "ip", "host").distinct()
+    visits = stored(inputs.web_hits.select("url", F.trunc("ts", "month").cast("timestamp").alias("ts"),
+                                           "ip", "host").distinct(), "monthly-visits")
     windows = inputs.windows.where(F.col("period").isin(*RESOURCE_PERIODS))
     matches = RS.match_resource_hits(visits, patterns)
     return RS.resource_users(matches, patterns, windows)
